@@ -14,6 +14,12 @@ def finished_folders(spark: SparkSession, parent: str) -> list[str]:
     return [marker.getPath().getParent().getName() for marker in storage.globStatus(pattern) or ()]
 
 
+def remove_at_exit(spark: SparkSession, own_folder: str) -> None:
+    """Have a scratch folder that this application has just created removed when the application ends."""
+    storage, location = _resolve(spark, own_folder)
+    storage.deleteOnExit(location)
+
+
 def is_folder(spark: SparkSession, path: str) -> bool:
     """Tell a folder from a single file or an absent path."""
     storage, location = _resolve(spark, path)

@@ -27,8 +27,9 @@ def clock_piece(clock: Column, position: int) -> Column:
 
 
 def time_slot(hour: Column, minute: Column) -> Column:
-    """The 15-minute slot, from 0 at midnight. Ranges are not checked, so ``25:70`` is slot 104."""
-    return hour * SLOTS_PER_HOUR + F.floor(minute / SLOT_MINUTES).cast("int")
+    """The 15-minute slot, from 0 at midnight. A null piece counts as 0, and ranges are not checked: 25:70 is 104."""
+    zero = F.lit(0)
+    return F.coalesce(hour * SLOTS_PER_HOUR, zero) + F.coalesce(F.floor(minute / SLOT_MINUTES).cast("int"), zero)
 
 
 def cyclic(position: Column, period: int) -> tuple[Column, Column]:

@@ -30,9 +30,13 @@ class Cleaner:
         fitted = concurrently(train.sparkSession, lambda: fit_lane_median(parsed), lambda: TemperatureStats.fit(parsed))
         return cls(*fitted)
 
+    def parse(self, readings: DataFrame) -> DataFrame:
+        """Clean raw readings as far as that takes no join, which leaves only the temperature to do."""
+        return fill_lanes(parse_readings(readings), self.lane_median)
+
     def apply(self, readings: DataFrame) -> DataFrame:
         """Clean raw readings. No row is dropped or added, and no row affects another."""
-        cleaned = self.temperatures.fill(fill_lanes(parse_readings(readings), self.lane_median))
+        cleaned = self.temperatures.apply(self.parse(readings))
         present = set(cleaned.columns)
         return cleaned.selectExpr(*extra_columns(readings), *(name for name in CLEANED_COLUMNS if name in present))
 

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cellcast.functions.numbers import double
-from cellcast.operators.lookups import Lookup, StackedLookups, attach
+from cellcast.operators.lookups import Lookup, LookupStep, StackedLookups
 from cellcast.operators.ranking import dense_rank
 from cellcast.operators.reshape import stack_levels, union_all
 from cellcast.runtime import checkpoint
@@ -43,6 +43,7 @@ class Encodings:
 
     Columns in ``frequency`` gain ``<column>_freq``, those in ``target`` gain ``<column><target_suffix>``, and those in
     ``codes`` are replaced by their codes. With a ``scope``, rows with ``is_train`` 1 see only the labels it allows.
+    With ``smoothing`` 0 the overall mean is not used at all, and a level without labels gets null.
     """
 
     frequency: Sequence[str] = ()
@@ -98,11 +99,14 @@ def label_vocabulary(cleaned: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 
 @dataclass(frozen=True)
-class LevelEncoder:
-    """Fitted encodings. A level that was not fitted gets share 0, the ``prior`` mean demand and code -1."""
+class LevelEncoder(LookupStep):
+    """Fitted encodings. A level that was not fitted gets share 0, the ``prior`` mean demand and code -1.
+
+    With a scope, the encoder applies to the readings it was fitted on; for others use :meth:`for_new_readings`.
+    """
 
     encodings: Encodings
-    lookups: StackedLookups
+    levels: StackedLookups
     prior: float | None
 
     @classmethod
@@ -127,27 +131,30 @@ class LevelEncoder:
             windows = [f"{level} ORDER BY {scope.part} NULLS LAST ROWS BETWEEN {frame}" for frame in scope.frames]
             values["scoped_mean"] = F.when(F.isnotnull(scope.part), mean_over(*windows))
         table = (with_codes(totals) if encodings.codes else totals).withColumns(values)
-        lookups = StackedLookups.store(table.drop("row_count", "demand_sum", "demand_count"), "column_name")
-        return cls(encodings, lookups, prior)
+        levels = StackedLookups.store(table.drop("row_count", "demand_sum", "demand_count"), "column_name")
+        return cls(encodings, levels, prior if encodings.smoothing else None)
 
     def for_new_readings(self) -> "LevelEncoder":
         """An encoder that treats every row as a test row, whatever its day or fold."""
-        table = self.lookups.table.drop("scoped_mean", *self.encodings.parts).dropDuplicates(["column_name", "level"])
-        return LevelEncoder(replace(self.encodings, scope=None), replace(self.lookups, table=table), self.prior)
+        table = self.levels.table.drop("scoped_mean", *self.encodings.parts).dropDuplicates(["column_name", "level"])
+        return LevelEncoder(replace(self.encodings, scope=None), replace(self.levels, table=table), self.prior)
+
+    def lookups(self) -> list[Lookup]:
+        """One lookup per column, with all the values that the column needs."""
+        return [self._lookup(column) for column in self.encodings.columns]
 
-    def apply(self, cleaned: DataFrame) -> DataFrame:
-        """Encode readings. With a scope they must be among the fitted ones; see :meth:`for_new_readings`."""
+    def finish(self, joined: DataFrame) -> DataFrame:
+        """Add the shares and means, and replace levels by their codes."""
         wanted = self.encodings
-        lookups = [self._lookup(column) for column in wanted.columns]
-        mean = "IF(is_train = 1, _{0}_scoped_mean, _{0}_full_mean)" if wanted.scope else "_{0}_full_mean"
-        outputs = {
-            **{f"{column}_freq": f"coalesce(_{column}_share, 0)" for column in wanted.frequency},
+        mean = "IF(is_train = 1, _level_{0}_scoped_mean, _level_{0}_full_mean)" if wanted.scope else "_level_{0}_full_mean"
+        columns = {
+            **{column: column for column in joined.columns if not column.startswith("_level_")},
+            **{f"{column}_freq": f"coalesce(_level_{column}_share, 0)" for column in wanted.frequency},
             **{column + wanted.target_suffix: f"coalesce({mean.format(column)}, _prior)" for column in wanted.target},
-            **{column: f"coalesce(_{column}_code, {UNSEEN_CODE})" for column in wanted.codes},
+            **{column: f"coalesce(_level_{column}_code, {UNSEEN_CODE})" for column in wanted.codes},
         }
-        columns = {**{column: column for column in cleaned.columns}, **outputs}
-        joined = attach(cleaned, *lookups).withColumn("_prior", double(self.prior))
-        return joined.selectExpr(*(f"{expression} AS {name}" for name, expression in columns.items()))
+        with_prior = joined.withColumn("_prior", double(self.prior))
+        return with_prior.selectExpr(*(f"{expression} AS {name}" for name, expression in columns.items()))
 
     def _lookup(self, column: str) -> Lookup:
         wanted = self.encodings
@@ -158,8 +165,8 @@ class LevelEncoder:
             "code": wanted.codes,
         }
         keys = {column: "level", **{part: part for part in wanted.parts}}
-        values = {f"_{column}_{value}": value for value, columns in needed_by.items() if column in columns}
-        return self.lookups.lookup(column, keys, values)
+        values = {f"_level_{column}_{value}": value for value, columns in needed_by.items() if column in columns}
+        return self.levels.lookup(column, keys, values)
 
 
 def encode(cleaned: DataFrame, encodings: Encodings) -> DataFrame:

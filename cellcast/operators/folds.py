@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from cellcast.functions.numbers import double
 from cellcast.operators.lookups import Lookup, attach
-from cellcast.operators.quantiles import column_medians
+from cellcast.operators.quantiles import discrete_median
 from cellcast.runtime import small_table
 from cellcast.schema import FIT_DAY, SEED, VALIDATION_DAY
 
@@ -30,7 +30,7 @@ class Holdout(NamedTuple):
 
 def name_splits(train: DataFrame, fit_day: int = FIT_DAY, validation_day: int = VALIDATION_DAY) -> DataFrame:
     """Add ``split_name``: ``fit``, ``validation`` or ``refit_only``. A row without a day goes with the median day."""
-    day = F.coalesce("day_no", double(column_medians(train, ["day_no"])["day_no"]))
+    day = F.coalesce("day_no", double(discrete_median(train, "day_no")))
     name = F.when(day == fit_day, "fit").when(day == validation_day, "validation").otherwise("refit_only")
     return train.withColumn("split_name", name)
 

@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 
 from cellcast.functions.numbers import snap_to_zero
 from cellcast.operators.imputation import fill_gaps
-from cellcast.operators.lookups import Lookup, StackedLookups, attach
+from cellcast.operators.lookups import Lookup, LookupStep, StackedLookups, attach
 from cellcast.operators.quantiles import column_medians
-from cellcast.runtime import concurrently, small_table
+from cellcast.runtime import map_concurrently, small_table
 from cellcast.schema import HISTORY_DAY, HISTORY_PROFILES
 
 # Keeps the ratio to a cell's daily mean finite for cells without any demand.
@@ -35,30 +35,38 @@ def _store_profiles(cleaned: DataFrame, by: Sequence[str] = ()) -> StackedLookup
     return StackedLookups.store(demand_profiles(cleaned, by).drop("demand_count"), "profile")
 
 
-def _attach_profiles(cleaned: DataFrame, profiles: StackedLookups, **more_keys: str) -> DataFrame:
-    types = dict(cleaned.dtypes)
-
+def _profile_lookups(profiles: StackedLookups, **more_keys: str) -> list[Lookup]:
     def lookup(profile: str, level: str | None, time: str | None) -> Lookup:
-        level_key = {level: f"CAST(level AS {types[level]})"} if level else {}
+        level_key = {level: "int(level)" if level == "numberoflanes" else "level"} if level else {}
         time_key = {time: "time_key"} if time else {}
         return profiles.lookup(profile, {**level_key, **time_key, **more_keys}, {profile: "mean_demand"})
 
-    return attach(cleaned, *(lookup(profile, *keys) for profile, keys in HISTORY_PROFILES.items()))
+    return [lookup(profile, *keys) for profile, keys in HISTORY_PROFILES.items()]
 
 
-def with_previous_day(cleaned: DataFrame, cleaned_train: DataFrame) -> DataFrame:
-    """Give each reading the profiles of the day before its own, or nulls. No label of its day or later reaches it."""
-    profiles = _store_profiles(cleaned_train.where("day_no IS NOT NULL"), by=["day_no"])
-    following_day = StackedLookups(
-        profiles.table.withColumn("day_no", F.expr("try_add(day_no, 1)")).where("day_no IS NOT NULL"),
-        profiles.name_column,
-        profiles.sizes,
-    )
-    return _attach_profiles(cleaned, following_day, day_no="day_no")
+@dataclass(frozen=True)
+class PreviousDayHistory(LookupStep):
+    """Gives each reading the profiles of the day before its own, or nulls. No label of its day or later reaches it."""
+
+    profiles: StackedLookups
+
+    @classmethod
+    def fit(cls, cleaned_train: DataFrame) -> "PreviousDayHistory":
+        """Build the profiles of every day, each filed under the day that follows."""
+        day_after = cleaned_train.withColumn("day_no", F.expr("try_add(day_no, 1)")).where("day_no IS NOT NULL")
+        return cls(_store_profiles(day_after, by=["day_no"]))
+
+    def lookups(self) -> list[Lookup]:
+        """The nine profiles, keyed by day as well."""
+        return _profile_lookups(self.profiles, day_no="day_no")
+
+    def finish(self, joined: DataFrame) -> DataFrame:
+        """Leave the gaps as they are."""
+        return joined
 
 
 @dataclass(frozen=True)
-class DemandHistory:
+class DemandHistory(LookupStep):
     """The profiles of one fixed day, with the value that fills the gaps of each."""
 
     day: int
@@ -70,19 +78,24 @@ class DemandHistory:
         """Build the profiles. Each one's fill is its median over the later train rows it matches, else the day's mean."""
         that_day = cleaned_train.where(f"day_no = {day}")
         profiles = _store_profiles(that_day)
-        fills = column_medians(_attach_profiles(cleaned_train.where(f"day_no > {day}"), profiles), list(HISTORY_PROFILES))
+        later_rows = attach(cleaned_train.where(f"day_no > {day}"), *_profile_lookups(profiles))
+        fills = column_medians(later_rows, list(HISTORY_PROFILES))
         if None in fills.values():
             day_mean = that_day.agg(F.avg("demand")).first()[0]
             fills = {profile: day_mean if median is None else median for profile, median in fills.items()}
         return cls(day, profiles, fills)
 
-    def apply(self, cleaned: DataFrame) -> DataFrame:
-        """Add the filled profiles and two contrasts to tagged readings.
+    def lookups(self) -> list[Lookup]:
+        """The nine profiles."""
+        return _profile_lookups(self.profiles)
+
+    def finish(self, joined: DataFrame) -> DataFrame:
+        """Fill the profiles of tagged readings, and add two contrasts.
 
         Train rows of the history day would see their own labels, so they get the fills instead.
         """
         own_labels = f"is_train = 1 AND day_no <=> {self.day}"
-        masked = _attach_profiles(cleaned, self.profiles).withColumns(
+        masked = joined.withColumns(
             {profile: F.expr(f"IF({own_labels}, NULL, {profile})") for profile in HISTORY_PROFILES}
         )
         return fill_gaps(masked, self.fills).withColumns(
@@ -96,9 +109,8 @@ class DemandHistory:
         """For each profile and named set of cleaned readings: how many rows it matches, and what the others get."""
         spark = self.profiles.table.sparkSession
         counts = ["count(*) AS row_count", *(f"count({profile}) AS {profile}" for profile in HISTORY_PROFILES)]
-        matched = concurrently(
-            spark, *(_attach_profiles(rows, self.profiles).selectExpr(*counts).first for rows in scopes.values())
-        )
+        lookups = self.lookups()
+        matched = map_concurrently(spark, lambda rows: attach(rows, *lookups).selectExpr(*counts).first(), scopes.values())
         rows = [
             (profile, scope, found.row_count, found[profile], fill)
             for scope, found in zip(scopes, matched, strict=True)

@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cellcast.functions.numbers import clip, double
-from cellcast.operators.lookups import Lookup, attach, measure_bytes
-from cellcast.operators.quantiles import column_medians, exact_quantiles
+from cellcast.operators.lookups import Lookup, LookupStep, measure_bytes
+from cellcast.operators.quantiles import discrete_median, exact_quantiles
 from cellcast.runtime import checkpoint
 
 MANY_LANES = 4
@@ -25,7 +25,7 @@ def fill_gaps(rows: DataFrame, values: Mapping[str, float | None]) -> DataFrame:
 
 def fit_lane_median(parsed_train: DataFrame) -> float | None:
     """The median of the readable lane counts, before any is truncated."""
-    return column_medians(parsed_train, ["numberoflanes"])["numberoflanes"]
+    return discrete_median(parsed_train, "numberoflanes")
 
 
 def fill_lanes(parsed: DataFrame, median: float | None) -> DataFrame:
@@ -41,7 +41,7 @@ def fill_lanes(parsed: DataFrame, median: float | None) -> DataFrame:
 
 
 @dataclass(frozen=True)
-class TemperatureStats:
+class TemperatureStats(LookupStep):
     """Medians of the observed train temperatures at three grains, and the limits for outliers.
 
     ``table`` has one row per weather and hour, per weather (null hour) and overall (null weather).
@@ -74,10 +74,14 @@ class TemperatureStats:
         overall = table.where("weather IS NULL").select("median", "lower_cap", "upper_cap").first()
         return cls(table, measure_bytes(table) if size is None else size, *(overall or ()))
 
-    def fill(self, parsed: DataFrame) -> DataFrame:
-        """Fill each gap from the finest median that exists, name it in ``filled_from``, and add ``temp_capped``."""
+    def lookups(self) -> list[Lookup]:
+        """The medians by weather and hour, and by weather."""
         by_hour = self.table.where("hour IS NOT NULL").selectExpr("weather", "hour", "median AS _hour_median")
         by_weather = self.table.where("hour IS NULL").selectExpr("weather", "median AS _weather_median")
+        return [Lookup(by_hour, ["weather", "hour"], self.size), Lookup(by_weather, ["weather"], self.size)]
+
+    def finish(self, joined: DataFrame) -> DataFrame:
+        """Fill each gap from the finest median that exists, name it in ``filled_from``, and add ``temp_capped``."""
         filled = F.expr("coalesce(temperature, _hour_median, _weather_median, _overall_median)")
         source = F.expr(
             """CASE WHEN temperature IS NOT NULL THEN 'observed'
@@ -87,8 +91,7 @@ class TemperatureStats:
         )
         capped = clip(filled, self.lower_cap, self.upper_cap)
         return (
-            attach(parsed, Lookup(by_hour, ["weather", "hour"], self.size), Lookup(by_weather, ["weather"], self.size))
-            .withColumn("_overall_median", double(self.overall))
+            joined.withColumn("_overall_median", double(self.overall))
             .withColumns({"temperature": filled, "temp_capped": capped, "filled_from": source})
             .drop("_hour_median", "_weather_median", "_overall_median")
         )

@@ -4,6 +4,8 @@ Every lookup carries its measured size. Small ones are broadcast. Large ones are
 are split, and all large lookups with the same leading key share one partitioning of the readings.
 """
 
+import math
+from abc import ABC, abstractmethod
 from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
@@ -15,6 +17,11 @@ from cellcast.operators.skew import SHARD, Sharding
 from cellcast.runtime import broadcast_bytes, map_concurrently, materialize, shuffle_partitions, task_rows
 
 _LOCAL_ROWS = 10_000
+_LOOKUP_BYTES_PER_TASK = 32 * 2**20
+
+# How many joins fit into one generated method; see `_start_new_method`.
+_JOINS_PER_METHOD = 7
+_MORE_THAN_ANY_PARTITION_COUNT = 2**30
 
 
 def _fixed_row_bytes(table: DataFrame) -> int:
@@ -77,37 +84,76 @@ class StackedLookups:
         return Lookup(table, tuple(keys), self.sizes.get(name, 0))
 
 
+class LookupStep(ABC):
+    """A fitted transform that joins lookups to readings and then derives its columns from them."""
+
+    @abstractmethod
+    def lookups(self) -> list[Lookup]:
+        """The lookups to join."""
+
+    @abstractmethod
+    def finish(self, joined: DataFrame) -> DataFrame:
+        """Turn the joined values into the step's columns."""
+
+    def apply(self, rows: DataFrame) -> DataFrame:
+        """Run this step alone."""
+        return apply_steps(rows, self)
+
+
+def apply_steps(rows: DataFrame, *steps: LookupStep) -> DataFrame:
+    """Run steps that do not use each other's results. Their lookups are joined together, so they share shuffles."""
+    result = attach(rows, *(lookup for step in steps for lookup in step.lookups()))
+    for step in steps:
+        result = step.finish(result)
+    return result
+
+
 def attach(rows: DataFrame, *lookups: Lookup) -> DataFrame:
     """Left-join lookups to ``rows``. Null keys match each other, and rows without a match get nulls."""
-    spark = rows.sparkSession
-    limit = broadcast_bytes(spark)
-    large = defaultdict(list)
+    limit = broadcast_bytes(rows.sparkSession)
+    nullable = {field.name for field in rows.schema if field.nullable}
+    joined = _attach_by_shuffle(rows, [lookup for lookup in lookups if lookup.size > limit], nullable)
+    for position, lookup in enumerate(lookup for lookup in lookups if lookup.size <= limit):
+        if position > 0 and position % _JOINS_PER_METHOD == 0:
+            joined = _start_new_method(joined)
+        joined = _left_join(joined, F.broadcast(lookup.table), lookup.keys, nullable)
+    return joined
+
+
+def _attach_by_shuffle(rows: DataFrame, lookups: Sequence[Lookup], nullable: set[str]) -> DataFrame:
+    """Shuffle the rows once per leading key, into enough partitions for each to hold its part of the lookups."""
+    if not lookups:
+        return rows
+    spark, row_count = rows.sparkSession, rows.count()
+    by_key = defaultdict(list)
     for lookup in lookups:
-        if lookup.size > limit:
-            large[lookup.keys[0]].append(lookup)
+        by_key[lookup.keys[0]].append(lookup)
+
+    def measure(key: str) -> Sharding:
+        needed = math.ceil(sum(lookup.size for lookup in by_key[key]) / _LOOKUP_BYTES_PER_TASK)
+        return Sharding.measure(rows, key, max(shuffle_partitions(spark), needed), row_count)
 
     joined = rows
-    for sharding in _measure_shardings(rows, list(large)):
+    for sharding in map_concurrently(spark, measure, by_key):
         joined = sharding.scatter(joined)
-        for lookup in large[sharding.key]:
-            joined = _left_join(joined, sharding.replicate(lookup.table).hint("merge"), (SHARD, *lookup.keys))
+        for lookup in by_key[sharding.key]:
+            pieces = sharding.replicate(lookup.table).hint("shuffle_hash")
+            joined = _left_join(joined, pieces, (*lookup.keys, SHARD), nullable)
         joined = joined.drop(SHARD)
-    for lookup in lookups:
-        if lookup.size <= limit:
-            joined = _left_join(joined, F.broadcast(lookup.table), lookup.keys)
     return joined
 
 
-def _measure_shardings(rows: DataFrame, keys: Sequence[str]) -> list[Sharding]:
-    if not keys:
-        return []
-    spark = rows.sparkSession
-    partitions, row_count = shuffle_partitions(spark), rows.count()
-    return map_concurrently(spark, lambda key: Sharding.measure(rows, key, partitions, row_count), keys)
-
-
-def _left_join(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
+def _left_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], nullable: set[str]) -> DataFrame:
+    # A plain equality is cheaper to hash, and is the only one through which Spark recognises a shared partitioning.
     renamed = {key: f"_lookup_{key}" for key in keys}
-    # Spark recognises a shared partitioning only through a plain equality on the partition column.
-    matches = [f"{key} {'=' if key == SHARD else '<=>'} {other}" for key, other in renamed.items()]
+    matches = [f"{key} {'<=>' if key in nullable else '='} {other}" for key, other in renamed.items()]
     return rows.join(table.withColumnsRenamed(renamed), F.expr(" AND ".join(matches)), "left").drop(*renamed.values())
+
+
+def _start_new_method(rows: DataFrame) -> DataFrame:
+    """End the generated code here, with a coalesce that merges no partitions.
+
+    Spark would fuse parsing and a long chain of broadcast joins into one Java method. The JVM never compiles a method
+    of over 8,000 bytes, and interpreting it makes a feature matrix nearly three times slower.
+    """
+    return rows.coalesce(_MORE_THAN_ANY_PARTITION_COUNT)

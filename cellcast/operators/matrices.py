@@ -15,9 +15,10 @@ from cellcast.operators.encoding import EARLIER_DAYS, OTHER_FOLDS, Encodings, Le
 from cellcast.operators.folds import DayFolds
 from cellcast.operators.history import DemandHistory
 from cellcast.operators.imputation import TemperatureStats, fill_gaps, fill_lanes, fit_lane_median
+from cellcast.operators.lookups import apply_steps
 from cellcast.operators.parsing import parse_readings, with_coordinates
 from cellcast.operators.quantiles import column_medians
-from cellcast.operators.reshape import train_rows
+from cellcast.operators.reshape import stack_values, train_rows
 from cellcast.runtime import concurrently, small_table
 from cellcast.schema import (
     CATEGORICAL_FEATURES,
@@ -50,12 +51,27 @@ def fill_feature_gaps(located: DataFrame, medians: Mapping[str, float | None]) -
     return fill_gaps(located.withColumn("day", F.expr("double(day_no)")), medians)
 
 
+def _feature_type(name: str) -> str:
+    return "categorical_label_encoded" if name in CATEGORICAL_FEATURES else "numeric"
+
+
 def feature_metadata(spark: SparkSession, features: Sequence[str]) -> DataFrame:
-    """The features in order, spelled as in CSV files, each with its kind."""
-    kinds = [
-        (csv_name(name), "categorical_label_encoded" if name in CATEGORICAL_FEATURES else "numeric") for name in features
+    """The features in order, spelled as in CSV files, each with its type. It is one partition, to keep that order."""
+    rows = [(csv_name(name), _feature_type(name)) for name in features]
+    return small_table(spark, rows, "feature string, type string").coalesce(1)
+
+
+def feature_catalog(matrix: DataFrame, features: Sequence[str]) -> DataFrame:
+    """Position and type of every feature of a tagged matrix, with its nulls and its range in train and in test."""
+    measures = [
+        F.expr(f"{measure} FILTER (WHERE is_train = {tag}) AS {side}_{name}")
+        for side, tag in (("train", 1), ("test", 0))
+        for name, measure in (("nulls", "count_if(value IS NULL)"), ("min", "min(value)"), ("max", "max(value)"))
     ]
-    return small_table(spark, kinds, "feature string, type string")
+    measured = stack_values(matrix, features, keep=["is_train"]).groupBy(F.expr("column_name AS feature")).agg(*measures)
+    rows = [(name, position, _feature_type(name)) for position, name in enumerate(features, start=1)]
+    listed = small_table(matrix.sparkSession, rows, "feature string, position int, type string")
+    return listed.join(measured, "feature", "left").fillna(0, subset=["train_nulls", "test_nulls"])
 
 
 @dataclass(frozen=True)
@@ -94,7 +110,7 @@ class ForecastFeatures:
 
     def apply(self, tagged: DataFrame) -> DataFrame:
         """One matrix row per tagged raw reading: its extra columns, id, demand and features."""
-        encoded = self.encoder.apply(self.history.apply(self.cleaner.apply(tagged)))
+        encoded = apply_steps(self.cleaner.parse(tagged), self.cleaner.temperatures, self.history, self.encoder)
         matrix = fill_feature_gaps(encoded, self.medians)
         return matrix.selectExpr(*extra_columns(tagged), "row_index", "demand", *self.names)
 
@@ -126,7 +142,8 @@ class TrainingFeatures:
 
     def apply(self, tagged: DataFrame) -> DataFrame:
         """One matrix row per tagged raw reading: its extra columns, id, demand, ``demand_log1p`` and features."""
-        encoded = self.encoder.apply(self.folds.assign_or_shuffle(self.cleaner.apply(tagged)))
+        in_folds = self.folds.assign_or_shuffle(self.cleaner.parse(tagged))
+        encoded = apply_steps(in_folds, self.cleaner.temperatures, self.encoder)
         matrix = fill_feature_gaps(encoded, self.medians)
         targets = ("demand", "log1p(demand) AS demand_log1p")
         return matrix.selectExpr(*extra_columns(tagged), "row_index", *targets, *self.names)

@@ -86,13 +86,12 @@ def _finite_demand() -> Column:
 @cache
 def _clock_columns() -> tuple[dict[str, Column], dict[str, Column]]:
     text = F.col("clock")
-    hour, minute = F.expr("coalesce(hour, 0)"), F.expr("coalesce(minute, 0)")
     pieces = {"hour": clock.clock_piece(text, 0), "minute": clock.clock_piece(text, 1)}
     features = {
-        "hour": hour,
-        "minute": minute,
-        "time_index": clock.time_slot(hour, minute),
-        "total_minutes": hour * 60 + minute,
+        "hour": F.expr("coalesce(hour, 0)"),
+        "minute": F.expr("coalesce(minute, 0)"),
+        "time_index": clock.time_slot(F.col("hour"), F.col("minute")),
+        "total_minutes": F.expr("60 * coalesce(hour, 0) + coalesce(minute, 0)"),
         "timestamp_invalid": F.expr("int(hour IS NULL OR minute IS NULL)"),
     }
     return pieces, features

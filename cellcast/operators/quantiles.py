@@ -5,8 +5,10 @@ for a task is first narrowed by histogram passes, which shuffle only bin counts,
 hold the wanted ranks. Only those ranges, and the small groups, are then sorted.
 """
 
+from bisect import bisect_right
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import replace
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,6 +20,7 @@ from cellcast.runtime import checkpoint, task_rows
 # The percentiles that summaries of demand report.
 SUMMARY_PERCENTILES = {"p01": 0.01, "p05": 0.05, "p25": 0.25, "p50": 0.5, "p75": 0.75, "p95": 0.95, "p99": 0.99}
 
+_FEW_VALUES = 1000
 _BINS = 4096
 
 # Halving first keeps the widest range finite. The top value has a bin of its own, so every pass splits its range.
@@ -65,6 +68,19 @@ def column_medians(rows: DataFrame, columns: Sequence[str], weight: str | None =
     return {**dict.fromkeys(columns), **dict(medians.collect())}
 
 
+def discrete_median(rows: DataFrame, column: str) -> float | None:
+    """Like :func:`column_medians` for one column, in a single job if it has as few distinct values as expected."""
+    counts = dict(rows.groupBy(column).count().take(_FEW_VALUES + 1))
+    if len(counts) > _FEW_VALUES:
+        return column_medians(rows, [column])[column]
+    values = sorted(counts.keys() - {None})
+    if not values:
+        return None
+    up_to = list(accumulate(counts[value] for value in values))
+    lower, upper = (values[bisect_right(up_to, rank)] for rank in ((up_to[-1] - 1) // 2, up_to[-1] // 2))
+    return lower / 2 + upper / 2
+
+
 def _candidates(values: DataFrame, by: Sequence[str], probabilities: Iterable[float]) -> DataFrame:
     """The values that must be sorted, each with its range's ``low``, ``below`` and ``total`` (null in small groups)."""
     limit = task_rows(values.sparkSession)

@@ -34,7 +34,7 @@ class Sharding:
         hot = []
         if row_count > piece_rows:
             counts = rows.groupBy(F.xxhash64(key)).count().where(F.col("count") > piece_rows)
-            hot = [(key_hash, math.ceil(count / piece_rows)) for key_hash, count in counts.collect()]
+            hot = [(key_hash, min(math.ceil(count / piece_rows), partitions)) for key_hash, count in counts.collect()]
         return cls(key, partitions, small_table(spark, hot, "_key_hash long, _pieces int") if hot else None)
 
     def scatter(self, rows: DataFrame) -> DataFrame:
@@ -50,13 +50,14 @@ class Sharding:
         return self._partition(table, "explode(sequence(0, coalesce(_pieces, 1) - 1))")
 
     def _partition(self, rows: DataFrame, piece: str) -> DataFrame:
+        home = f"int(pmod(xxhash64({self.key}), {self.partitions}))"
         if self.hot_keys is None:
-            sharded = rows.withColumn(SHARD, F.xxhash64(self.key))
+            sharded = rows.withColumn(SHARD, F.expr(home))
         else:
             sharded = (
                 rows.join(F.broadcast(self.hot_keys), F.xxhash64(self.key) == F.col("_key_hash"), "left")
                 .withColumn("_piece", F.expr(piece))
-                .withColumn(SHARD, F.xxhash64(self.key, "_piece"))
+                .withColumn(SHARD, F.expr(f"({home} + _piece) % {self.partitions}"))
                 .drop("_key_hash", "_pieces", "_piece")
             )
-        return sharded.repartition(self.partitions, SHARD)
+        return sharded.repartitionById(self.partitions, SHARD)

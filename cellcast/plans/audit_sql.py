@@ -43,6 +43,9 @@ RAW_MEASURES_SQL = f"""
     UNION ALL
     SELECT 'test_readings', 'unseen_geohashes', count(*) FROM ({UNSEEN_CELLS_SQL})"""
 
+FIRST_READINGS_SQL = f"""
+    SELECT * FROM ({TAGGED_READINGS_SQL}) QUALIFY row_number() OVER (PARTITION BY is_train ORDER BY row_index) <= 5"""
+
 COLUMN_PROFILE_SQL = " UNION ALL ".join(
     f"""
     SELECT '{table}' AS table_name, '{field.name}' AS column_name, '{field.dataType.simpleString()}' AS data_type,

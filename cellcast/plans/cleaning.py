@@ -61,7 +61,7 @@ def impute_lanes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _filled_temperatures(spark: SparkSession, data_dir: str) -> DataFrame:
     parsed = parsing.parse_readings(read_tagged(spark, data_dir))
-    return TemperatureStats.fit(train_rows(parsed)).fill(parsed)
+    return TemperatureStats.fit(train_rows(parsed)).apply(parsed)
 
 
 def impute_temperature(spark: SparkSession, data_dir: str) -> DataFrame:

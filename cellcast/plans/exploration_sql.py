@@ -10,10 +10,16 @@ _NUMBERS = """day_no hour minute time_index total_minutes numberoflanes temperat
     lane_vehicle_interaction peak_lane_interaction""".split()
 
 
-def _named_values(columns: list[str], name: str, value: str) -> str:
+def named_values(columns: list[str], name: str, value: str) -> str:
+    """SQL for a select list that gives one row per column, with its ``name`` and its ``value``."""
     return f"unnest({columns}) AS {name}, unnest([{', '.join(f'{column}::DOUBLE' for column in columns)}]) AS {value}"
 
 
+def with_blank_row(rows: str) -> str:
+    """SQL that adds a row of nulls to a query, so that per-column results also exist for an empty table."""
+    return f"SELECT * FROM ({rows}) UNION ALL BY NAME SELECT NULL::DOUBLE AS demand"
+
+
 _PEARSON = """CASE WHEN count(DISTINCT a) FILTER (b IS NOT NULL) > 1 AND count(DISTINCT b) FILTER (a IS NOT NULL) > 1
                    THEN corr(a, b) END"""
 
@@ -23,7 +29,7 @@ def ranked_correlations(rows: str, features: list[str]) -> str:
     return f"""
     SELECT feature, {_PEARSON} AS correlation,
            row_number() OVER (ORDER BY round(abs(correlation), 9) DESC NULLS LAST, feature)::INT AS rank_no
-    FROM (SELECT {_named_values(features, "feature", "a")}, demand AS b FROM ({rows}))
+    FROM (SELECT {named_values(features, "feature", "a")}, demand AS b FROM ({with_blank_row(rows)}))
     GROUP BY feature"""
 
 
@@ -117,10 +123,10 @@ BOX_STATS_SQL = f"""
     FROM placed GROUP BY ALL"""
 
 CORRELATION_MATRIX_SQL = f"""
-    WITH {_TRAIN},
-    first_columns AS (SELECT *, {_named_values(["demand", *_NUMBERS], "column_a", "a")} FROM train)
+    WITH train AS ({with_blank_row(CLEANED_TRAIN_SQL)}),
+    first_columns AS (SELECT *, {named_values(["demand", *_NUMBERS], "column_a", "a")} FROM train)
     SELECT column_a, column_b, {_PEARSON} AS correlation
-    FROM (SELECT column_a, a, {_named_values(["demand", *_NUMBERS], "column_b", "b")} FROM first_columns)
+    FROM (SELECT column_a, a, {named_values(["demand", *_NUMBERS], "column_b", "b")} FROM first_columns)
     GROUP BY ALL"""
 
 TARGET_CORRELATION_SQL = ranked_correlations(CLEANED_TRAIN_SQL, _NUMBERS)

@@ -111,7 +111,8 @@ def history_features(spark: SparkSession, data_dir: str, day: int = HISTORY_DAY)
 def history_previous_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every reading, the profiles of the day before its own."""
     cleaned = parse_and_fill_lanes(read_tagged(spark, data_dir))
-    return history.with_previous_day(cleaned, train_rows(cleaned)).select(*ROW_KEY, "day_no", *HISTORY_PROFILES)
+    with_history = history.PreviousDayHistory.fit(train_rows(cleaned)).apply(cleaned)
+    return with_history.select(*ROW_KEY, "day_no", *HISTORY_PROFILES)
 
 
 def history_coverage(spark: SparkSession, data_dir: str, day: int = HISTORY_DAY) -> DataFrame:
@@ -147,7 +148,7 @@ def forecast_matrix(spark: SparkSession, data_dir: str, output_dir: str | None =
 def write_feature_list(spark: SparkSession, folder: str) -> None:
     """Write the names of the forecast features, in order, as ``features.csv``."""
     names = matrices.feature_metadata(spark, matrices.ForecastFeatures.names).select("feature")
-    write_csv(names.coalesce(1), f"{folder}/features.csv")
+    write_csv(names, folder, "features")
 
 
 @dataclass(frozen=True)
@@ -168,9 +169,9 @@ def run_preparation(spark: SparkSession, train: Source, test: Source, output_dir
     nulls, *_ = concurrently(
         spark,
         lambda: save_table(null_report(exported._asdict(), len(matrix.columns)), output_dir, "nulls"),
-        lambda: write_csv(exported.train, f"{output_dir}/train_matrix.csv"),
-        lambda: write_csv(exported.test, f"{output_dir}/test_matrix.csv"),
-        lambda: write_csv(metadata.coalesce(1), f"{output_dir}/feature_types.csv"),
+        lambda: write_csv(exported.train, output_dir, "train_matrix"),
+        lambda: write_csv(exported.test, output_dir, "test_matrix"),
+        lambda: write_csv(metadata, output_dir, "feature_types"),
     )
     return Preparation(matrix, exported, nulls)
 
@@ -181,6 +182,12 @@ def prepare_training_data(spark: SparkSession, data_dir: str, output_dir: str |
     return run_preparation(spark, read_train(spark, data_dir), read_test(spark, data_dir), folder).matrix
 
 
+def feature_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 45 training-ready features in order, with their type, the nulls left and their range in train and test."""
+    tagged = read_tagged(spark, data_dir)
+    return matrices.feature_catalog(matrices.TrainingFeatures.fit(tagged).apply(spread(tagged)), TRAINING_FEATURES)
+
+
 def feature_relevance(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 30 features of the training-ready matrix that correlate most strongly with demand."""
     tagged = read_tagged(spark, data_dir)

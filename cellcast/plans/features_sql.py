@@ -6,7 +6,7 @@ without entering any statistic. The out-of-fold statements assume that train has
 
 from cellcast.plans.audit_sql import levels_of
 from cellcast.plans.cleaning_sql import CLEANED_ROWS_SQL, TAGGED_READINGS_SQL, cleaned_rows
-from cellcast.plans.exploration_sql import ranked_correlations
+from cellcast.plans.exploration_sql import named_values, ranked_correlations, with_blank_row
 from cellcast.schema import (
     CATEGORICAL_FEATURES,
     FOLD_ENCODED,
@@ -152,6 +152,17 @@ HOLDOUT_SPLITS_SQL = f"""
            * EXCLUDE (is_train, row_index)
     FROM ({TAGGED_READINGS_SQL}) WHERE is_train = 1"""
 
+FEATURE_CATALOG_SQL = f"""
+    SELECT feature, list_position({list(TRAINING_FEATURES)}, feature) AS position,
+           if(position > 36, 'categorical_label_encoded', 'numeric') AS type,
+           count(*) FILTER (is_train = 1 AND value IS NULL) AS train_nulls,
+           min(value) FILTER (is_train = 1) AS train_min, max(value) FILTER (is_train = 1) AS train_max,
+           count(*) FILTER (is_train = 0 AND value IS NULL) AS test_nulls,
+           min(value) FILTER (is_train = 0) AS test_min, max(value) FILTER (is_train = 0) AS test_max
+    FROM (SELECT is_train, {named_values(list(TRAINING_FEATURES), "feature", "value")}
+          FROM ({with_blank_row(TRAINING_MATRIX_SQL)}))
+    GROUP BY feature"""
+
 FEATURE_RELEVANCE_SQL = f"""
     SELECT rank_no, feature, correlation
     FROM ({ranked_correlations(TRAINING_MATRIX_SQL, list(TRAINING_FEATURES))}) WHERE rank_no <= 30"""

@@ -14,6 +14,8 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from cellcast.filesystem import remove_at_exit
+
 _CHECKPOINT_SETUP = Lock()
 _MAX_CONCURRENT_ACTIONS = 8
 
@@ -65,7 +67,8 @@ def materialize(frame: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame
     """Like :func:`checkpoint`, but as Parquet, so that each reader scans only the columns and partitions it needs."""
     spark = frame.sparkSession
     path = new_folder(spark, "table")
-    frame.write.partitionBy(*partition_by).parquet(path)
+    frame.write.partitionBy(*partition_by).parquet(path, mode="errorifexists")
+    remove_at_exit(spark, path)
     return spark.read.schema(frame.schema).parquet(path)
 
 

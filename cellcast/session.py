@@ -9,8 +9,6 @@ SETTINGS = {
     "spark.ui.showConsoleProgress": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
-    # Lets all large lookups on one key share a single shuffle of the readings.
-    "spark.sql.requireAllClusterKeysForCoPartition": "false",
     # Recording the Python call site of each column expression triples the time to build a wide plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # Boosting checkpoints every few trees; this frees the checkpoints that it has moved past.
