@@ -8,11 +8,12 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from cellcast.models.boosting import FULL_ENSEMBLE, QUICK_ENSEMBLE, Ensemble
+from cellcast.operators.audit import row_counts
 from cellcast.plans import audit, cleaning, exploration, features, ingestion, modeling, scoring, study
 from cellcast.schema import SUBMISSION_SCHEMA, TEST_SCHEMA, TRAIN_SCHEMA
 from cellcast.session import build_session
 from cellcast.sources.deliveries import read_deliveries
-from cellcast.sources.tables import load, row_counts, save_table
+from cellcast.sources.tables import load, save_table
 from cellcast.streaming import current, enrichment, monitors
 from cellcast.streaming.feed import Pace
 
@@ -42,7 +43,8 @@ def _boosters(options: argparse.Namespace) -> Ensemble:
 
 def _ingest(spark: SparkSession, options: argparse.Namespace) -> Shown:
     """Load a folder of delivered CSV files into train and test tables, setting broken lines aside."""
-    return {"tables": row_counts(ingestion.run_ingestion(read_deliveries(spark, options.files), options.output), "table")}
+    tables = ingestion.run_ingestion(read_deliveries(spark, options.files), options.output)
+    return {"tables": row_counts(tables, "table")}
 
 
 def _audit(spark: SparkSession, options: argparse.Namespace) -> Shown:

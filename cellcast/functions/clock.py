@@ -21,9 +21,18 @@ LATE_NIGHT = (0, 5)
 _PIECE_LIMIT = 1e6
 
 
-def clock_piece(clock: Column, position: int) -> Column:
-    """The hour (position 0) or minute (position 1), truncated toward zero; null if absent or unreadable."""
-    return parse_number(F.get(F.split(clock, ":"), position), below=_PIECE_LIMIT).cast("int")
+def clock_pieces(clock: Column) -> tuple[Column, Column]:
+    """Hour and minute, each truncated toward zero, or null if absent or unreadable. Further pieces are ignored."""
+    hour = F.substring_index(clock, ":", 1)
+    minute = F.substr(F.substring_index(clock, ":", 2), F.length(hour) + 2)
+    return _piece_value(hour), _piece_value(minute)
+
+
+def _piece_value(piece: Column) -> Column:
+    """Nearly every piece is a small integer written plainly, which is far cheaper to read than the general case."""
+    short_number = piece.try_cast("smallint")
+    any_number = parse_number(piece, below=_PIECE_LIMIT).cast("int")
+    return F.when(short_number.cast("string") == piece, short_number).otherwise(any_number)
 
 
 def time_slot(hour: Column, minute: Column) -> Column:

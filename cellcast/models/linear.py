@@ -75,7 +75,8 @@ class LinearModel:
 
     def predict(self, matrix: DataFrame) -> DataFrame:
         """Add ``prediction``, clipped to the valid range of demand. Levels that fitting never saw add nothing."""
-        vectors = self.preparation.transform(_with_effects(matrix, self.level_effects).fillna(0, subset=list(self.numbers)))
+        filled = matrix.fillna(0, subset=list(self.numbers))
+        vectors = self.preparation.transform(_with_effects(filled, self.level_effects))
         prediction = clip(F.expr("prediction + effect")).alias("prediction")
         return self.regression.transform(vectors).select(*matrix.columns, prediction)
 
@@ -104,4 +105,4 @@ def _fit_level_effects(residuals: DataFrame, column: str, effects: Mapping[str,
     """With all else held fixed, the ridge coefficient of a level is the shrunken mean of what is left to explain."""
     others = {name: lookup for name, lookup in effects.items() if name != column}
     coefficient = F.expr(f"sum(demand - effect) / (count(*) + {float(penalty)!r}D) AS {column}_effect")
-    return Lookup.compute(_with_effects(residuals, others).groupBy(column).agg(coefficient), [column])
+    return Lookup.store(_with_effects(residuals, others).groupBy(column).agg(coefficient), [column])

@@ -6,7 +6,7 @@ from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.ml.base import PredictionModel
-from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -31,8 +31,8 @@ def labelled(matrix: DataFrame, day: int | None = None, label: str = "demand") -
 
 def with_vector(matrix: DataFrame, features: Sequence[str]) -> DataFrame:
     """Pack the features into one vector. A feature is null only if train has no value of it; it then counts as 0."""
-    assembler = VectorAssembler(inputCols=list(features), outputCol=VECTOR)
-    return assembler.transform(matrix.fillna(0, subset=list(features)))
+    values = ", ".join(f"coalesce(double({feature}), 0)" for feature in features)
+    return matrix.withColumn(VECTOR, array_to_vector(F.expr(f"array({values})")))
 
 
 def predict(matrix: DataFrame, features: Sequence[str], *models: PredictionModel) -> DataFrame:

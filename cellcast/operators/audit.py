@@ -1,5 +1,6 @@
 """Checks of tables as they are stored: sizes, duplicates, gaps, target quality and ids. NaN counts as missing."""
 
+from collections import defaultdict
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
@@ -8,7 +9,8 @@ from pyspark.sql import functions as F
 from cellcast.functions.numbers import finite, nan_to_null, outside_unit_range, rounded_percentage
 from cellcast.operators.quantiles import SUMMARY_PERCENTILES, exact_quantiles
 from cellcast.operators.ranking import top_per_group
-from cellcast.operators.reshape import stack_values, union_all
+from cellcast.operators.reshape import stack_values, union_all, union_named
+from cellcast.runtime import small_table
 
 PREVIEW_ROWS = 5
 NULL_REPORT_COLUMNS = 15
@@ -25,6 +27,11 @@ def preview(table: DataFrame, rows: int = PREVIEW_ROWS) -> DataFrame:
     return table.orderBy("row_index").limit(rows)
 
 
+def row_counts(tables: Mapping[str, DataFrame], name_column: str) -> DataFrame:
+    """The ``row_count`` of each named table."""
+    return union_named({name: table.selectExpr("count(*) AS row_count") for name, table in tables.items()}, name_column)
+
+
 def table_measures(table: DataFrame) -> DataFrame:
     """(``measure``, ``amount``) for ``rows``, ``columns``, ``duplicate_rows`` and ``missing_values``.
 
@@ -70,31 +77,46 @@ def unseen_cells(train: DataFrame, test: DataFrame) -> DataFrame:
 def raw_measures(train: DataFrame, test: DataFrame, submission: DataFrame) -> DataFrame:
     """(``table_name``, ``measure``, ``amount``): the table measures of all three, target quality and unseen cells."""
     unseen = unseen_cells(train, test).selectExpr("'unseen_geohashes' AS measure", "count(*) AS amount")
-    parts = [
-        ("train_readings", table_measures(train)),
-        ("train_readings", target_measures(train)),
-        ("test_readings", table_measures(test)),
-        ("test_readings", unseen),
-        ("submission_draft", table_measures(submission)),
-    ]
-    return union_all(part.selectExpr(f"'{name}' AS table_name", "*") for name, part in parts)
-
+    measures = {
+        "train_readings": table_measures(train).unionByName(target_measures(train)),
+        "test_readings": table_measures(test).unionByName(unseen),
+        "submission_draft": table_measures(submission),
+    }
+    return union_named(measures, "table_name")
 
-def column_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """Type, missing values and exact number of distinct values for every column of the named tables, in one pass each."""
 
-    def profile(name: str, table: DataFrame) -> DataFrame:
-        per_column = ", ".join(
-            f"""struct('{column}' AS column_name, '{data_type}' AS data_type,
-                       count(*) - count({column}) AS missing_count, count(DISTINCT {column}) AS unique_count)"""
-            for column, data_type in table.dtypes
+def _column_counts(table: DataFrame) -> DataFrame:
+    """Rows, nulls and distinct values of each column. Columns of one type share an aggregate over their values."""
+    by_type = defaultdict(list)
+    for column, data_type in table.dtypes:
+        by_type[data_type].append(column)
+    per_value = [
+        without_nan(table)
+        .unpivot([], columns, "column_name", "value")
+        .groupBy("column_name", "value")
+        .count()
+        .selectExpr("column_name", "count", "value IS NULL AS missing")
+        for columns in by_type.values()
+    ]
+    types = small_table(table.sparkSession, table.dtypes, "column_name string, data_type string")
+    return (
+        union_all(per_value)
+        .unionByName(types, allowMissingColumns=True)
+        .groupBy("column_name")
+        .agg(
+            F.expr("max(data_type) AS data_type"),
+            F.expr("sum(count) AS row_count"),
+            F.expr("sum(IF(missing, count, 0)) AS missing_count"),
+            F.expr("count_if(NOT missing) AS unique_count"),
         )
-        totals = without_nan(table).selectExpr("count(*) AS row_count", f"array({per_column}) AS columns")
-        return totals.selectExpr(f"'{name}' AS table_name", "row_count", "inline(columns)")
+    )
+
 
+def column_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """Type, missing values and exact number of distinct values for every column of the named tables."""
+    counts = union_named({name: _column_counts(table) for name, table in tables.items()}, "table_name")
     missing_pct = rounded_percentage(F.col("missing_count"), F.col("row_count")).alias("missing_pct")
-    profiles = union_all(profile(name, table) for name, table in tables.items())
-    return profiles.select("table_name", "column_name", "data_type", "missing_count", missing_pct, "unique_count")
+    return counts.select("table_name", "column_name", "data_type", "missing_count", missing_pct, "unique_count")
 
 
 def describe_demand(
@@ -130,7 +152,7 @@ def null_counts(table: DataFrame) -> DataFrame:
 
 def null_report(datasets: Mapping[str, DataFrame], columns: int = NULL_REPORT_COLUMNS) -> DataFrame:
     """For each named dataset, the ``columns`` columns with the most nulls, and its total over all columns."""
-    counts = union_all(null_counts(table).selectExpr(f"'{name}' AS dataset", "*") for name, table in datasets.items())
+    counts = union_named({name: null_counts(table) for name, table in datasets.items()}, "dataset")
     totalled = counts.selectExpr("*", "sum(missing_count) OVER (PARTITION BY dataset) AS total_missing")
     ranked = top_per_group(totalled, ["dataset"], [F.desc("missing_count"), "column_name"], columns)
     return ranked.select("dataset", "rank_no", "column_name", "missing_count", "total_missing")

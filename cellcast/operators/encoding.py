@@ -146,13 +146,16 @@ class LevelEncoder(LookupStep):
     def finish(self, joined: DataFrame) -> DataFrame:
         """Add the shares and means, and replace levels by their codes."""
         wanted = self.encodings
-        mean = "IF(is_train = 1, _level_{0}_scoped_mean, _level_{0}_full_mean)" if wanted.scope else "_level_{0}_full_mean"
-        columns = {
-            **{column: column for column in joined.columns if not column.startswith("_level_")},
-            **{f"{column}_freq": f"coalesce(_level_{column}_share, 0)" for column in wanted.frequency},
-            **{column + wanted.target_suffix: f"coalesce({mean.format(column)}, _prior)" for column in wanted.target},
-            **{column: f"coalesce(_level_{column}_code, {UNSEEN_CODE})" for column in wanted.codes},
-        }
+        columns = {column: column for column in joined.columns if not column.startswith("_level_")}
+        for column in wanted.frequency:
+            columns[f"{column}_freq"] = f"coalesce(_level_{column}_share, 0)"
+        for column in wanted.target:
+            mean = f"_level_{column}_full_mean"
+            if wanted.scope:
+                mean = f"IF(is_train = 1, _level_{column}_scoped_mean, {mean})"
+            columns[column + wanted.target_suffix] = f"coalesce({mean}, _prior)"
+        for column in wanted.codes:
+            columns[column] = f"coalesce(_level_{column}_code, {UNSEEN_CODE})"
         with_prior = joined.withColumn("_prior", double(self.prior))
         return with_prior.selectExpr(*(f"{expression} AS {name}" for name, expression in columns.items()))
 

@@ -18,7 +18,7 @@ RATIO_OFFSET = 1e-6
 
 
 def demand_profiles(cleaned: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """All nine profiles in one long table, from one pass: (``profile``, ``level``, ``time_key``) with mean and count."""
+    """All nine profiles from one pass, as a long table of mean and count by ``profile``, ``level`` and ``time_key``."""
     keys = ", ".join(
         f"'{profile}', string({level or 'NULL'}), int({time or 'NULL'})"
         for profile, (level, time) in HISTORY_PROFILES.items()
@@ -75,7 +75,7 @@ class DemandHistory(LookupStep):
 
     @classmethod
     def fit(cls, cleaned_train: DataFrame, day: int = HISTORY_DAY) -> "DemandHistory":
-        """Build the profiles. Each one's fill is its median over the later train rows it matches, else the day's mean."""
+        """Build the profiles. The fill of each is its median over later train rows, or else the day's mean."""
         that_day = cleaned_train.where(f"day_no = {day}")
         profiles = _store_profiles(that_day)
         later_rows = attach(cleaned_train.where(f"day_no > {day}"), *_profile_lookups(profiles))
@@ -109,8 +109,8 @@ class DemandHistory(LookupStep):
         """For each profile and named set of cleaned readings: how many rows it matches, and what the others get."""
         spark = self.profiles.table.sparkSession
         counts = ["count(*) AS row_count", *(f"count({profile}) AS {profile}" for profile in HISTORY_PROFILES)]
-        lookups = self.lookups()
-        matched = map_concurrently(spark, lambda rows: attach(rows, *lookups).selectExpr(*counts).first(), scopes.values())
+        tallies = [attach(readings, *self.lookups()).selectExpr(*counts) for readings in scopes.values()]
+        matched = map_concurrently(spark, lambda tally: tally.first(), tallies)
         rows = [
             (profile, scope, found.row_count, found[profile], fill)
             for scope, found in zip(scopes, matched, strict=True)

@@ -46,6 +46,12 @@ class Lookup:
     keys: Sequence[str]
     size: int
 
+    @classmethod
+    def store(cls, table: DataFrame, keys: Sequence[str]) -> "Lookup":
+        """Write a lookup to the shared folder and measure it."""
+        stored = materialize(table)
+        return cls(stored, keys, measure_bytes(stored))
+
     @classmethod
     def compute(cls, table: DataFrame, keys: Sequence[str]) -> "Lookup":
         """Compute a lookup that is usually tiny. It is kept as a local relation if so, and is stored if not."""
@@ -55,8 +61,7 @@ class Lookup:
         if head.num_rows <= local_rows:
             size = head.nbytes + head.num_rows * _fixed_row_bytes(table)
             return cls(spark.createDataFrame(head, table.schema), keys, size)
-        stored = materialize(table)
-        return cls(stored, keys, measure_bytes(stored))
+        return cls.store(table, keys)
 
 
 @dataclass(frozen=True)

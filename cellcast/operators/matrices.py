@@ -68,7 +68,8 @@ def feature_catalog(matrix: DataFrame, features: Sequence[str]) -> DataFrame:
         for side, tag in (("train", 1), ("test", 0))
         for name, measure in (("nulls", "count_if(value IS NULL)"), ("min", "min(value)"), ("max", "max(value)"))
     ]
-    measured = stack_values(matrix, features, keep=["is_train"]).groupBy(F.expr("column_name AS feature")).agg(*measures)
+    values = stack_values(matrix, features, keep=["is_train"])
+    measured = values.groupBy(F.expr("column_name AS feature")).agg(*measures)
     rows = [(name, position, _feature_type(name)) for position, name in enumerate(features, start=1)]
     listed = small_table(matrix.sparkSession, rows, "feature string, position int, type string")
     return listed.join(measured, "feature", "left").fillna(0, subset=["train_nulls", "test_nulls"])

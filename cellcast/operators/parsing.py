@@ -68,9 +68,10 @@ def with_measurements(readings: DataFrame) -> DataFrame:
 
 def coerce_numbers(rows: DataFrame, columns: dict[str, str]) -> DataFrame:
     """For each name and text column, add ``<name>_value``, and ``<name>_junk`` for a text that holds no number."""
-    values = {f"{name}_value": parse_number(F.col(text)) for name, text in columns.items()}
-    junk = {f"{name}_junk": F.expr(f"int({text} IS NOT NULL AND {name}_value IS NULL)") for name, text in columns.items()}
-    return rows.withColumns(values).withColumns(junk)
+    for name, text in columns.items():
+        junk = F.expr(f"int({text} IS NOT NULL AND {name}_value IS NULL)")
+        rows = rows.withColumn(f"{name}_value", parse_number(F.col(text))).withColumn(f"{name}_junk", junk)
+    return rows
 
 
 def locate_cells(readings: DataFrame) -> DataFrame:
@@ -85,8 +86,7 @@ def _finite_demand() -> Column:
 
 @cache
 def _clock_columns() -> tuple[dict[str, Column], dict[str, Column]]:
-    text = F.col("clock")
-    pieces = {"hour": clock.clock_piece(text, 0), "minute": clock.clock_piece(text, 1)}
+    pieces = dict(zip(("hour", "minute"), clock.clock_pieces(F.col("clock")), strict=True))
     features = {
         "hour": F.expr("coalesce(hour, 0)"),
         "minute": F.expr("coalesce(minute, 0)"),

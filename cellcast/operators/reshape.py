@@ -1,6 +1,6 @@
 """Stacking and splitting: train with test, and several columns into one long column of levels."""
 
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from functools import reduce
 from typing import NamedTuple
 
@@ -22,6 +22,11 @@ def union_all(tables: Iterable[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, tables)
 
 
+def union_named(tables: Mapping[str, DataFrame], name_column: str) -> DataFrame:
+    """Stack tables that have the same columns, with the name of each row's table in front."""
+    return union_all(table.select(F.lit(name).alias(name_column), "*") for name, table in tables.items())
+
+
 def union_tagged(train: DataFrame, test: DataFrame) -> DataFrame:
     """Stack train (``is_train`` 1) and test (0). Any demand that test rows bring is blanked, so it cannot leak."""
     labelled = train.withColumn("demand", nan_to_null(F.col("demand"))).selectExpr("1 AS is_train", "*")

@@ -29,7 +29,8 @@ def approx_column_profile(table: DataFrame, precision: int = DISTINCT_PRECISION)
     )
     days = without_nan(table).groupBy("day_no").agg(F.expr(f"array({per_column}) AS columns"))
     sketches = with_day_scopes(days).selectExpr("scope", "inline(columns)")
-    overall = small_table(table.sparkSession, [("all", name) for name in table.columns], "scope string, column_name string")
+    always_listed = [("all", column) for column in table.columns]
+    overall = small_table(table.sparkSession, always_listed, "scope string, column_name string")
     return (
         sketches.unionByName(overall, allowMissingColumns=True)
         .groupBy("scope", "column_name")
@@ -43,8 +44,12 @@ def approx_column_profile(table: DataFrame, precision: int = DISTINCT_PRECISION)
 
 def approx_demand_percentiles(parsed: DataFrame, accuracy: int = PERCENTILE_ACCURACY) -> DataFrame:
     """Estimated percentiles of demand overall and for every day, slot and cell."""
-    groupings = """stack(4, 'all', 'all', 'day_no', string(day_no), 'time_index', string(time_index), 'geohash', geohash)
-                   AS (grouping_name, level)"""
+    groupings = """stack(4,
+        'all', 'all',
+        'day_no', string(day_no),
+        'time_index', string(time_index),
+        'geohash', geohash) AS (grouping_name, level)"""
+    named = [f"estimates[{position}] AS {name}" for position, name in enumerate(SUMMARY_PERCENTILES)]
     estimates = F.percentile_approx("demand", list(SUMMARY_PERCENTILES.values()), accuracy)
     return (
         parsed.where("demand IS NOT NULL")
@@ -52,7 +57,7 @@ def approx_demand_percentiles(parsed: DataFrame, accuracy: int = PERCENTILE_ACCU
         .where("level IS NOT NULL")
         .groupBy("grouping_name", "level")
         .agg(F.expr("count(*) AS demand_count"), estimates.alias("estimates"))
-        .selectExpr("* EXCEPT (estimates)", *(f"estimates[{at}] AS {name}" for at, name in enumerate(SUMMARY_PERCENTILES)))
+        .selectExpr("* EXCEPT (estimates)", *named)
     )
 
 

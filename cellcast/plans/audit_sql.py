@@ -9,7 +9,8 @@ _SCHEMAS = {"train_readings": TRAIN_SCHEMA, "test_readings": TEST_SCHEMA, "submi
 def levels_of(rows: str, columns: str, keep: str) -> str:
     """SQL that turns the space-separated ``columns`` of a relation into (``column_name``, ``level``) rows."""
     return " UNION ALL ".join(
-        f"SELECT '{column}' AS column_name, {column}::VARCHAR AS level, {keep} FROM {rows}" for column in columns.split()
+        f"SELECT '{column}' AS column_name, {column}::VARCHAR AS level, {keep} FROM {rows}"
+        for column in columns.split()
     )
 
 

@@ -23,7 +23,8 @@ def stack_readings(spark: SparkSession, data_dir: str, output_dir: str | None =
 
 def numeric_coerce(spark: SparkSession, data_dir: str) -> DataFrame:
     """The numbers in the lane and temperature texts, with a flag for each text that is junk."""
-    coerced = parsing.coerce_numbers(read_tagged(spark, data_dir), {"lanes": "numberoflanes", "temperature": "temperature"})
+    texts = {"lanes": "numberoflanes", "temperature": "temperature"}
+    coerced = parsing.coerce_numbers(read_tagged(spark, data_dir), texts)
     return coerced.select(*ROW_KEY, "lanes_value", "temperature_value", "lanes_junk", "temperature_junk")
 
 
@@ -51,7 +52,8 @@ def geo_enrich(spark: SparkSession, data_dir: str) -> DataFrame:
 def category_clean(spark: SparkSession, data_dir: str) -> DataFrame:
     """The tidied categories of every reading, and the flags and the pair that follow from them."""
     flags = ("roadtype_was_missing", "weather_was_missing", "large_vehicle_allowed", "has_landmark")
-    return parsing.with_categories(read_tagged(spark, data_dir)).select(*ROW_KEY, *CATEGORY_COLUMNS, "road_weather", *flags)
+    tidied = parsing.with_categories(read_tagged(spark, data_dir))
+    return tidied.select(*ROW_KEY, *CATEGORY_COLUMNS, "road_weather", *flags)
 
 
 def impute_lanes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,7 +68,8 @@ def _filled_temperatures(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def impute_temperature(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every reading's temperature, filled from train medians by weather and hour, by weather or overall."""
-    return _filled_temperatures(spark, data_dir).select(*ROW_KEY, "temperature", "temperature_was_missing", "filled_from")
+    filled = _filled_temperatures(spark, data_dir)
+    return filled.select(*ROW_KEY, "temperature", "temperature_was_missing", "filled_from")
 
 
 def cap_temperature(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -75,7 +78,7 @@ def cap_temperature(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def clean_observations(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Clean all readings. Saves ``train``, ``test`` and a report of the ``nulls`` left, and returns both tables tagged."""
+    """Clean all readings. Saves ``train``, ``test`` and a report of the ``nulls`` left; returns both tables tagged."""
     folder = output_dir or new_folder(spark, "cleaned")
     tagged = read_tagged(spark, data_dir)
     cleaner = Cleaner.fit(train_rows(tagged))

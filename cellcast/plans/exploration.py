@@ -3,12 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from cellcast.operators import bootstrap, correlation, drift, sketches, summaries
+from cellcast.operators.audit import row_counts
 from cellcast.operators.cleaning import Cleaner, parse_and_fill_lanes
 from cellcast.operators.distribution import DemandSeries, box_stats
 from cellcast.operators.parsing import parse_readings
 from cellcast.operators.reshape import train_rows
 from cellcast.runtime import materialize, new_folder, spread
-from cellcast.sources.tables import Source, load_tagged, read_tagged, read_test, read_train, row_counts, save_reports
+from cellcast.sources.tables import Source, load_tagged, read_tagged, read_test, read_train, save_reports
 
 
 def run_exploration(spark: SparkSession, train: Source, test: Source, output_dir: str) -> dict[str, DataFrame]:

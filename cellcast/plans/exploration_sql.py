@@ -47,7 +47,8 @@ DEMAND_BY_DAY_SLOT_SQL = f"""
     FROM train WHERE day_no IS NOT NULL AND demand IS NOT NULL GROUP BY ALL"""
 
 DEMAND_LEVELS_SQL = f"""
-    WITH {_TRAIN} {levels_of("train", "roadtype weather largevehicles landmarks numberoflanes is_peak_hour", "demand")}"""
+    WITH {_TRAIN}
+    {levels_of("train", "roadtype weather largevehicles landmarks numberoflanes is_peak_hour", "demand")}"""
 
 DEMAND_BY_CATEGORY_SQL = f"""
     SELECT column_name, level, avg(demand) AS mean_demand, count(demand) AS demand_count,
@@ -133,7 +134,8 @@ TARGET_CORRELATION_SQL = ranked_correlations(CLEANED_TRAIN_SQL, _NUMBERS)
 
 DISTRIBUTION_DRIFT_SQL = f"""
     WITH cleaned AS MATERIALIZED ({CLEANED_ROWS_SQL}),
-    levels AS ({levels_of("cleaned", "hour time_index roadtype weather numberoflanes largevehicles landmarks", "is_train")}),
+    levels AS (
+        {levels_of("cleaned", "hour time_index roadtype weather numberoflanes largevehicles landmarks", "is_train")}),
     shares AS (
         SELECT column_name, level,
                10000 * sum(is_train) / (SELECT greatest(count(*), 1) FROM train_readings) AS train_share,

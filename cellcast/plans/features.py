@@ -192,4 +192,5 @@ def feature_relevance(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 30 features of the training-ready matrix that correlate most strongly with demand."""
     tagged = read_tagged(spark, data_dir)
     matrix = matrices.TrainingFeatures.fit(tagged).apply(spread(train_rows(tagged)))
-    return target_correlations(matrix, TRAINING_FEATURES, count=RELEVANT_FEATURES).select("rank_no", "feature", "correlation")
+    ranked = target_correlations(matrix, TRAINING_FEATURES, count=RELEVANT_FEATURES)
+    return ranked.select("rank_no", "feature", "correlation")

@@ -36,6 +36,10 @@ DAY_FOLDS_SQL = """
     SELECT day_no, row_count, fold FROM days JOIN dealt USING (turn)"""
 
 
+def _share(column: str) -> str:
+    return f"(SELECT count(*) FROM fitted WHERE {column} = this.{column}) / (SELECT count(*) FROM fitted)"
+
+
 def _smoothed_mean(column: str, visible: str) -> str:
     return f"""(
         SELECT (coalesce(sum(total), 0) + 30 * (SELECT avg(demand) FROM train)) / (coalesce(sum(labels), 0) + 30)
@@ -72,10 +76,7 @@ _FEATURES = {
     "day": "coalesce(day_no, (SELECT median(day_no) FROM train))::DOUBLE",
     "geo_lat": "coalesce(this.geo_lat, (SELECT median(geo_lat) FROM train))",
     "geo_lon": "coalesce(this.geo_lon, (SELECT median(geo_lon) FROM train))",
-    **{
-        f"{column}_freq": f"(SELECT count(*) FROM fitted WHERE {column} = this.{column}) / (SELECT count(*) FROM fitted)"
-        for column in FREQUENCY_ENCODED
-    },
+    **{f"{column}_freq": _share(column) for column in FREQUENCY_ENCODED},
     **{f"{column}_target_mean": _smoothed_mean(column, "other.day_no < this.day_no") for column in TARGET_ENCODED},
     **{f"{column}_target_mean_oof": _smoothed_mean(column, "other.fold != this.fold") for column in FOLD_ENCODED},
     **{profile: _filled_profile(profile) for profile in HISTORY_PROFILES},
@@ -90,7 +91,8 @@ def _with_readings(tagged: str) -> str:
     return f"""
     WITH cleaned AS MATERIALIZED (
         SELECT rows.*, fold
-        FROM ({cleaned_rows(tagged)}) rows LEFT JOIN ({DAY_FOLDS_SQL}) days ON rows.day_no IS NOT DISTINCT FROM days.day_no),
+        FROM ({cleaned_rows(tagged)}) rows
+        LEFT JOIN ({DAY_FOLDS_SQL}) days ON rows.day_no IS NOT DISTINCT FROM days.day_no),
     train AS (SELECT * FROM cleaned WHERE is_train = 1),
     fitted AS (SELECT * FROM cleaned WHERE is_train IN (0, 1)),
     readings AS MATERIALIZED (SELECT *, {matches} FROM cleaned this)"""
@@ -130,11 +132,11 @@ HISTORY_PROFILES_SQL = _with_readings(TAGGED_READINGS_SQL) + " UNION ALL ".join(
     for profile, (level, time) in HISTORY_PROFILES.items()
 )
 
+_DAY_BEFORE = [f"{_profile_mean(profile, 'this.day_no::BIGINT - 1')} AS {profile}" for profile in HISTORY_PROFILES]
+
 PREVIOUS_DAY_SQL = f"""
     {_with_readings(TAGGED_READINGS_SQL)}
-    SELECT is_train, row_index, day_no,
-           {", ".join(f"{_profile_mean(profile, 'this.day_no::BIGINT - 1')} AS {profile}" for profile in HISTORY_PROFILES)}
-    FROM cleaned this"""
+    SELECT is_train, row_index, day_no, {", ".join(_DAY_BEFORE)} FROM cleaned this"""
 
 HISTORY_COVERAGE_SQL = _with_readings(TAGGED_READINGS_SQL) + " UNION ALL ".join(
     f"""

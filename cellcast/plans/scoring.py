@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from cellcast.functions.numbers import clip, double
 from cellcast.operators import blending, metrics
-from cellcast.operators.audit import preview
+from cellcast.operators.audit import preview, row_counts
 from cellcast.operators.blending import GRID_STEP, Blend, ErrorMoments
 from cellcast.operators.cleaning import parse_and_fill_lanes
 from cellcast.operators.history import DemandHistory
@@ -15,12 +15,13 @@ from cellcast.operators.parsing import parse_readings
 from cellcast.runtime import checkpoint, new_folder, small_table
 from cellcast.schema import HISTORY_PROFILES, SCORE_COLUMNS, VALIDATION_DAY
 from cellcast.sources.csv_files import write_submission
-from cellcast.sources.tables import read_table, read_test, read_train, row_counts, save_tables
+from cellcast.sources.tables import read_table, read_test, read_train, save_tables
 
 
 def _validation_scores(spark: SparkSession, data_dir: str, day: int, *columns: str) -> DataFrame:
     readings = parse_readings(read_train(spark, data_dir).where(f"day_no = {day}"))
-    return blending.align_scores(readings.select("row_index", "demand", *columns), read_table(spark, data_dir, "holdout_scores"))
+    scores = read_table(spark, data_dir, "holdout_scores")
+    return blending.align_scores(readings.select("row_index", "demand", *columns), scores)
 
 
 def _scored_rows(spark: SparkSession, data_dir: str, day: int, *columns: str) -> DataFrame:
@@ -77,7 +78,8 @@ def blend_submission(
     Its row count and first rows are saved beside it. A reading that lacks a score is written without a value.
     """
     folder = output_dir or new_folder(spark, "blend")
-    scores = blending.align_scores(read_test(spark, data_dir).select("row_index"), read_table(spark, data_dir, "test_scores"))
+    test_ids = read_test(spark, data_dir).select("row_index")
+    scores = blending.align_scores(test_ids, read_table(spark, data_dir, "test_scores"))
     demand = _tuned_blend(_scored_rows(spark, data_dir, day))
     written = write_submission(checkpoint(scores.select("row_index", demand.alias("demand"))), folder)
     save_tables(spark, {"row_count": row_counts({"submission": written}, "file"), "preview": preview(written)}, folder)

@@ -35,7 +35,8 @@ def parse_deliveries(files: DataFrame, large_file_bytes: int = LARGE_FILE_BYTES)
     ``problem`` is ``bad_quotes`` or ``surplus_fields`` for a rejected line, and only then is its text kept in ``line``.
     """
     is_large = f"octet_length(csv_text) > {large_file_bytes}"
-    dealt_out = _data_lines(files.where(is_large)).repartition(shuffle_partitions(files.sparkSession), "file_id", "line_no")
+    partitions = shuffle_partitions(files.sparkSession)
+    dealt_out = _data_lines(files.where(is_large)).repartition(partitions, "file_id", "line_no")
     lines = _data_lines(files.where(f"NOT ({is_large})")).unionByName(dealt_out)
     checked = lines.withColumn("fields", _fields(F.col("line"))).selectExpr(
         "*", "CASE WHEN fields IS NULL THEN 'bad_quotes' WHEN size(fields) > width THEN 'surplus_fields' END AS problem"
@@ -64,7 +65,7 @@ def rejected_lines(parsed_lines: DataFrame) -> DataFrame:
 def _data_lines(files: DataFrame) -> DataFrame:
     """Number the lines, and give each its header's ``width`` and the position of every column, -1 if it is absent."""
     first_line = F.regexp_replace(F.split("csv_text", _LINE_END, 2)[0], rf"\A{_BYTE_ORDER_MARK}", "")
-    positions = [f"int(array_position(header, '{header}')) - 1 AS {column}_at" for column, header in CSV_HEADERS.items()]
+    positions = [f"int(array_position(header, '{name}')) - 1 AS {column}_at" for column, name in CSV_HEADERS.items()]
     return (
         files.withColumn("header", F.coalesce(_fields(first_line), F.array()))
         .selectExpr("file_id", "csv_text", "size(header) AS width", *positions)

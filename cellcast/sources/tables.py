@@ -5,7 +5,7 @@ from collections.abc import Callable, Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from cellcast.operators.reshape import union_all, union_tagged
+from cellcast.operators.reshape import union_tagged
 from cellcast.runtime import map_concurrently, materialize
 from cellcast.schema import DELIVERY_SCHEMA, FEED_SCHEMA, SCORES_SCHEMA, SUBMISSION_SCHEMA, TEST_SCHEMA, TRAIN_SCHEMA
 from cellcast.sources.csv_files import read_csv
@@ -61,7 +61,7 @@ def load(spark: SparkSession, source: Source, schema: StructType) -> DataFrame:
         if path.rstrip("/").lower().endswith(_CSV_SUFFIXES):
             return materialize(read_csv(spark, path, schema))
         source = spark.read.parquet(path)
-    return source.selectExpr(*(f"CAST({field.name} AS {field.dataType.simpleString()}) AS {field.name}" for field in schema))
+    return source.select(*(source[field.name].cast(field.dataType).alias(field.name) for field in schema))
 
 
 def load_tagged(spark: SparkSession, train: Source, test: Source) -> DataFrame:
@@ -70,7 +70,7 @@ def load_tagged(spark: SparkSession, train: Source, test: Source) -> DataFrame:
 
 
 def save_tables(spark: SparkSession, tables: Mapping[str, DataFrame], folder: str) -> dict[str, DataFrame]:
-    """Write each table as Parquet under its name in ``folder``, in place of an earlier one, and return them as saved."""
+    """Run :func:`save_table` for several tables side by side, and return them as saved."""
     saved = map_concurrently(spark, lambda name: save_table(tables[name], folder, name), tables)
     return dict(zip(tables, saved, strict=True))
 
@@ -88,10 +88,3 @@ def save_table(table: DataFrame, folder: str, name: str) -> DataFrame:
     path = f"{folder}/{name}"
     table.write.parquet(path, mode="overwrite")
     return table.sparkSession.read.schema(table.schema).parquet(path)
-
-
-def row_counts(tables: Mapping[str, DataFrame], name_column: str) -> DataFrame:
-    """The ``row_count`` of each named table."""
-    return union_all(
-        table.selectExpr(f"'{name}' AS {name_column}", "count(*) AS row_count") for name, table in tables.items()
-    )

@@ -18,7 +18,8 @@ def stream_upsert_readings(
     """Keep the table ``readings`` at each reading's highest message. A batch costs the same however large the table."""
     folder = output_dir or new_folder(spark, "current-readings")
     readings = current_readings(spark, f"{folder}/readings")
-    run_stream(delivered_versions(read_feed(spark, data_dir, pace)), lambda batch, _: readings.write(batch), folder, pace)
+    versions = delivered_versions(read_feed(spark, data_dir, pace))
+    run_stream(versions, lambda batch, _: readings.write(batch), folder, pace)
     return readings.read().select("row_index", "message_id", "received_at", *READING_COLUMNS[1:])
 
 
@@ -32,6 +33,7 @@ def stream_area_demand(
     """Keep mean demand per area, day and slot current. A correction moves its reading from one group to another."""
     folder = output_dir or new_folder(spark, "area-demand")
     totals = RunningTotals(spark, folder, _AREA_SLOT, _by_area_and_slot)
-    run_stream(delivered_versions(read_feed(spark, data_dir, pace)), lambda batch, _: totals.take_in(batch), folder, pace)
+    versions = delivered_versions(read_feed(spark, data_dir, pace))
+    run_stream(versions, lambda batch, _: totals.take_in(batch), folder, pace)
     mean = "try_divide(demand_sum, demand_count) AS mean_demand"
     return totals.read().selectExpr(*_AREA_SLOT, "reading_count", "demand_count", mean)

@@ -45,18 +45,21 @@ def stream_quality_monitor(
 ) -> DataFrame:
     """Count redeliveries, bad targets, bad clocks and readings of unseen cells for each quarter hour of receipt."""
     folder = output_dir or new_folder(spark, "quality-monitor")
-    known_cells = Lookup.compute(read_train(spark, data_dir).selectExpr("geohash", "true AS known").distinct(), ["geohash"])
+    train_cells = read_train(spark, data_dir).selectExpr("geohash", "true AS known").distinct()
+    known_cells = Lookup.store(train_cells, ["geohash"])
     amounts = ", ".join(f"{name} bigint" for name in ("row_count", "messages", *_FAULT_COUNTS))
     counts = summed_table(spark, f"{folder}/counts", {"window_start": "timestamp"}, amounts)
 
     def add_counts(flags: DataFrame, batch_no: int) -> None:
         keys = ["window_start", "geohash"]
-        per_cell = flags.groupBy(*keys).agg(*(F.expr(f"sum({name}) AS {name}") for name in flags.columns if name not in keys))
+        sums = [F.expr(f"sum({name}) AS {name}") for name in flags.columns if name not in keys]
+        per_cell = flags.groupBy(*keys).agg(*sums)
         checked = attach(per_cell, known_cells).withColumn("unseen_cell_rows", F.expr("IF(known, 0, row_count)"))
         counts.write(checked.drop("geohash", "known"), batch_no)
 
     run_stream(_quality_flags(read_feed(spark, data_dir, pace)), add_counts, folder, pace)
-    return counts.read().selectExpr("window_start", "row_count", "row_count - messages AS duplicate_rows", *_FAULT_COUNTS)
+    duplicates = "row_count - messages AS duplicate_rows"
+    return counts.read().selectExpr("window_start", "row_count", duplicates, *_FAULT_COUNTS)
 
 
 def stream_drift_monitor(
@@ -71,6 +74,7 @@ def stream_drift_monitor(
         counts.write(level_counts(readings, CATEGORY_COLUMNS, by=["window_start"]), batch_no)
 
     feed = with_categories(read_feed(spark, data_dir, pace))
-    run_stream(feed.select(_window_start(DRIFT_WINDOW).alias("window_start"), *CATEGORY_COLUMNS), add_counts, folder, pace)
+    hourly = feed.select(_window_start(DRIFT_WINDOW).alias("window_start"), *CATEGORY_COLUMNS)
+    run_stream(hourly, add_counts, folder, pace)
     train_shares = TrainShares.fit(with_categories(read_train(spark, data_dir)), CATEGORY_COLUMNS)
     return train_shares.furthest_levels(checkpoint(counts.read()), by=["window_start"])

@@ -55,4 +55,5 @@ FEED_DRIFT_SQL = f"""
            coalesce(share, 0) AS train_pct, abs(feed_pct - train_pct) AS abs_diff_pct
     FROM feed_levels FULL JOIN expected USING (window_start, column_name, level)
     JOIN hours USING (window_start, column_name)
-    QUALIFY row_number() OVER (PARTITION BY window_start, column_name ORDER BY round(abs_diff_pct, 9) DESC, level) = 1"""
+    QUALIFY row_number() OVER (
+        PARTITION BY window_start, column_name ORDER BY round(abs_diff_pct, 9) DESC, level) = 1"""

@@ -11,7 +11,7 @@ _CELLS = [f"qp{area}{place}" for area in ("02", "03", "1x") for place in ("z1",
 _ODD_VALUES = {
     "geohash": [None, "", "nan", "QP02Z1", "qp02z1 ", "s", "zoné🚧7", "qp02z1" + "m9x2" * 9, "7" + "z" * 11, "￮", "😀"],
     "day_no": [None, -3, 50, 2**31 - 1],
-    "clock": [None, "", "7", "x:30", "25:70", "7:-1", "7.9:0", " 8:15 ", "07:15:30", "1e1:0", "1000000:5", "-1:-16", "٧:0"],
+    "clock": [None, *"|7|x:30|25:70|7:-1|7.9:0| 8:15 |07:15:30|1e1:0|1000000:5|-1:-16|٧:0".split("|")],
     "demand": [None, math.nan, math.inf, -math.inf, 0.0, -0.0, 1.0, -1.0, -2.5, 7.0, 1e-17],
     "roadtype": [None, "", "\t", " Street ", "street", "Unknown", "Street_Sunny", "Allée", "Allée", "it's"],
     "numberoflanes": [None, "", "2.0", "2.5", "-1.5", " 3", "two", "3d", "1e1", "1e6", "nan", "0x2"],
@@ -62,9 +62,8 @@ def awkward_tables() -> dict[str, list[dict]]:
     ]
     feed += draw.choices(feed, k=40)
     holdout = [_scores(draw, index) for index in range(20, 650)]
-    draft = [
-        {"row_index": draw.randrange(420), "demand": draw.choice([0.1, 0.4, *_ODD_VALUES["demand"]])} for _ in range(250)
-    ]
+    entered = [0.1, 0.4, *_ODD_VALUES["demand"]]
+    draft = [{"row_index": draw.randrange(420), "demand": draw.choice(entered)} for _ in range(250)]
     for table in (train, test, feed):
         draw.shuffle(table)
     return {

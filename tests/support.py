@@ -73,7 +73,7 @@ def run_sql(data_dir: str, sql: str, **more_tables: pa.Table) -> pa.Table:
 def assert_same_rows(actual: DataFrame, expected: pa.Table) -> None:
     """Assert equal column names, types and rows, in any row order and up to rounding error."""
     found = actual.toArrow()
-    assert [(field.name, field.type) for field in found.schema] == [(field.name, field.type) for field in expected.schema]
+    assert (found.column_names, found.schema.types) == (expected.column_names, expected.schema.types)
     exact_first = sorted(found.column_names, key=lambda name: pa.types.is_floating(found[name].type))
     left, right = (
         table.sort_by([(name, "ascending") for name in exact_first]).to_pandas(integer_object_nulls=True)

@@ -28,7 +28,8 @@ def filled(row):
 
 def test_a_file_is_bound_by_its_header(spark, tmp_path):
     path = tmp_path / "train.csv"
-    path.write_text('Weather,Extra,demand,Index,day\r\n"Rainy, ""wet""",x,NA,7,48.0\r\n n/a,,0.5,x,48.5\r\n', "utf-8-sig")
+    lines = ["Weather,Extra,demand,Index,day", '"Rainy, ""wet""",x,NA,7,48.0', " n/a,,0.5,x,48.5"]
+    path.write_text("\r\n".join(lines), "utf-8-sig")
     assert [filled(row) for row in read_csv(spark, str(path), TRAIN_SCHEMA).collect()] == [
         {"row_index": 7, "day_no": 48, "weather": 'Rainy, "wet"'},
         {"demand": 0.5, "weather": " n/a"},
@@ -104,7 +105,8 @@ def test_the_sample_deliveries_agree_with_the_csv_module(spark, medium_dir, tmp_
                 assert len(fields) > len(header) or '"' in line
                 outcomes["rejected"] += 1
             elif line:
-                values = {name: value for name, value in zip(header, fields, strict=False) if value not in MISSING_TOKENS}
+                named = zip(header, fields, strict=False)
+                values = {name: value for name, value in named if value not in MISSING_TOKENS}
                 assert len(fields) <= len(header) and line.count('"') % 2 == 0
                 assert accepted[key].is_train == ("demand" in header)
                 assert all(accepted[key][column] == values.get(CSV_HEADERS[column]) for column in TEXT_COLUMNS)

@@ -89,8 +89,8 @@ def assert_sound_interval(row, values):
 
 
 def test_bootstrap_intervals(spark, data_dir):
-    statement = f"SELECT column_name, level, list(demand) FROM ({DEMAND_LEVELS_SQL}) WHERE demand IS NOT NULL GROUP BY ALL"
-    groups = {(name, level): values for name, level, values in map(dict.values, run_sql(data_dir, statement).to_pylist())}
+    levels = run_sql(data_dir, DEMAND_LEVELS_SQL).to_pandas().dropna()
+    groups = {level: list(values) for level, values in levels.groupby(["column_name", "level"]).demand}
     intervals = by_key(exploration.category_mean_interval(spark, data_dir), "column_name", "level")
     assert set(intervals) == set(groups)
     for level, row in intervals.items():

@@ -112,13 +112,15 @@ def test_one_day_is_encoded_from_its_other_shuffled_folds(spark, awkward_dir):
     encoded = features.target_encode_one_day(spark, awkward_dir)
     means = ", ".join(
         f"""(SELECT (coalesce(sum(demand), 0) + 30 * (SELECT avg(demand) FROM day)) / (count(demand) + 30)
-             FROM day other WHERE other.{column} = this.{column} AND other.fold != this.fold) AS {column}_target_mean_oof"""
+             FROM day other WHERE other.{column} = this.{column} AND other.fold != this.fold)
+            AS {column}_target_mean_oof"""
         for column in FOLD_ENCODED
     )
     statement = f"""
-        WITH day AS MATERIALIZED (SELECT * FROM ({CLEANED_TRAIN_SQL}) LEFT JOIN folds USING (row_index) WHERE day_no = 48)
+        WITH day AS (SELECT * FROM ({CLEANED_TRAIN_SQL}) LEFT JOIN folds USING (row_index) WHERE day_no = 48)
         SELECT DISTINCT ON (row_index) row_index, fold, {means} FROM day this"""
-    assert_same_rows(encoded, run_sql(awkward_dir, statement, folds=features.random_folds(spark, awkward_dir).toArrow()))
+    folds = features.random_folds(spark, awkward_dir).toArrow()
+    assert_same_rows(encoded, run_sql(awkward_dir, statement, folds=folds))
 
 
 def test_a_single_day_falls_back_to_shuffled_folds(spark, tmp_path):

@@ -104,7 +104,8 @@ def test_known_cell_centres(spark):
 @given(st.lists(st.text(geohash.ALPHABET, max_size=45), min_size=30, max_size=60))
 def test_cell_centres_equal_exact_arithmetic(spark, cells):
     def exact(bits, half_width):
-        return float(sum(Fraction(half_width * (2 * int(bit) - 1), 2**depth) for depth, bit in enumerate(bits, start=1)))
+        moves = (Fraction(half_width * (2 * int(bit) - 1), 2**depth) for depth, bit in enumerate(bits, start=1))
+        return float(sum(moves))
 
     cells = [*cells, "s" + "0" * 30 + "z"]
     for cell, centre in zip(cells, centres(spark, cells), strict=True):

@@ -53,7 +53,9 @@ class TestStopAndResume:
             feed = tables["reading_feed"]
             data_dir = write_tables(tmp_path / job.__name__, **{**tables, "reading_feed": feed[:120]})
             add_rows(data_dir, "reading_feed", feed[120:240])
-            options = {"output_dir": f"{data_dir}/output", **({"pace": Pace(files_per_batch=1)} if job in STREAMS else {})}
+            options = {"output_dir": f"{data_dir}/output"}
+            if job in STREAMS:
+                options["pace"] = Pace(files_per_batch=1)
             with pytest.raises((StreamingQueryException, RuntimeError), match="power cut"):
                 job(spark, data_dir, **options)
             add_rows(data_dir, "reading_feed", feed[240:])
@@ -73,10 +75,11 @@ def test_a_resumed_stream_keeps_its_statistics(spark, tmp_path):
 
 def test_a_train_level_that_an_hour_lacks_can_stray_furthest(spark, tmp_path):
     weathers = ["Sunny"] * 5 + ["Rainy"] * 4 + ["Foggy"]
+    arriving = ["Sunny", "Sunny", "Foggy", "Hail"]
     data_dir = write_tables(
         tmp_path,
         train_readings=[reading(index, weather=weather) for index, weather in enumerate(weathers)],
-        reading_feed=[message(at, at, weather=weather) for at, weather in enumerate(["Sunny", "Sunny", "Foggy", "Hail"])],
+        reading_feed=[message(index, index, weather=weather) for index, weather in enumerate(arriving)],
     )
     row = monitors.stream_drift_monitor(spark, data_dir).where("column_name = 'weather'").first()
     assert row[2:] == ("Rainy", 4, 0, 40, 40)

@@ -67,7 +67,7 @@ def check_importance(result, data_dir):
 
 def check_search(result, data_dir):
     rows = labelled_rows(data_dir)
-    assert set(zip(result.max_depth, result.min_leaf_rows)) == {(depth, size) for depth in (4, 6, 8) for size in (3, 20)}
+    assert sorted(zip(result.max_depth, result.min_leaf_rows)) == [(4, 3), (4, 20), (6, 3), (6, 20), (8, 3), (8, 20)]
     assert result.best_round.between(1, QUICK_ENSEMBLE.plain.trees).all()
     assert list(result.rmse[result.is_best == 1]) == [result.rmse.min()]
     assert result.rmse.min() <= 0.9 * rmse(rows[rows.day == 48].demand.mean(), rows[rows.day == 49].demand)
@@ -133,12 +133,14 @@ def test_the_stream_predicts_what_its_saved_model_predicts_in_batch(spark, small
 @pytest.fixture
 def curve(spark):
     """Demand that follows ``x`` and overshoots the valid range at both ends, beside a feature without any value."""
-    columns = ["id AS row_index", "48 AS day", "0 AS fold", "sin(id) AS x", "double(NULL) AS blank", "0.5 + x AS demand"]
-    return spark.range(400).selectExpr(*columns)
+    return spark.range(400).selectExpr(
+        "id AS row_index", "48 AS day", "0 AS fold", "sin(id) AS x", "double(NULL) AS blank", "0.5 + x AS demand"
+    )
 
 
 def test_staged_errors_equal_those_of_shorter_models(curve):
-    models = fit_boosters(curve, ["x", "blank"], *(replace(TINY, name=f"after_{trees}", trees=trees) for trees in (1, 2, 3)))
+    boosters = [replace(TINY, name=f"after_{trees}", trees=trees) for trees in (1, 2, 3)]
+    models = fit_boosters(curve, ["x", "blank"], *boosters)
     scored = predict(curve, ["x", "blank"], *models).toPandas()
     expected = [rmse(scored[f"after_{trees}"], scored.demand) for trees in (1, 2, 3)]
     assert staged_rmse(models[-1], with_vector(curve, ["x", "blank"]), trees_per_pass=2) == pytest.approx(expected)
@@ -158,7 +160,8 @@ def test_a_sampled_model_ignores_the_layout_of_its_rows(curve):
 
 def test_degenerate_splits(curve):
     assert cross_validate(curve, ["x"], TINY).isEmpty()
-    assert ensemble.validate(curve, ["x"], [TINY, replace(TINY, name="other")]).weights == {"prediction": 0.5, "other": 0.5}
+    without_validation_day = ensemble.validate(curve, ["x"], [TINY, replace(TINY, name="other")])
+    assert without_validation_day.weights == {"prediction": 0.5, "other": 0.5}
     with pytest.raises(ValueError, match="no labelled readings"):
         fit_boosters(curve.limit(0), ["x"], TINY)
 
