@@ -16,14 +16,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cellcast.functions.numbers import clip
-from cellcast.models.training import LABEL, VECTOR
+from cellcast.models.training import LABEL, VECTOR, fitting_partitions, with_vector
 from cellcast.operators.lookups import Lookup, attach
-from cellcast.runtime import cached
+from cellcast.runtime import checkpoint
 
 # The ridge penalty, as the number of readings without an effect that each coefficient is shrunk by.
 PENALTY = 1.0
 MAX_VECTOR_LEVELS = 100_000
 
+_DESIGN = "design_vector"
 _SOLVER_STEPS = 40
 _MAX_SWEEPS = 10
 _MIN_SWEEP_GAIN = 0.01
@@ -49,52 +50,54 @@ class LinearModel:
     ) -> "LinearModel":
         """Fit demand on labelled rows of a matrix whose ``categories`` are label codes."""
         row_count, *highest_codes = stored_rows.selectExpr("count(*)", *(f"max({name})" for name in categories)).first()
-        if row_count == 0:
-            raise ValueError("There are no labelled readings to fit a model on.")
+        partitions = fitting_partitions(stored_rows, row_count)
         wide = [name for name, code in zip(categories, highest_codes, strict=True) if code >= max_vector_levels]
-        filled = stored_rows.fillna(0, subset=list(numbers))
-        preparation = _preparation(numbers, [name for name in categories if name not in wide]).fit(filled)
-        solver = LinearRegression(
-            featuresCol=VECTOR, labelCol=LABEL, regParam=penalty / row_count, solver="l-bfgs", maxIter=_SOLVER_STEPS
-        )
-
-        effects: dict[str, Lookup] = {}
-        last_error = math.inf
-        with cached(preparation.transform(filled).select(VECTOR, "demand", *wide)) as vectors:
-            regression = solver.fit(vectors.withColumn(LABEL, F.col("demand")))
-            for _ in range(_MAX_SWEEPS if wide else 0):
-                residuals = regression.transform(vectors).selectExpr(*wide, "demand - prediction AS demand")
-                for column in wide:
-                    effects[column] = _fit_level_effects(residuals, column, effects, penalty)
-                regression = solver.fit(_with_effects(vectors, effects).withColumn(LABEL, F.expr("demand - effect")))
-                error = regression.summary.rootMeanSquaredError
-                if error >= last_error * (1 - _MIN_SWEEP_GAIN):
-                    break
-                last_error = error
+        rows = with_vector(stored_rows, numbers).select(VECTOR, "demand", *categories)
+        preparation = _preparation([name for name in categories if name not in wide]).fit(rows)
+        design = checkpoint(preparation.transform(rows).select(_DESIGN, "demand", *wide).repartition(partitions))
+        regression, effects = _backfit(design, wide, penalty, row_count)
         return cls(preparation, regression, effects, numbers)
 
     def predict(self, matrix: DataFrame) -> DataFrame:
         """Add ``prediction``, clipped to the valid range of demand. Levels that fitting never saw add nothing."""
-        filled = matrix.fillna(0, subset=list(self.numbers))
-        vectors = self.preparation.transform(_with_effects(filled, self.level_effects))
+        design = self.preparation.transform(with_vector(_with_effects(matrix, self.level_effects), self.numbers))
         prediction = clip(F.expr("prediction + effect")).alias("prediction")
-        return self.regression.transform(vectors).select(*matrix.columns, prediction)
+        return self.regression.transform(design).select(*matrix.columns, prediction)
 
 
-def _preparation(numbers: Sequence[str], categories: Sequence[str]) -> Pipeline:
+def _preparation(categories: Sequence[str]) -> Pipeline:
     indicators = [f"{name}_indicators" for name in categories]
     # With both options, a code beyond the fitted ones sets no indicator.
     encoder = OneHotEncoder(inputCols=list(categories), outputCols=indicators, handleInvalid="keep", dropLast=True)
     return Pipeline(
         stages=[
-            VectorAssembler(inputCols=list(numbers), outputCol="numbers"),
-            StandardScaler(inputCol="numbers", outputCol="standardised", withMean=True),
+            StandardScaler(inputCol=VECTOR, outputCol="standardised", withMean=True),
             *([encoder] if categories else []),
-            VectorAssembler(inputCols=["standardised", *indicators], outputCol=VECTOR),
+            VectorAssembler(inputCols=["standardised", *indicators], outputCol=_DESIGN),
         ]
     )
 
 
+def _backfit(
+    design: DataFrame, wide: Sequence[str], penalty: float, row_count: int
+) -> tuple[LinearRegressionModel, dict[str, Lookup]]:
+    """Fit the regression, and a table of coefficients for each ``wide`` column. Without any, one fit is enough."""
+    solver = LinearRegression(
+        featuresCol=_DESIGN, labelCol=LABEL, regParam=penalty / row_count, solver="l-bfgs", maxIter=_SOLVER_STEPS
+    )
+    regression, effects, last_error = solver.fit(design.withColumn(LABEL, F.col("demand"))), {}, math.inf
+    for _ in range(_MAX_SWEEPS if wide else 0):
+        residuals = regression.transform(design).selectExpr(*wide, "demand - prediction AS demand")
+        for column in wide:
+            effects[column] = _fit_level_effects(residuals, column, effects, penalty)
+        regression = solver.fit(_with_effects(design, effects).withColumn(LABEL, F.expr("demand - effect")))
+        error = regression.summary.rootMeanSquaredError
+        if error >= last_error * (1 - _MIN_SWEEP_GAIN):
+            break
+        last_error = error
+    return regression, effects
+
+
 def _with_effects(rows: DataFrame, effects: Mapping[str, Lookup]) -> DataFrame:
     """Add ``effect``, the sum of the coefficients of a row's levels."""
     total = " + ".join(["0D", *(f"coalesce({column}_effect, 0)" for column in effects)])

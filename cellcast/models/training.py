@@ -1,9 +1,9 @@
 """The hand-over between a feature matrix and MLlib."""
 
 import math
-from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.ml.base import PredictionModel
 from pyspark.ml.functions import array_to_vector
@@ -13,16 +13,38 @@ from pyspark.sql import functions as F
 from cellcast.functions.numbers import clip, double
 from cellcast.operators.metrics import regression_metrics
 from cellcast.operators.skew import Sharding
-from cellcast.runtime import cached
+from cellcast.runtime import checkpoint
 
 VECTOR = "feature_vector"
 LABEL = "label"
 
 # Fitting runs thousands of short jobs, so a small set gets few partitions. A large one gets as many as its size needs.
-_MIN_PARTITION_ROWS = 20_000
+_MIN_PARTITION_ROWS = 40_000
 _MAX_PARTITION_ROWS = 1_000_000
 
 
+class HoldoutErrors(NamedTuple):
+    """How a model that was fitted on ``fit_rows`` rows does on ``scored_rows`` others."""
+
+    fit_rows: int
+    scored_rows: int
+    rmse: float | None
+    mae: float | None
+    r2: float | None
+    baseline_rmse: float | None
+
+
+HOLDOUT_ERRORS_SCHEMA = "fit_rows bigint, scored_rows bigint, rmse double, mae double, r2 double, baseline_rmse double"
+
+
+def fitting_partitions(rows: DataFrame, row_count: int) -> int:
+    """The number of partitions to fit a model in, for a set of ``row_count`` rows, which must not be empty."""
+    if row_count == 0:
+        raise ValueError("There are no labelled readings to fit a model on.")
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return max(min(cores, math.ceil(row_count / _MIN_PARTITION_ROWS)), math.ceil(row_count / _MAX_PARTITION_ROWS))
+
+
 def labelled(matrix: DataFrame, day: int | None = None, label: str = "demand") -> DataFrame:
     """The rows that have a label, on all days or on one. Test rows have none."""
     rows = matrix.where(f"{label} IS NOT NULL")
@@ -52,28 +74,25 @@ class TrainingSet:
     row_count: int
     mean_label: float
 
-    def holdout_errors(self, scored: DataFrame, predictions: Sequence[str]) -> dict[str, tuple]:
-        """For each prediction on held-out rows: fit rows, scored rows, RMSE, MAE, R2 and the RMSE of the fit mean."""
+    @classmethod
+    def build(cls, stored_rows: DataFrame, features: Sequence[str], label: str = "demand") -> "TrainingSet":
+        """Turn labelled rows into vectors that any number of models can be fitted on.
+
+        Rows are dealt out evenly by id and sorted, so sampling, and with it the model, ignores how they were stored.
+        The checkpoint keeps the plan that made them out of every task of the fit.
+        """
+        row_count, mean_label = stored_rows.selectExpr("count(*)", f"avg({label})").first()
+        partitions = fitting_partitions(stored_rows, row_count)
+        arranged = Sharding.measure(stored_rows, "row_index", partitions, row_count).scatter(stored_rows)
+        vectors = with_vector(arranged.sortWithinPartitions("row_index"), features)
+        return cls(checkpoint(vectors.selectExpr(VECTOR, f"{label} AS {LABEL}")), row_count, mean_label)
+
+    def holdout_errors(self, scored: DataFrame, predictions: Sequence[str]) -> dict[str, HoldoutErrors]:
+        """The errors of each prediction column on held-out rows, beside those of always predicting the mean label."""
         with_baseline = scored.withColumn("baseline", double(self.mean_label))
-        errors = {row.model: row for row in regression_metrics(with_baseline, [*predictions, "baseline"]).collect()}
-        return {name: (self.row_count, *errors[name][1:], errors["baseline"].rmse) for name in predictions}
-
-
-HOLDOUT_ERRORS_SCHEMA = "fit_rows bigint, scored_rows bigint, rmse double, mae double, r2 double, baseline_rmse double"
-
-
-@contextmanager
-def training_set(stored_rows: DataFrame, features: Sequence[str], label: str = "demand") -> Iterator[TrainingSet]:
-    """Cache labelled rows as vectors for the models that are fitted within the block.
-
-    Rows are dealt out evenly by id and sorted, so sampling, and with it the model, ignores how they were stored.
-    """
-    row_count, mean_label = stored_rows.selectExpr("count(*)", f"avg({label})").first()
-    if row_count == 0:
-        raise ValueError("There are no labelled readings to fit a model on.")
-    cores = stored_rows.sparkSession.sparkContext.defaultParallelism
-    partitions = max(min(cores, math.ceil(row_count / _MIN_PARTITION_ROWS)), math.ceil(row_count / _MAX_PARTITION_ROWS))
-    sharding = Sharding.measure(stored_rows, "row_index", partitions, row_count)
-    arranged = sharding.scatter(stored_rows).sortWithinPartitions("row_index")
-    with cached(with_vector(arranged, features).selectExpr(VECTOR, f"{label} AS {LABEL}")) as vectors:
-        yield TrainingSet(vectors, row_count, mean_label)
+        rows = {row.model: row for row in regression_metrics(with_baseline, [*predictions, "baseline"]).collect()}
+        baseline = rows.pop("baseline")
+        return {
+            name: HoldoutErrors(self.row_count, row.scored_rows, row.rmse, row.mae, row.r2, baseline.rmse)
+            for name, row in rows.items()
+        }

@@ -19,7 +19,8 @@ SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
-    "spark.serializer": "org.apache.spark.serializer.KryoSerializer",
+    # Parsing costs far more than opening a file, so even an input of a few megabytes is worth splitting.
+    "spark.sql.files.openCostInBytes": "1536k",
 }
 
 
