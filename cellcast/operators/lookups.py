@@ -75,12 +75,9 @@ class StackedLookups:
     @classmethod
     def store(cls, table: DataFrame, name_column: str) -> "StackedLookups":
         """Write a long table with one partition per lookup, and measure them."""
-        return cls.measure(materialize(table, partition_by=[name_column]), name_column)
-
-    @classmethod
-    def measure(cls, stored: DataFrame, name_column: str) -> "StackedLookups":
-        """Measure all lookups of a stored long table in one pass."""
-        return cls(stored, name_column, dict(stored.groupBy(name_column).agg(_total_bytes(stored)).collect()))
+        stored = materialize(table, partition_by=[name_column])
+        sizes = stored.groupBy(name_column).agg(_total_bytes(stored.drop(name_column)))
+        return cls(stored, name_column, dict(sizes.collect()))
 
     def lookup(self, name: str, keys: Mapping[str, str], values: Mapping[str, str]) -> Lookup:
         """One of the lookups. ``keys`` and ``values`` map its columns to expressions over the long table."""

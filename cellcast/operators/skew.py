@@ -10,7 +10,7 @@ from cellcast.runtime import small_table, task_rows
 
 SHARD = "_shard"
 
-# A piece of a hot key is at most this many times smaller than an average partition.
+# Hot keys are cut into pieces of which this many make an average partition.
 _PIECES_PER_PARTITION = 4
 
 
@@ -40,10 +40,11 @@ class Sharding:
     def scatter(self, rows: DataFrame) -> DataFrame:
         """Partition rows, sending each row of a hot key to one of its pieces.
 
-        The piece follows from the partition that the row is read in. That splits even identical rows, and unlike a
-        random salt it comes out the same when a lost task is run again.
+        The piece follows from the row's id, if it has one, and from the partition that it is read in. The latter splits
+        even identical rows, and unlike a random salt both come out the same when a lost task is run again.
         """
-        return self._partition(rows, "pmod(spark_partition_id(), coalesce(_pieces, 1))")
+        by_id = "bigint(hash(row_index))" if "row_index" in rows.columns else "0"
+        return self._partition(rows, f"int(pmod({by_id} + spark_partition_id(), coalesce(_pieces, 1)))")
 
     def replicate(self, table: DataFrame) -> DataFrame:
         """Partition the other side of a join, repeating each row of a hot key in all of its pieces."""

@@ -11,7 +11,7 @@ from cellcast.runtime import checkpoint, new_folder
 from cellcast.schema import CATEGORY_COLUMNS
 from cellcast.sources.current_readings import summed_table
 from cellcast.sources.tables import read_train
-from cellcast.streaming.feed import CATCH_UP, Pace, read_feed, run_stream
+from cellcast.streaming.feed import CATCH_UP, Pace, mark_new_messages, read_feed, run_stream
 
 QUALITY_WINDOW = "15 minutes"
 DRIFT_WINDOW = "1 hour"
@@ -23,21 +23,23 @@ def _window_start(length: str) -> Column:
     return F.window("received_at", length).start
 
 
-def _quality_flags(feed: DataFrame) -> DataFrame:
-    """One row of 0/1 counts for every delivery, and one that counts ``messages`` for the first delivery of each."""
+def _quality_counts(marked_batch: DataFrame, known_cells: Lookup) -> DataFrame:
+    """What a batch adds to each window. Rows are counted per cell first, so only those counts meet the known cells."""
     demand = F.col("demand")
-    windowed = feed.withColumn("window_start", _window_start(QUALITY_WINDOW))
-    deliveries = with_clock(windowed).select(
-        "window_start",
-        "geohash",
-        F.lit(1).alias("row_count"),
-        nan_to_null(demand).isNull().cast("int").alias("target_missing"),
-        outside_unit_range(demand).cast("int").alias("target_out_of_range"),
-        F.col("timestamp_invalid").alias("invalid_clocks"),
+    windowed = marked_batch.withColumn("window_start", _window_start(QUALITY_WINDOW))
+    per_cell = (
+        with_clock(windowed.where("NOT is_marker"))
+        .groupBy("window_start", "geohash")
+        .agg(
+            F.count("*").alias("row_count"),
+            F.count_if(nan_to_null(demand).isNull()).alias("target_missing"),
+            F.count_if(outside_unit_range(demand)).alias("target_out_of_range"),
+            F.sum("timestamp_invalid").alias("invalid_clocks"),
+        )
     )
-    first_deliveries = windowed.select("message_id", "window_start").dropDuplicates(["message_id"])
-    messages = first_deliveries.selectExpr("window_start", "1 AS messages")
-    return deliveries.unionByName(messages, allowMissingColumns=True).fillna(0)
+    faults = attach(per_cell, known_cells).withColumn("unseen_cell_rows", F.expr("IF(known, 0, row_count)"))
+    messages = windowed.where("is_marker").selectExpr("window_start", "1L AS messages")
+    return faults.drop("geohash", "known").unionByName(messages, allowMissingColumns=True).fillna(0)
 
 
 def stream_quality_monitor(
@@ -50,14 +52,10 @@ def stream_quality_monitor(
     amounts = ", ".join(f"{name} bigint" for name in ("row_count", "messages", *_FAULT_COUNTS))
     counts = summed_table(spark, f"{folder}/counts", {"window_start": "timestamp"}, amounts)
 
-    def add_counts(flags: DataFrame, batch_no: int) -> None:
-        keys = ["window_start", "geohash"]
-        sums = [F.expr(f"sum({name}) AS {name}") for name in flags.columns if name not in keys]
-        per_cell = flags.groupBy(*keys).agg(*sums)
-        checked = attach(per_cell, known_cells).withColumn("unseen_cell_rows", F.expr("IF(known, 0, row_count)"))
-        counts.write(checked.drop("geohash", "known"), batch_no)
+    def add_counts(batch: DataFrame, batch_no: int) -> None:
+        counts.write(_quality_counts(batch, known_cells), batch_no)
 
-    run_stream(_quality_flags(read_feed(spark, data_dir, pace)), add_counts, folder, pace)
+    run_stream(mark_new_messages(read_feed(spark, data_dir, pace)), add_counts, folder, pace)
     duplicates = "row_count - messages AS duplicate_rows"
     return counts.read().selectExpr("window_start", "row_count", duplicates, *_FAULT_COUNTS)
 

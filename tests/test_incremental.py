@@ -10,7 +10,7 @@ from cellcast.plans import ingestion, ingestion_sql
 from cellcast.runtime import small_table
 from cellcast.schema import FEED_SCHEMA
 from cellcast.sources.batch_table import BatchTable, MergedTable
-from cellcast.sources.current_readings import RunningTotals
+from cellcast.sources.current_readings import RunningTotals, current_readings
 from cellcast.streaming import current, enrichment, monitors, results_sql
 from cellcast.streaming.feed import Pace
 from tests.awkward import awkward_tables
@@ -64,6 +64,21 @@ class TestStopAndResume:
         side_by_side(check, job)
 
 
+def test_a_refresh_takes_in_only_the_days_that_gained_messages(spark, tmp_path):
+    feed = [message(1, 0, demand=0.25), message(2, 1, minute=24 * 60)]
+    data_dir = write_tables(tmp_path, train_readings=[reading(0)], reading_feed=feed)
+
+    def batches_after_a_refresh():
+        lookups = ingestion.refresh_target_encoding(spark, data_dir, str(tmp_path / "output"))
+        assert_same_rows(lookups, run_sql(data_dir, ingestion_sql.CURRENT_TARGET_MEANS_SQL))
+        return current_readings(spark, str(tmp_path / "output" / "readings")).next_batch()
+
+    assert batches_after_a_refresh() == 3
+    assert batches_after_a_refresh() == 3
+    add_rows(data_dir, "reading_feed", feed[:1])
+    assert batches_after_a_refresh() == 4
+
+
 def test_a_resumed_stream_keeps_its_statistics(spark, tmp_path):
     data_dir = write_tables(tmp_path, train_readings=[reading(0, numberoflanes="3")])
     output_dir = str(tmp_path / "output")
