@@ -20,7 +20,7 @@ def remove_at_exit(spark: SparkSession, own_folder: str) -> None:
     storage.deleteOnExit(location)
 
 
-def is_folder(spark: SparkSession, path: str) -> bool:
-    """Tell a folder from a single file or an absent path."""
+def is_file(spark: SparkSession, path: str) -> bool:
+    """Tell a single file from a folder or an absent path."""
     storage, location = _resolve(spark, path)
-    return storage.isDirectory(location)
+    return storage.isFile(location)

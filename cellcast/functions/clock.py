@@ -20,6 +20,9 @@ LATE_NIGHT = (0, 5)
 # Larger pieces are junk, and would overflow the slot arithmetic.
 _PIECE_LIMIT = 1e6
 
+# Nearly every piece is one of these, and they are far cheaper to read than a decimal number in general.
+_USUAL_PIECES = ",".join(["30", "45", *(str(hour) for hour in range(24)), *(f"0{hour}" for hour in range(10))])
+
 
 def clock_pieces(clock: Column) -> tuple[Column, Column]:
     """Hour and minute, each truncated toward zero, or null if absent or unreadable. Further pieces are ignored."""
@@ -29,10 +32,8 @@ def clock_pieces(clock: Column) -> tuple[Column, Column]:
 
 
 def _piece_value(piece: Column) -> Column:
-    """Nearly every piece is a small integer written plainly, which is far cheaper to read than the general case."""
-    short_number = piece.try_cast("smallint")
-    any_number = parse_number(piece, below=_PIECE_LIMIT).cast("int")
-    return F.when(short_number.cast("string") == piece, short_number).otherwise(any_number)
+    is_usual = F.find_in_set(piece, F.lit(_USUAL_PIECES)) > 0
+    return F.when(is_usual, piece.try_cast("int")).otherwise(parse_number(piece, below=_PIECE_LIMIT).cast("int"))
 
 
 def time_slot(hour: Column, minute: Column) -> Column:

@@ -7,7 +7,7 @@ from cellcast.operators.audit import null_report
 from cellcast.operators.cleaning import Cleaner, clean_tagged, parse_and_fill_lanes
 from cellcast.operators.imputation import TemperatureStats
 from cellcast.operators.reshape import split_by_origin, train_rows, union_tagged
-from cellcast.runtime import new_folder, spread
+from cellcast.runtime import output_folder, spread
 from cellcast.schema import CATEGORY_COLUMNS, CLOCK_FEATURES, DAYPART_FEATURES, PLACE_COLUMNS
 from cellcast.sources.tables import read_tagged, read_train, save_table, save_tables
 
@@ -17,7 +17,7 @@ ROW_KEY = ("is_train", "row_index")
 def stack_readings(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Train and test in one tagged table. It is also split again and saved as ``train`` and ``test``, without loss."""
     tagged = read_tagged(spark, data_dir)
-    save_tables(spark, split_by_origin(tagged)._asdict(), output_dir or new_folder(spark, "readings"))
+    save_tables(spark, split_by_origin(tagged)._asdict(), output_folder(spark, output_dir, "readings"))
     return tagged
 
 
@@ -79,7 +79,7 @@ def cap_temperature(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def clean_observations(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Clean all readings. Saves ``train``, ``test`` and a report of the ``nulls`` left; returns both tables tagged."""
-    folder = output_dir or new_folder(spark, "cleaned")
+    folder = output_folder(spark, output_dir, "cleaned")
     tagged = read_tagged(spark, data_dir)
     cleaner = Cleaner.fit(train_rows(tagged))
     saved = save_tables(spark, split_by_origin(tagged, lambda rows: cleaner.apply(spread(rows)))._asdict(), folder)

@@ -8,7 +8,7 @@ from cellcast.operators.cleaning import Cleaner, parse_and_fill_lanes
 from cellcast.operators.distribution import DemandSeries, box_stats
 from cellcast.operators.parsing import parse_readings
 from cellcast.operators.reshape import train_rows
-from cellcast.runtime import materialize, new_folder, spread
+from cellcast.runtime import materialize, output_folder, spread
 from cellcast.sources.tables import Source, load_tagged, read_tagged, read_test, read_train, save_reports
 
 
@@ -38,7 +38,7 @@ def run_exploration(spark: SparkSession, train: Source, test: Source, output_dir
 
 def explore_demand(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Run the whole exploration, and return the number of rows of each saved report."""
-    folder = output_dir or new_folder(spark, "exploration")
+    folder = output_folder(spark, output_dir, "exploration")
     return row_counts(run_exploration(spark, read_train(spark, data_dir), read_test(spark, data_dir), folder), "report")
 
 

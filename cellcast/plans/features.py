@@ -11,7 +11,7 @@ from cellcast.operators.correlation import target_correlations
 from cellcast.operators.parsing import parse_readings, with_coordinates
 from cellcast.operators.reshape import TrainTest, forecast_rows, split_by_origin, train_rows, union_tagged
 from cellcast.plans.cleaning import ROW_KEY
-from cellcast.runtime import concurrently, materialize, new_folder, spread
+from cellcast.runtime import concurrently, materialize, output_folder, spread
 from cellcast.schema import (
     CATEGORICAL_FEATURES,
     FIT_DAY,
@@ -131,13 +131,13 @@ def temporal_holdout(
 ) -> DataFrame:
     """Name the split of every train reading, and save the ``fit``, ``validation`` and ``full`` sets."""
     named = folds.name_splits(without_nan(read_train(spark, data_dir)), fit_day, validation_day)
-    save_tables(spark, folds.split_holdout(named)._asdict(), output_dir or new_folder(spark, "holdout"))
+    save_tables(spark, folds.split_holdout(named)._asdict(), output_folder(spark, output_dir, "holdout"))
     return named.select("row_index", "split_name", *READING_COLUMNS[1:])
 
 
 def forecast_matrix(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Build the 56-feature matrix. Saves ``train``, ``test`` and the feature list, and returns both tables tagged."""
-    folder = output_dir or new_folder(spark, "forecast-matrix")
+    folder = output_folder(spark, output_dir, "forecast-matrix")
     tagged = read_tagged(spark, data_dir)
     features = matrices.ForecastFeatures.fit(tagged)
     saved = save_tables(spark, split_by_origin(tagged, lambda rows: features.apply(spread(rows)))._asdict(), folder)
@@ -178,7 +178,7 @@ def run_preparation(spark: SparkSession, train: Source, test: Source, output_dir
 
 def prepare_training_data(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Run the whole preparation, and return the tagged 45-feature matrix."""
-    folder = output_dir or new_folder(spark, "training-data")
+    folder = output_folder(spark, output_dir, "training-data")
     return run_preparation(spark, read_train(spark, data_dir), read_test(spark, data_dir), folder).matrix
 
 

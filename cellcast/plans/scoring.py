@@ -12,7 +12,7 @@ from cellcast.operators.blending import GRID_STEP, Blend, ErrorMoments
 from cellcast.operators.cleaning import parse_and_fill_lanes
 from cellcast.operators.history import DemandHistory
 from cellcast.operators.parsing import parse_readings
-from cellcast.runtime import checkpoint, new_folder, small_table
+from cellcast.runtime import checkpoint, output_folder, small_table
 from cellcast.schema import HISTORY_PROFILES, SCORE_COLUMNS, VALIDATION_DAY
 from cellcast.sources.csv_files import write_submission
 from cellcast.sources.tables import read_table, read_test, read_train, save_tables
@@ -77,7 +77,7 @@ def blend_submission(
 
     Its row count and first rows are saved beside it. A reading that lacks a score is written without a value.
     """
-    folder = output_dir or new_folder(spark, "blend")
+    folder = output_folder(spark, output_dir, "blend")
     test_ids = read_test(spark, data_dir).select("row_index")
     scores = blending.align_scores(test_ids, read_table(spark, data_dir, "test_scores"))
     demand = _tuned_blend(_scored_rows(spark, data_dir, day))

@@ -1,5 +1,6 @@
 """How jobs use the cluster: the shared folder, stored intermediate results, size limits and parallel actions."""
 
+import logging
 import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Sequence
@@ -15,6 +16,8 @@ from pyspark.sql.types import StructType
 
 from cellcast.filesystem import remove_at_exit
 
+logger = logging.getLogger(__name__)
+
 _CHECKPOINT_SETUP = Lock()
 _MAX_CONCURRENT_ACTIONS = 8
 
@@ -56,6 +59,13 @@ def new_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark)}/{label}-{uuid.uuid4().hex}"
 
 
+def output_folder(spark: SparkSession, output_dir: str | None, label: str) -> str:
+    """The folder that a job writes to: the one it was given, or else a new one in the shared folder."""
+    folder = str(output_dir) if output_dir else new_folder(spark, label)
+    logger.info("Writing to %s", folder)
+    return folder
+
+
 def checkpoint(frame: DataFrame) -> DataFrame:
     """Compute a narrow table once and keep it in the shared folder, where it outlives any executor."""
     shared_folder(frame.sparkSession)

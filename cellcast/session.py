@@ -19,8 +19,9 @@ SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
-    # Parsing costs far more than opening a file, so even an input of a few megabytes is worth splitting.
+    # Readings compress to a few bytes each, so even a megabyte of input or of shuffle is worth a task of its own.
     "spark.sql.files.openCostInBytes": "1536k",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
 }
 
 

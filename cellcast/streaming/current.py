@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cellcast.operators.corrections import delivered_versions
 from cellcast.operators.parsing import with_areas, with_clock
-from cellcast.runtime import new_folder
+from cellcast.runtime import output_folder
 from cellcast.schema import READING_COLUMNS
 from cellcast.sources.current_readings import RunningTotals, current_readings
 from cellcast.streaming.feed import CATCH_UP, Pace, read_feed, run_stream
@@ -16,7 +16,7 @@ def stream_upsert_readings(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
     """Keep the table ``readings`` at each reading's highest message. A batch costs the same however large the table."""
-    folder = output_dir or new_folder(spark, "current-readings")
+    folder = output_folder(spark, output_dir, "current-readings")
     readings = current_readings(spark, f"{folder}/readings")
     versions = delivered_versions(read_feed(spark, data_dir, pace))
     run_stream(versions, lambda batch, _: readings.write(batch), folder, pace)
@@ -31,7 +31,7 @@ def stream_area_demand(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
     """Keep mean demand per area, day and slot current. A correction moves its reading from one group to another."""
-    folder = output_dir or new_folder(spark, "area-demand")
+    folder = output_folder(spark, output_dir, "area-demand")
     totals = RunningTotals(spark, folder, _AREA_SLOT, _by_area_and_slot)
     versions = delivered_versions(read_feed(spark, data_dir, pace))
     run_stream(versions, lambda batch, _: totals.take_in(batch), folder, pace)

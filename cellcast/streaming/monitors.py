@@ -7,7 +7,7 @@ from cellcast.functions.numbers import nan_to_null, outside_unit_range
 from cellcast.operators.drift import TrainShares, level_counts
 from cellcast.operators.lookups import Lookup, attach
 from cellcast.operators.parsing import with_categories, with_clock
-from cellcast.runtime import checkpoint, new_folder
+from cellcast.runtime import checkpoint, output_folder
 from cellcast.schema import CATEGORY_COLUMNS
 from cellcast.sources.current_readings import summed_table
 from cellcast.sources.tables import read_train
@@ -46,7 +46,7 @@ def stream_quality_monitor(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
     """Count redeliveries, bad targets, bad clocks and readings of unseen cells for each quarter hour of receipt."""
-    folder = output_dir or new_folder(spark, "quality-monitor")
+    folder = output_folder(spark, output_dir, "quality-monitor")
     train_cells = read_train(spark, data_dir).selectExpr("geohash", "true AS known").distinct()
     known_cells = Lookup.store(train_cells, ["geohash"])
     amounts = ", ".join(f"{name} bigint" for name in ("row_count", "messages", *_FAULT_COUNTS))
@@ -64,7 +64,7 @@ def stream_drift_monitor(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
     """For each hour of receipt and category column, the level whose share strays furthest from its share in train."""
-    folder = output_dir or new_folder(spark, "drift-monitor")
+    folder = output_folder(spark, output_dir, "drift-monitor")
     keys = {"window_start": "timestamp", "column_name": "string", "level": "string"}
     counts = summed_table(spark, f"{folder}/counts", keys, "level_rows bigint")
 

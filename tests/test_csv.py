@@ -4,6 +4,7 @@ import csv
 import io
 from collections import Counter
 
+import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
@@ -36,6 +37,12 @@ def test_a_file_is_bound_by_its_header(spark, tmp_path):
     ]
 
 
+def test_a_file_without_ids_is_refused(spark, tmp_path):
+    (tmp_path / "train.csv").write_text("id;demand\n1;0.5\n")
+    with pytest.raises(ValueError, match="no column Index"):
+        read_csv(spark, str(tmp_path / "train.csv"), TRAIN_SCHEMA)
+
+
 def test_readings_survive_a_round_trip(spark, tmp_path):
     rows = [
         (2**62 + 1, "qp02z1 ", 48, "7:0", 1e-7, ' "A", b\\', "2.0", "\t", "one\ntwo", "21,5", "🌧"),
