@@ -3,11 +3,12 @@
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from cellcast.operators.imputation import TemperatureStats, fill_lanes, fit_lane_median
 from cellcast.operators.parsing import parse_readings
 from cellcast.operators.reshape import train_rows
-from cellcast.runtime import concurrently
+from cellcast.runtime import checkpoint, concurrently
 from cellcast.schema import CLEANED_COLUMNS, READING_COLUMNS
 
 
@@ -30,6 +31,19 @@ class Cleaner:
         fitted = concurrently(train.sparkSession, lambda: fit_lane_median(parsed), lambda: TemperatureStats.fit(parsed))
         return cls(*fitted)
 
+    @classmethod
+    def from_estimates(cls, estimates: DataFrame) -> "Cleaner":
+        """Use the one-pass estimates of :func:`cellcast.operators.sketches.approx_cleaning_stats` instead of a fit."""
+        columns = {
+            "lanes": "statistic = 'lanes_median'",
+            "median": "statistic IN ('temperature_median', 'weather_median', 'weather_hour_median')",
+            "lower_cap": "statistic = 'temperature_p01'",
+            "upper_cap": "statistic = 'temperature_p99'",
+        }
+        picks = [F.expr(f"max(estimate) FILTER (WHERE {wanted}) AS {name}") for name, wanted in columns.items()]
+        table = checkpoint(estimates.groupBy("weather", "hour").agg(*picks))
+        return cls(table.agg(F.max("lanes")).first()[0], TemperatureStats.from_table(table.drop("lanes")))
+
     def parse(self, readings: DataFrame) -> DataFrame:
         """Clean raw readings as far as that takes no join, which leaves only the temperature to do."""
         return fill_lanes(parse_readings(readings), self.lane_median)

@@ -1,17 +1,16 @@
 """The part of cleaning that needs nothing but the reading itself. It never shuffles and also works on streams.
 
 Each step adds columns, and Spark prunes those that a job does not use. Building a column expression costs a call into
-the JVM, so the fixed sets of expressions are built once per process.
+the JVM, so the fixed sets of expressions are built only once.
 """
 
-from functools import cache
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cellcast.functions import clock, geohash
 from cellcast.functions.numbers import finite, parse_number
 from cellcast.functions.text import clean_category, missing_flag, word_flag
+from cellcast.runtime import once_per_context
 from cellcast.schema import CATEGORY_COLUMNS
 
 # Larger lane counts are junk, and would not fit an integer column.
@@ -79,12 +78,12 @@ def locate_cells(readings: DataFrame) -> DataFrame:
     return with_coordinates(with_areas(readings).select("geohash").distinct())
 
 
-@cache
+@once_per_context
 def _finite_demand() -> Column:
     return finite(F.col("demand"))
 
 
-@cache
+@once_per_context
 def _clock_columns() -> tuple[dict[str, Column], dict[str, Column]]:
     pieces = dict(zip(("hour", "minute"), clock.clock_pieces(F.col("clock")), strict=True))
     features = {
@@ -97,7 +96,7 @@ def _clock_columns() -> tuple[dict[str, Column], dict[str, Column]]:
     return pieces, features
 
 
-@cache
+@once_per_context
 def _daypart_columns() -> dict[str, Column]:
     hour = F.col("hour")
     hour_sin, hour_cos = clock.cyclic(hour, clock.HOURS_PER_DAY)
@@ -115,20 +114,20 @@ def _daypart_columns() -> dict[str, Column]:
     }
 
 
-@cache
+@once_per_context
 def _area_columns() -> dict[str, Column]:
     cell = F.col("geohash")
     areas = {f"geohash_prefix_{length}": geohash.area_key(cell, length) for length in geohash.AREA_LENGTHS}
     return {"geohash": geohash.cell_key(cell), **areas}
 
 
-@cache
+@once_per_context
 def _coordinate_columns() -> dict[str, Column]:
     latitude, longitude = geohash.cell_centre(F.col("geohash"))
     return {"geo_lat": latitude, "geo_lon": longitude}
 
 
-@cache
+@once_per_context
 def _category_columns() -> tuple[dict[str, Column], dict[str, Column]]:
     tidied = {
         **{column: clean_category(F.col(column)) for column in CATEGORY_COLUMNS},
@@ -143,7 +142,7 @@ def _category_columns() -> tuple[dict[str, Column], dict[str, Column]]:
     return tidied, derived
 
 
-@cache
+@once_per_context
 def _measurement_columns() -> dict[str, Column]:
     temperature = F.col("temperature")
     return {

@@ -5,12 +5,12 @@ import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from functools import partial
+from functools import lru_cache, partial, wraps
 from threading import Lock
 from typing import Any
 
 import pyarrow as pa
-from pyspark import inheritable_thread_target
+from pyspark import SparkContext, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -94,6 +94,12 @@ def small_table(spark: SparkSession, rows: Iterable[Sequence[Any]], schema: str
     return spark.createDataFrame(pa.table([pa.array(column) for column in columns], names=fields.names), fields)
 
 
+def once_per_context(build: Callable[[], Any]) -> Callable[[], Any]:
+    """Remember a function's result for as long as the Spark context lives, as the JVM objects in it do."""
+    remembered = lru_cache(maxsize=1)(lambda context: build())
+    return wraps(build)(lambda: remembered(SparkContext.getOrCreate()))
+
+
 def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Submit independent Spark actions side by side, so that none waits for the last tasks of another."""
     with ThreadPoolExecutor(_MAX_CONCURRENT_ACTIONS) as pool:

@@ -13,6 +13,8 @@ SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # Boosting checkpoints every few trees; this frees the checkpoints that it has moved past.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Every broadcast lookup takes at least one memory page, which on a large heap would be 64 MB.
+    "spark.buffer.pageSize": "4m",
     # A workflow compiles several hundred classes; the default cache of 100 would make it compile many of them again.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # The streams remember every message id that they have seen, which must not have to fit on the heap.

@@ -6,13 +6,15 @@ import numpy as np
 import pytest
 
 from cellcast.operators.bootstrap import mean_intervals
+from cellcast.operators.cleaning import Cleaner
 from cellcast.operators.correlation import correlation_matrix
 from cellcast.operators.quantiles import SUMMARY_PERCENTILES
 from cellcast.plans import audit, cleaning, exploration
 from cellcast.plans.cleaning_sql import CLEANED_TRAIN_SQL, cleaned_rows, number_in
 from cellcast.plans.exploration_sql import DEMAND_LEVELS_SQL
 from cellcast.runtime import small_table
-from tests.support import assert_same_rows, by_key, run_sql
+from cellcast.sources.tables import read_test
+from tests.support import assert_same_rows, by_key, reading, run_sql, write_tables
 
 
 @pytest.fixture(params=["medium_dir", "awkward_dir"])
@@ -76,6 +78,23 @@ def test_cleaning_estimates(spark, data_dir):
         assert_near_rank(row.estimate, groups[group], probability)
 
 
+def test_estimates_clean_like_a_fit_where_no_value_is_interpolated(spark, tmp_path):
+    observed = [("Sunny", "7:0", "10")] * 3 + [("Sunny", "8:0", "20")] * 4 + [("Rainy", "7:0", "5")] * 4
+    gaps = [("Sunny", "7:0", None), ("Sunny", "9:0", None), ("Snowy", "7:0", None), ("Rainy", "7:0", "99")]
+    tables = {
+        name: [
+            reading(index, weather=weather, clock=clock, temperature=temperature, numberoflanes=lanes)
+            for index, (weather, clock, temperature) in enumerate(rows)
+        ]
+        for name, rows, lanes in (("train_readings", observed, "3"), ("test_readings", gaps, None))
+    }
+    data_dir = write_tables(tmp_path, **tables)
+    cleaner = Cleaner.from_estimates(cleaning.approx_cleaning_stats(spark, data_dir))
+    cleaned = sorted(cleaner.apply(read_test(spark, data_dir)).collect())
+    expected = [(3, 10, 10), (3, 20, 20), (3, 10, 10), (3, 99, 20)]
+    assert [(row.numberoflanes, row.temperature, row.temp_capped) for row in cleaned] == expected
+
+
 def assert_sound_interval(row, values):
     assert (row.demand_count, row.mean_demand) == (len(values), pytest.approx(np.mean(values)))
     if len(values) == 1:
