@@ -4,7 +4,7 @@ import logging
 import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Sequence
-from concurrent.futures import ThreadPoolExecutor
+from concurrent.futures import FIRST_EXCEPTION, ThreadPoolExecutor, wait
 from functools import lru_cache, partial, wraps
 from threading import Lock
 from typing import Any
@@ -101,10 +101,23 @@ def once_per_context(build: Callable[[], Any]) -> Callable[[], Any]:
 
 
 def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
-    """Submit independent Spark actions side by side, so that none waits for the last tasks of another."""
+    """Submit independent Spark actions side by side, so that none waits for the last tasks of another.
+
+    If one fails, the others are cancelled and its error is raised.
+    """
+    tag = f"cellcast-{uuid.uuid4().hex}"
+
+    def tagged(action: Callable[[], Any]) -> Any:
+        spark.sparkContext.addJobTag(tag)
+        return action()
+
     with ThreadPoolExecutor(_MAX_CONCURRENT_ACTIONS) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
-        return [action.result() for action in running]
+        submitted = [pool.submit(inheritable_thread_target(spark)(tagged), action) for action in actions]
+        finished, unfinished = wait(submitted, return_when=FIRST_EXCEPTION)
+        while unfinished:
+            spark.sparkContext.cancelJobsWithTag(tag)
+            unfinished = wait([action for action in unfinished if not action.cancel()], timeout=0.5).not_done
+    return [action.result() for action in submitted if action in finished]
 
 
 def map_concurrently(spark: SparkSession, action: Callable[[Any], Any], items: Iterable[Any]) -> list[Any]:

@@ -15,7 +15,7 @@ _AREA_SLOT = {"geohash_prefix_4": "string", "day_no": "int", "time_index": "int"
 def stream_upsert_readings(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
-    """Keep the table ``readings`` at each reading's highest message. A batch costs the same however large the table."""
+    """Keep the table ``readings`` at each reading's highest message. A batch is stored without reading the table."""
     folder = output_folder(spark, output_dir, "current-readings")
     readings = current_readings(spark, f"{folder}/readings")
     versions = delivered_versions(read_feed(spark, data_dir, pace))

@@ -28,8 +28,8 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
             "spark.default.parallelism": "2",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             "spark.driver.memory": "6g",
-            # On tiny tables the optimising compiler costs more time than it saves.
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+            # The suite generates thousands of classes, which would fill the default code cache.
+            "spark.driver.extraJavaOptions": "-XX:ReservedCodeCacheSize=768m",
         },
     )
     session.sparkContext.setLogLevel("ERROR")

@@ -53,6 +53,15 @@ def test_intermediate_tables_go_to_the_configured_folder(spark):
     assert files and all(spark.conf.get("spark.checkpoint.dir") in file for file in files)
 
 
+def test_a_failed_action_cancels_the_others(spark):
+    def fail():
+        raise ValueError("no readings")
+
+    endless = spark.range(0, 10**15, numPartitions=1).selectExpr("max(hash(id))")
+    with pytest.raises(ValueError, match="no readings"):
+        concurrently(spark, lambda: concurrently(spark, endless.collect), fail)
+
+
 def test_a_cluster_must_name_its_shared_folder():
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):

@@ -4,6 +4,7 @@ from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import DataFrame
 
 from cellcast.operators.corrections import delivered_versions
 from cellcast.plans import ingestion, ingestion_sql
@@ -126,6 +127,14 @@ def test_snapshots_change_nothing_but_what_is_read(spark, tmp_path):
     assert read_folders == {("snapshots", "batch=1"), ("changes", "batch=2")}
 
 
+def test_a_large_table_is_not_rewritten_for_a_few_changes(spark, tmp_path):
+    table = MergedTable(spark, str(tmp_path), "id bigint", ["id"], DataFrame.distinct, 2, few_keys_change=True)
+    for batch in (spark.range(100), spark.range(99, 101), spark.range(100, 102)):
+        table.write(batch)
+    assert sorted(row.id for row in table.read().collect()) == list(range(102))
+    assert not (tmp_path / "snapshots").exists()
+
+
 def test_corrected_values_leave_no_residue_in_the_totals(spark, tmp_path):
     totals = RunningTotals(spark, str(tmp_path), {"day_no": "int"}, lambda readings: readings)
     first = [message(index, index, demand=demand) for index, demand in enumerate([0.1, 0.2, 1e30, 0.0])]
