@@ -1,5 +1,7 @@
 """Stored tables and streams that are fed in steps, stopped and run again give what one pass over everything gives."""
 
+import time
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
@@ -89,6 +91,21 @@ def test_a_resumed_stream_keeps_its_statistics(spark, tmp_path):
     assert [row.numberoflanes for row in enrichment.stream_clean_readings(spark, data_dir, output_dir).collect()] == [3]
 
 
+def test_a_watching_stream_takes_in_files_until_it_is_stopped(spark, tmp_path):
+    data_dir = write_tables(tmp_path, reading_feed=[message(2, 7, demand=0.25)])
+    with ThreadPoolExecutor(1) as pool:
+        watching = pool.submit(current.stream_upsert_readings, spark, data_dir, pace=Pace(interval="1 second"))
+        while not spark.streams.active and not watching.done():
+            time.sleep(0.1)
+        add_rows(tmp_path / "staging", "reading_feed", [message(1, 7, demand=0.75), message(3, 8)])
+        [staged] = (tmp_path / "staging").rglob("part-*")
+        staged.rename(tmp_path / "reading_feed.parquet" / "later.parquet")
+        for query in spark.streams.active:
+            query.processAllAvailable()
+            query.stop()
+    assert dict(watching.result().select("row_index", "demand").collect()) == {7: 0.25, 8: 0.5}
+
+
 def test_a_train_level_that_an_hour_lacks_can_stray_furthest(spark, tmp_path):
     weathers = ["Sunny"] * 5 + ["Rainy"] * 4 + ["Foggy"]
     arriving = ["Sunny", "Sunny", "Foggy", "Hail"]
