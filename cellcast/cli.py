@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from cellcast.models.boosting import FULL_ENSEMBLE, QUICK_ENSEMBLE, Ensemble
 from cellcast.operators.audit import row_counts
 from cellcast.plans import audit, cleaning, exploration, features, ingestion, modeling, scoring, study
-from cellcast.schema import SUBMISSION_SCHEMA, TEST_SCHEMA, TRAIN_SCHEMA
+from cellcast.schema import FIT_DAY, SUBMISSION_SCHEMA, TEST_SCHEMA, TRAIN_SCHEMA, VALIDATION_DAY
 from cellcast.session import build_session
 from cellcast.sources.deliveries import read_deliveries
 from cellcast.sources.tables import load, save_table
@@ -66,7 +66,8 @@ def _prepare(spark: SparkSession, options: argparse.Namespace) -> Shown:
 
 def _forecast(spark: SparkSession, options: argparse.Namespace) -> Shown:
     """Train the ensemble and write the submission."""
-    return modeling.run_forecast(spark, options.train, options.test, options.output, _boosters(options)).reports
+    days = options.fit_day, options.validation_day
+    return modeling.run_forecast(spark, options.train, options.test, options.output, _boosters(options), *days).reports
 
 
 def _study(spark: SparkSession, options: argparse.Namespace) -> Shown:
@@ -112,7 +113,9 @@ def _parser() -> argparse.ArgumentParser:
     add(_audit, "train", "test", "draft")
     add(_explore, "train", "test")
     add(_prepare, "train", "test")
-    add(_forecast, "train", "test", trains=True)
+    forecast = add(_forecast, "train", "test", trains=True)
+    forecast.add_argument("--fit-day", type=int, default=FIT_DAY, help="day of the history and of the first fit")
+    forecast.add_argument("--validation-day", type=int, default=VALIDATION_DAY, help="day that the blend is tuned on")
     add(_study, "train", "test", "draft", trains=True)
     job = add(_job, "data", trains=True)
     job.add_argument("name", choices=jobs(), metavar="name", help="one of: %(choices)s")

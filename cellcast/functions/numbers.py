@@ -29,11 +29,9 @@ def parse_whole_number(text: Column, data_type: str) -> Column:
     Ids too long for a double to hold exactly are read as decimals.
     """
     number = parse_number(text)
-    long_number = text.try_cast("decimal(38, 18)")
-    return (
-        F.when(F.abs(number) < _LARGEST_EXACT_DOUBLE, _if_whole(text.try_cast("double"), data_type))
-        .when(number.isNotNull(), _if_whole(long_number, data_type))
-    )
+    as_double = _if_whole(text.try_cast("double"), data_type)
+    as_decimal = _if_whole(text.try_cast("decimal(38, 18)"), data_type)
+    return F.when(F.abs(number) < _LARGEST_EXACT_DOUBLE, as_double).when(number.isNotNull(), as_decimal)
 
 
 def _if_whole(number: Column, data_type: str) -> Column:

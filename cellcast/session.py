@@ -9,7 +9,7 @@ SETTINGS = {
     "spark.ui.showConsoleProgress": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
-    # Recording the Python call site of each column expression triples the time to build a wide plan.
+    # Recording the Python call site of each column expression adds several calls into the JVM to each.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # Boosting checkpoints every few trees; this frees the checkpoints that it has moved past.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
@@ -21,14 +21,17 @@ SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
-    # Readings compress to a few bytes each, so even a megabyte of input or of shuffle is worth a task of its own.
+    # Readings compress well and are costly to parse, so even a megabyte of them is worth a task of its own.
     "spark.sql.files.openCostInBytes": "1536k",
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
 }
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Start or reuse a session. Without ``master``, ``spark-submit`` decides where it runs."""
+    """Start or reuse a session. Without ``master``, ``spark-submit`` decides where it runs.
+
+    ``settings`` win over ``SETTINGS``, and both win over the same keys given to ``spark-submit``.
+    """
     builder = SparkSession.builder.appName("cellcast").config(map={**SETTINGS, **(settings or {})})
     if master:
         builder = builder.master(master)

@@ -28,7 +28,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
             "spark.default.parallelism": "2",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             "spark.driver.memory": "6g",
-            # The suite generates thousands of classes, which would fill the default code cache.
+            # The suite generates thousands of classes, so it gets a larger code cache.
             "spark.driver.extraJavaOptions": "-XX:ReservedCodeCacheSize=768m",
         },
     )

@@ -69,6 +69,14 @@ def test_the_exported_matrices_are_complete(study, awkward_dir):
     assert list(metadata.type) == ["numeric"] * 36 + ["categorical_label_encoded"] * 9
 
 
+def test_a_forecast_can_use_other_days(spark, awkward_dir, tmp_path):
+    tables = [f"--{side}={awkward_dir}/{side}_readings.parquet" for side in ("train", "test")]
+    cli.main(["forecast", *tables, f"--output={tmp_path}", "--trees=1", "--fit-day=45", "--validation-day=46"])
+    days = run_sql(awkward_dir, "SELECT day_no FROM train_readings WHERE isfinite(demand)")["day_no"].to_pylist()
+    validation = pd.read_parquet(tmp_path / "validation")
+    assert set(zip(validation.fit_rows, validation.scored_rows, strict=True)) == {(days.count(45), days.count(46))}
+
+
 def test_a_folder_of_files_is_ingested(spark, tmp_path, capsys):
     (tmp_path / "inbox").mkdir()
     (tmp_path / "inbox" / "a.csv").write_text("Index,demand\n1,0.5\n2,0.5,surplus\n")
