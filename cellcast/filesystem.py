@@ -1,5 +1,7 @@
 """The few file-system calls that the DataFrame API lacks, on whatever storage a path names."""
 
+from contextlib import closing
+
 from pyspark.sql import SparkSession
 
 
@@ -24,3 +26,10 @@ def is_file(spark: SparkSession, path: str) -> bool:
     """Tell a single file from a folder or an absent path."""
     storage, location = _resolve(spark, path)
     return storage.isFile(location)
+
+
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Write a small file that must not exist yet."""
+    storage, location = _resolve(spark, path)
+    with closing(storage.create(location, False)) as stream:
+        stream.write(content)
