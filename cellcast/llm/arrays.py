@@ -90,6 +90,12 @@ def map_chunks(texts: pa.Array, convert: Callable[[pa.Array], pa.Array]) -> pa.A
     A chunk is mostly a word with the white space before it. Cuts lie before white space that follows a visible
     character and before a space that precedes one, where none of the supported tokenizers joins anything.
     """
+    chunks, offsets = _cut_into_chunks(texts)
+    pa.default_memory_pool().release_unused()
+    return regroup(convert(chunks.dictionary.cast(pa.large_string())).take(chunks.indices), offsets)
+
+
+def _cut_into_chunks(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
     data, offsets = raw_bytes(texts)
     visible, space = (data > 0x20) & (data < 0x7F), data == 0x20
     is_cut = np.zeros(len(data) + 1, bool)
@@ -97,9 +103,7 @@ def map_chunks(texts: pa.Array, convert: Callable[[pa.Array], pa.Array]) -> pa.A
     is_cut[:-2] |= space[:-1] & visible[1:]
     is_cut[offsets] = True
     cuts = np.flatnonzero(is_cut)
-    chunks = binary_runs(data, cuts).dictionary_encode()
-    converted = convert(chunks.dictionary.cast(pa.large_string()))
-    return regroup(converted.take(chunks.indices), np.searchsorted(cuts, offsets))
+    return binary_runs(data, cuts).dictionary_encode(), np.searchsorted(cuts, offsets)
 
 
 def map_pieces(texts: pa.Array, split: Callable[[str], list[str]], convert: Callable[[pa.Array], pa.Array]) -> pa.Array:

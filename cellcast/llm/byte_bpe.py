@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cellcast.llm.arrays import binary_runs, int_lists, map_chunks, map_pieces, offsets_of, raw_bytes, replace_lists
-from cellcast.llm.execution import map_texts, named, text_of
+from cellcast.llm.execution import map_texts, named, text_of, text_slices
 from cellcast.llm.machines import LazyMachine
 from cellcast.llm.merges import NO_TOKEN, Merges, read_vocabulary_file
 
@@ -29,7 +29,8 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 END = 2**31 - 1
 
 # Words repeat, and each distinct one is encoded once per slice, so tokenizers take larger slices than other operators.
-ENCODER_SLICE = 8 * 2**20
+ENCODER_SLICE = 6 * 2**20
+_DECODER_SLICE = 2**20
 
 # Well-formed UTF-8 by the Unicode standard: the first bytes of a sequence, the second bytes allowed, and its length.
 _UTF8_FORMS = (
@@ -142,7 +143,12 @@ class StreamDecoder:
             yield bytes(text).decode()
 
     def decode_all(self, arrays: pa.Array) -> pa.Array:
-        """The text of each list of ids. Where the state is certain to be empty, a new lane of the machine starts."""
+        """The UTF-8 text of each list of ids."""
+        parts = text_slices(pa.record_batch({"ids": arrays}), "ids", _DECODER_SLICE)
+        return pa.chunked_array([self._decode_lanes(part["ids"]) for part in parts], pa.large_binary()).combine_chunks()
+
+    def _decode_lanes(self, arrays: pa.Array) -> pa.Array:
+        """Where the state is certain to be empty, a new lane of the machine starts."""
         ids = arrays.flatten().fill_null(self._unknown).to_numpy()
         ids = np.where((ids >= 0) & (ids < self._unknown), ids, self._unknown)
         symbols, offsets = _with_ends(ids, offsets_of(arrays.value_lengths().to_numpy()))
@@ -170,6 +176,10 @@ class ByteBpe:
     def _encoder(self) -> PieceEncoder:
         return PieceEncoder(self.merges, whole=self.merges.tokens)
 
+    @cached_property
+    def _decoder(self) -> StreamDecoder:
+        return StreamDecoder(self.merges.spellings)
+
     def encode_texts(self, texts: pa.Array) -> pa.Array:
         """The ids of each text of a batch."""
         return map_chunks(texts, lambda chunks: map_pieces(chunks, _split, self._encoder))
@@ -185,6 +195,16 @@ class ByteBpe:
             docs, text_of(text_col), keep, lambda t: [shared.value.encode_texts(t)], "ids array<int>", ENCODER_SLICE
         )
 
+    def round_trip(self, docs: DataFrame, text_col: str = "text", keep: Sequence[str] = ("doc_id",)) -> DataFrame:
+        """The ``ids`` of :meth:`encode` and the ``text`` that :meth:`decode` makes of them, in one Python step."""
+        shared = docs.sparkSession.sparkContext.broadcast(self)
+
+        def compute(texts: pa.Array) -> list[pa.Array]:
+            ids = shared.value.encode_texts(texts)
+            return [ids, shared.value._decoder.decode_all(ids)]
+
+        return map_texts(docs, text_of(text_col), keep, compute, "ids array<int>, text string", ENCODER_SLICE)
+
     def decode(self, encoded: DataFrame, ids_col: str = "ids", keep: Sequence[str] = ("doc_id",)) -> DataFrame:
         """The ``keep`` columns and ``text``, decoded from an array of ids, one row per row.
 

@@ -71,7 +71,7 @@ def record_batch(columns: Columns, schema: pa.Schema) -> pa.RecordBatch:
 def _sizes(values: pa.Array) -> np.ndarray:
     if pa.types.is_struct(values.type):
         return sum(map(_sizes, values.flatten()))
-    if pa.types.is_list(values.type):
+    if pa.types.is_list(values.type) or pa.types.is_large_list(values.type):
         return values.value_lengths().to_numpy() * values.type.value_type.byte_width
     return pc.binary_length(values).fill_null(0).to_numpy()
 

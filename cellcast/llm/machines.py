@@ -1,5 +1,6 @@
 """Deterministic finite-state transducers whose states and arcs are built only when an input first needs them."""
 
+import marshal
 from array import array
 from collections.abc import Callable, Hashable, Iterable, Sequence
 
@@ -19,8 +20,8 @@ _SLOT_FACTOR = np.uint64(0x9E3779B97F4A7C15)
 class LazyMachine:
     """The machine that ``step`` defines: a function from a state and a symbol to the next state and what is emitted.
 
-    Symbols are integers from 0 to 2**31, and outputs are integers too. Once the machine has ``max_arcs`` arcs it
-    forgets them all and builds anew, which bounds its memory and changes no result.
+    Symbols are integers from 0 to 2**31, and outputs are integers too. States are plain tuples, texts and numbers, and
+    are kept serialised. At ``max_arcs`` arcs the machine forgets all and builds anew, which changes no result.
     """
 
     def __init__(
@@ -30,7 +31,8 @@ class LazyMachine:
         self._forget()
 
     def _forget(self) -> None:
-        self._states, self._state_numbers, self._arc_numbers = [self.start], {self.start: 0}, {}
+        self._states, self._state_numbers, self._arc_numbers = [], {}, {}
+        self._number(self.start)
         # Arc 0 matches no key, and is what an empty slot holds.
         self._keys, self._targets = array("q", [-1]), array("q", [0])
         self._outputs, self._output_offsets = array("i"), array("q", [0, 0])
@@ -42,16 +44,17 @@ class LazyMachine:
         return len(self._arc_numbers)
 
     def _number(self, state: Hashable) -> int:
-        number = self._state_numbers.setdefault(state, len(self._states))
+        packed = marshal.dumps(state, 2)  # Later formats may write equal values differently.
+        number = self._state_numbers.setdefault(packed, len(self._states))
         if number == len(self._states):
-            self._states.append(state)
+            self._states.append(packed)
         return number
 
     def _arc(self, key: int) -> int:
         """The arc for a state's number in the high half of ``key`` and a symbol in the low half."""
         arc = self._arc_numbers.get(key)
         if arc is None:
-            target, output = self._step(self._states[key >> 32], key & 0xFFFFFFFF)
+            target, output = self._step(marshal.loads(self._states[key >> 32]), key & 0xFFFFFFFF)
             arc = self._arc_numbers[key] = len(self._keys)
             self._keys.append(key)
             self._targets.append(self._number(target))
@@ -73,13 +76,13 @@ class LazyMachine:
         number, outputs = self._number(state), []
         for symbol in symbols:
             if self.arc_count >= self._max_arcs:
-                state = self._states[number]
+                state = marshal.loads(self._states[number])
                 self._forget()
                 number = self._number(state)
             arc = self._arc(number << 32 | symbol)
             number = self._targets[arc]
             outputs += self._outputs[self._output_offsets[arc] : self._output_offsets[arc + 1]]
-        return self._states[number], outputs
+        return marshal.loads(self._states[number]), outputs
 
     def run(self, symbols: np.ndarray, offsets: np.ndarray) -> pa.Array:
         """Feed each run of ``symbols`` between neighbouring offsets from the start state, and list what it emits."""

@@ -7,13 +7,14 @@ lets a text be encoded or counted from left to right, without ever applying a me
 import base64
 import os
 from collections.abc import Mapping, Sequence
-from functools import cached_property, lru_cache
+from functools import cache, cached_property, lru_cache
+from itertools import pairwise
 from pathlib import Path
 
 # Stands for the token before the first one.
 NO_TOKEN = -1
 
-_NO_MERGE = (float("inf"), NO_TOKEN)
+_NO_MERGE = (2**29, NO_TOKEN)
 _REMEMBERED_PAIRS = 2**17
 
 
@@ -82,11 +83,13 @@ class Merges:
     @cached_property
     def may_follow(self):
         """A function telling whether the bytes of two tokens, merged from scratch, give those two tokens again."""
+        single_bytes = cache(self._single_bytes)
 
         @lru_cache(_REMEMBERED_PAIRS)
         def check(previous: int, token: int) -> bool:
-            pair = [token] if previous == NO_TOKEN else [previous, token]
-            return self.merge([part for each in pair for part in self._single_bytes(each)]) == pair
+            if previous == NO_TOKEN:
+                return self.merge(single_bytes(token)) == [token]
+            return self.merge(single_bytes(previous) + single_bytes(token)) == [previous, token]
 
         return check
 
@@ -97,11 +100,10 @@ class Merges:
 
     def merge(self, tokens: Sequence[int]) -> list[int]:
         """Apply the merges to a few tokens, by priority and then from the left."""
-        tokens = list(tokens)
-        while options := [self.rules.get(pair, _NO_MERGE) for pair in zip(tokens, tokens[1:], strict=False)]:
-            best = min(options)
-            if best is _NO_MERGE:
-                break
-            position = options.index(best)
-            tokens[position : position + 2] = [best[1]]
-        return tokens
+        tokens, rule = [NO_TOKEN, *tokens, NO_TOKEN], self.rules.get
+        options = [rule(pair, _NO_MERGE) for pair in pairwise(tokens)]
+        while (best := min(options)) is not _NO_MERGE:
+            at, merged = options.index(best), best[1]
+            tokens[at : at + 2] = [merged]
+            options[at - 1 : at + 2] = [rule(pair, _NO_MERGE) for pair in pairwise(tokens[at - 1 : at + 2])]
+        return tokens[1:-1]

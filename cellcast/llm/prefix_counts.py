@@ -51,6 +51,10 @@ class _Frontier(NamedTuple):
 
 
 @lru_cache(2**16)
+def _normalised(code_point: int) -> list[tuple[str, str]]:
+    return [(char, _kind(char)) for char in lower(chr(code_point))]
+
+
 def _kind(char: str) -> str:
     if not split_words(char):
         return "space"
@@ -70,7 +74,7 @@ class PrefixCounter:
 
     @cached_property
     def _steps(self) -> LazyMachine:
-        return LazyMachine(_Frontier(), self._read_character)
+        return LazyMachine(tuple(_Frontier()), self._read_character)
 
     def _last_token(self, window: Sequence, known: dict[bytes, int]) -> tuple[int, int]:
         """The recurrence: the token that ends at the current position, and the count with it."""
@@ -90,10 +94,10 @@ class PrefixCounter:
         _, change = self._last_token(window, merges.final_tokens)
         return tuple([(spelled, last, count - change) for spelled, last, count in window]), change
 
-    def _read_character(self, frontier: _Frontier, code_point: int) -> tuple[_Frontier, tuple[int]]:
-        total = 0
-        for char in lower(chr(code_point)):
-            kind, quoted = _kind(char), frontier.quoted + char
+    def _read_character(self, state: tuple, code_point: int) -> tuple[tuple, tuple[int]]:
+        frontier, total = _Frontier(*state), 0
+        for char, kind in _normalised(code_point):
+            quoted = frontier.quoted + char
             if kind == "space":
                 frontier, change = _Frontier(), 0
             elif quoted in CONTRACTIONS:
@@ -108,7 +112,7 @@ class PrefixCounter:
                 else:
                     frontier = _Frontier() if kind == "digit" else _Frontier(window, kind)
             total += change
-        return frontier, (total,)
+        return tuple(frontier), (total,)
 
     def _changes(self, chunks: pa.Array) -> pa.Array:
         """By how much each character of each chunk changes the token count of the prefix before it."""
@@ -145,7 +149,7 @@ class PrefixCounter:
 
     def tables(self, texts: pa.Array) -> pa.Array:
         """For each text, the token counts of its prefixes of 1, 2, 3... code points."""
-        lists = map_chunks(texts, self._changes)
+        lists = map_chunks(texts, lambda chunks: self._changes(chunks).cast(pa.large_list(pa.int16())))
         changes, offsets = lists.values.to_numpy(), lists.offsets.to_numpy()
         counts = np.empty(len(changes), np.int32)
         for start, stop in zip(offsets[:-1], offsets[1:], strict=True):

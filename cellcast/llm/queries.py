@@ -54,11 +54,12 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def byte_bpe_round_trip(spark: SparkSession, data_dir: str, ranks_file: str = BYTE_RANKS_FILE) -> DataFrame:
     """Encode and decode every document, and give its token count and digests of its ids and of the decoded text."""
     codec = ByteBpe.load(ranks_file)
-    encoded = codec.encode(read_corpus_table(spark, data_dir, "documents")).selectExpr(
-        "*", "bigint(size(ids)) AS n_tokens", "sha2(array_join(cast(ids AS array<string>), ','), 256) AS ids_sha256"
+    return codec.round_trip(read_corpus_table(spark, data_dir, "documents")).selectExpr(
+        "doc_id",
+        "bigint(size(ids)) AS n_tokens",
+        "sha2(array_join(cast(ids AS array<string>), ','), 256) AS ids_sha256",
+        "sha2(text, 256) AS decoded_sha256",
     )
-    digests = ["doc_id", "n_tokens", "ids_sha256"]
-    return codec.decode(encoded, keep=digests).selectExpr(*digests, "sha2(text, 256) AS decoded_sha256")
 
 
 def near_duplicate_texts(spark: SparkSession, data_dir: str) -> DataFrame:
