@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cellcast.functions.numbers import double
-from cellcast.operators.lookups import Lookup, LookupStep, StackedLookups
+from cellcast.operators.lookups import Lookup, LookupStep, StackedLookups, attach
 from cellcast.operators.ranking import dense_rank
 from cellcast.operators.reshape import stack_levels, union_all
 from cellcast.runtime import checkpoint
@@ -98,6 +98,13 @@ def label_vocabulary(cleaned: DataFrame, columns: Sequence[str]) -> DataFrame:
     return with_codes(checkpoint(level_totals(cleaned, columns).select("column_name", "level")))
 
 
+def decode_levels(encoded: DataFrame, vocabulary: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Replace the codes in ``columns`` by their levels. A code that the vocabulary lacks gives null."""
+    stacked = StackedLookups.store(vocabulary, "column_name")
+    joined = attach(encoded, *(stacked.lookup(name, {name: "code"}, {f"_{name}_level": "level"}) for name in columns))
+    return joined.selectExpr(*(f"_{name}_level AS {name}" if name in columns else name for name in encoded.columns))
+
+
 @dataclass(frozen=True)
 class LevelEncoder(LookupStep):
     """Fitted encodings. A level that was not fitted gets share 0, the ``prior`` mean demand and code -1.
@@ -127,18 +134,24 @@ class LevelEncoder(LookupStep):
 
         level = "PARTITION BY column_name, level"
         values = {"share": F.expr(f"sum(row_count) OVER ({level})") / row_count, "full_mean": mean_over(level)}
+        values["first_of_level"] = F.lit(True)
         if scope := encodings.scope:
             windows = [f"{level} ORDER BY {scope.part} NULLS LAST ROWS BETWEEN {frame}" for frame in scope.frames]
             values["scoped_mean"] = F.when(F.isnotnull(scope.part), mean_over(*windows))
+            values["first_of_level"] = F.expr(f"row_number() OVER ({level} ORDER BY {scope.part} NULLS LAST) = 1")
         table = (with_codes(totals) if encodings.codes else totals).withColumns(values)
         levels = StackedLookups.store(table.drop("row_count", "demand_sum", "demand_count"), "column_name")
         return cls(encodings, levels, prior if encodings.smoothing else None)
 
     def for_new_readings(self) -> "LevelEncoder":
         """An encoder that treats every row as a test row, whatever its day or fold."""
-        table = self.levels.table.drop("scoped_mean", *self.encodings.parts).dropDuplicates(["column_name", "level"])
+        table = self.levels.table.where("first_of_level").drop("scoped_mean", *self.encodings.parts)
         return LevelEncoder(replace(self.encodings, scope=None), replace(self.levels, table=table), self.prior)
 
+    def vocabulary(self) -> DataFrame:
+        """The fitted codes, as :func:`label_vocabulary` gives them."""
+        return self.levels.table.where("first_of_level").select("column_name", "level", "code")
+
     def lookups(self) -> list[Lookup]:
         """One lookup per column, with all the values that the column needs."""
         return [self._lookup(column) for column in self.encodings.columns]
@@ -161,6 +174,8 @@ class LevelEncoder(LookupStep):
 
     def _lookup(self, column: str) -> Lookup:
         wanted = self.encodings
+        if wanted.scope and column not in wanted.target:
+            return self.for_new_readings()._lookup(column)
         needed_by = {
             "share": wanted.frequency,
             "full_mean": wanted.target,

@@ -1,20 +1,22 @@
 """Joining fitted statistics back to readings, at any size of either side.
 
 Every lookup carries its measured size. Small ones are broadcast. Large ones are joined by a shuffle in which hot keys
-are split, and all large lookups with the same leading key share one partitioning of the readings.
+are split, and all large lookups with the same leading key share one partitioning of the readings. Lookups by area
+share that of the lookups by cell.
 """
 
 import math
 from abc import ABC, abstractmethod
 from collections import defaultdict
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cellcast.operators.skew import SHARD, Sharding
 from cellcast.runtime import broadcast_bytes, map_concurrently, materialize, shuffle_partitions, task_rows
+from cellcast.schema import DERIVED_FROM
 
 _LOCAL_ROWS = 10_000
 _LOOKUP_BYTES_PER_TASK = 32 * 2**20
@@ -40,11 +42,15 @@ def measure_bytes(table: DataFrame) -> int:
 
 @dataclass(frozen=True)
 class Lookup:
-    """A table to join on ``keys``, which it names and types as the readings do. ``size`` bounds it in bytes."""
+    """A table to join on ``keys``, which it names and types as the readings do. ``size`` bounds it in bytes.
+
+    ``follows_from`` names a column of the readings that determines the leading key, as a cell does its areas.
+    """
 
     table: DataFrame
     keys: Sequence[str]
     size: int
+    follows_from: str | None = None
 
     @classmethod
     def store(cls, table: DataFrame, keys: Sequence[str]) -> "Lookup":
@@ -75,7 +81,11 @@ class StackedLookups:
     @classmethod
     def store(cls, table: DataFrame, name_column: str) -> "StackedLookups":
         """Write a long table with one partition per lookup, and measure them."""
-        stored = materialize(table, partition_by=[name_column])
+        return cls.measure(materialize(table, partition_by=[name_column]), name_column)
+
+    @classmethod
+    def measure(cls, stored: DataFrame, name_column: str) -> "StackedLookups":
+        """Measure the lookups of a long table that is cheap to read again."""
         sizes = stored.groupBy(name_column).agg(_total_bytes(stored.drop(name_column)))
         return cls(stored, name_column, dict(sizes.collect()))
 
@@ -83,7 +93,7 @@ class StackedLookups:
         """One of the lookups. ``keys`` and ``values`` map its columns to expressions over the long table."""
         columns = [f"{expression} AS {column}" for column, expression in {**keys, **values}.items()]
         table = self.table.where(f"{self.name_column} = '{name}'").selectExpr(*columns)
-        return Lookup(table, tuple(keys), self.sizes.get(name, 0))
+        return Lookup(table, tuple(keys), self.sizes.get(name, 0), DERIVED_FROM.get(next(iter(keys))))
 
 
 class LookupStep(ABC):
@@ -122,13 +132,36 @@ def attach(rows: DataFrame, *lookups: Lookup) -> DataFrame:
     return joined
 
 
+def _keyed_by_source(rows: DataFrame, lookups: Sequence[Lookup]) -> list[Lookup]:
+    """Key lookups by the column that their key follows from, where that spares the wide rows a shuffle.
+
+    Only the distinct keys are shuffled for that, and get the values of their areas.
+    """
+    leading = defaultdict(set)
+    for lookup in lookups:
+        leading[lookup.follows_from or lookup.keys[0]].add(lookup.keys[0])
+    unchanged, by_new_keys = [], defaultdict(list)
+    for lookup in lookups:
+        if lookup.follows_from in rows.columns and len(leading[lookup.follows_from]) > 1:
+            by_new_keys[lookup.follows_from, *lookup.keys[1:]].append(replace(lookup, follows_from=None))
+        else:
+            unchanged.append(lookup)
+
+    def rekeyed(keys: tuple[str, ...]) -> Lookup:
+        derived = dict.fromkeys(lookup.keys[0] for lookup in by_new_keys[keys])
+        distinct = materialize(rows.select(*keys, *derived).distinct())
+        return Lookup.store(attach(distinct, *by_new_keys[keys]).drop(*derived), keys)
+
+    return [*unchanged, *map_concurrently(rows.sparkSession, rekeyed, by_new_keys)]
+
+
 def _attach_by_shuffle(rows: DataFrame, lookups: Sequence[Lookup], nullable: set[str]) -> DataFrame:
     """Shuffle the rows once per leading key, into enough partitions for each to hold its part of the lookups."""
     if not lookups:
         return rows
     spark, row_count = rows.sparkSession, rows.count()
     by_key = defaultdict(list)
-    for lookup in lookups:
+    for lookup in _keyed_by_source(rows, lookups):
         by_key[lookup.keys[0]].append(lookup)
 
     def measure(key: str) -> Sharding:

@@ -13,13 +13,16 @@ SHARD = "_shard"
 # Hot keys are cut into pieces of which this many make an average partition.
 _PIECES_PER_PARTITION = 4
 
+# Keys are counted on a sample with about this many rows per piece. That sizes the pieces well and decides no result.
+_SAMPLED_PER_PIECE = 1000
+
 
 @dataclass(frozen=True)
 class Sharding:
     """Hash partitioning on ``key`` in which each hot key is cut into as many pieces as its size calls for.
 
-    ``hot_keys`` has at most four rows per partition whatever the data, because a key is hot only if it outweighs a
-    quarter of an average partition.
+    ``hot_keys`` has at most about four rows per partition whatever the data, because a key is hot only if it outweighs
+    a quarter of an average partition.
     """
 
     key: str
@@ -28,13 +31,15 @@ class Sharding:
 
     @classmethod
     def measure(cls, rows: DataFrame, key: str, partitions: int, row_count: int) -> "Sharding":
-        """Count the keys of ``rows``, a table of ``row_count`` rows, and plan the pieces of the hot ones."""
+        """Sample the keys of ``rows``, a table of ``row_count`` rows, and plan the pieces of the hot ones."""
         spark = rows.sparkSession
         piece_rows = max(task_rows(spark), math.ceil(row_count / (_PIECES_PER_PARTITION * partitions)))
         hot = []
         if row_count > piece_rows:
-            counts = rows.groupBy(F.xxhash64(key)).count().where(F.col("count") > piece_rows)
-            hot = [(key_hash, min(math.ceil(count / piece_rows), partitions)) for key_hash, count in counts.collect()]
+            sampled = min(piece_rows, _SAMPLED_PER_PIECE)
+            sample = rows.select(key).sample(sampled / piece_rows, seed=0)
+            counts = sample.groupBy(F.xxhash64(key)).count().where(F.col("count") > sampled)
+            hot = [(key_hash, min(math.ceil(count / sampled), partitions)) for key_hash, count in counts.collect()]
         return cls(key, partitions, small_table(spark, hot, "_key_hash long, _pieces int") if hot else None)
 
     def scatter(self, rows: DataFrame) -> DataFrame:

@@ -54,6 +54,7 @@ VALIDATION_DAY = 49
 SEED = 42
 
 PLACE_COLUMNS = ("geohash", "geohash_prefix_3", "geohash_prefix_4", "geohash_prefix_5")
+DERIVED_FROM = dict.fromkeys(PLACE_COLUMNS[1:], "geohash")
 CATEGORY_COLUMNS = ("roadtype", "largevehicles", "landmarks", "weather")
 CATEGORICAL_FEATURES = (*PLACE_COLUMNS, *CATEGORY_COLUMNS, "road_weather")
 
