@@ -7,7 +7,8 @@ files are split into numbered lines and checked with SQL functions, so a broken
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cellcast.runtime import shuffle_partitions
+from cellcast.operators.lookups import Lookup, attach
+from cellcast.runtime import materialize, shuffle_partitions
 from cellcast.schema import CSV_HEADERS, TRAIN_SCHEMA
 from cellcast.sources.csv_files import typed_fields
 
@@ -22,25 +23,51 @@ LARGE_FILE_BYTES = 8 * 2**20
 
 
 def read_deliveries(spark: SparkSession, path: str) -> DataFrame:
-    """Read a folder of files as (``file_id``, ``file_name``, ``csv_text``). The id is a hash of the file's path."""
-    return spark.read.text(path, wholetext=True).selectExpr(
-        "xxhash64(_metadata.file_path) AS file_id", "_metadata.file_name AS file_name", "value AS csv_text"
+    """The data lines of a folder of files of any size, as :func:`split_files` gives them. Ids are hashes of the paths.
+
+    Each task numbers the lines of its own part of a file. The parts are then moved up by the lines before them.
+    """
+    lines = materialize(
+        spark.read.text(path, lineSep="\n").select(
+            F.xxhash64("_metadata.file_path").alias("file_id"),
+            F.col("_metadata.file_block_start").alias("part"),
+            F.monotonically_increasing_id().alias("counter"),
+            F.regexp_replace("value", r"\r\z", "").alias("line"),
+        )
+    )
+    parts = lines.groupBy("file_id", "part").agg(F.expr("count(*) AS size"), F.expr("min(counter) AS counter"))
+    in_file = "OVER (PARTITION BY file_id ORDER BY part)"
+    placed = parts.join(lines.select("counter", "line"), "counter").selectExpr(
+        "file_id", "part", f"sum(size) {in_file} - size - counter AS shift", f"first(line) {in_file} AS header"
     )
+    numbered = attach(lines, Lookup.store(_with_layout(placed), ["file_id", "part"]))
+    return _data_only(numbered.selectExpr("* EXCEPT (part, counter, shift)", "counter + shift + 1 AS line_no"))
+
+
+def split_files(files: DataFrame, large_file_bytes: int = LARGE_FILE_BYTES) -> DataFrame:
+    """The non-empty data lines of a table of ``csv_text``, each with its number and the layout of its file's header."""
+    is_large = f"octet_length(csv_text) > {large_file_bytes}"
+    partitions = shuffle_partitions(files.sparkSession)
+    dealt_out = _data_lines(files.where(is_large)).repartition(partitions, "file_id", "line_no")
+    return _data_lines(files.where(f"NOT ({is_large})")).unionByName(dealt_out)
 
 
 def parse_deliveries(files: DataFrame, large_file_bytes: int = LARGE_FILE_BYTES) -> DataFrame:
-    """One row per non-empty data line: ``file_id``, ``line_no``, ``is_train``, the reading, ``problem`` and ``line``.
+    """Apply :func:`parse_lines` to a table of files."""
+    return parse_lines(split_files(files, large_file_bytes))
+
+
+def parse_lines(lines: DataFrame) -> DataFrame:
+    """One row per line: ``file_id``, ``line_no``, ``is_train``, the reading, ``problem`` and ``line``.
 
     A file is a train file if its header has ``demand``. Short lines are accepted and their absent fields are null.
-    ``problem`` is ``bad_quotes`` or ``surplus_fields`` for a rejected line, and only then is its text kept in ``line``.
+    ``problem`` is ``bad_header``, ``bad_quotes`` or ``surplus_fields`` for a rejected line, and only then is its text
+    kept in ``line``.
     """
-    is_large = f"octet_length(csv_text) > {large_file_bytes}"
-    partitions = shuffle_partitions(files.sparkSession)
-    dealt_out = _data_lines(files.where(is_large)).repartition(partitions, "file_id", "line_no")
-    lines = _data_lines(files.where(f"NOT ({is_large})")).unionByName(dealt_out)
-    checked = lines.withColumn("fields", _fields(F.col("line"))).selectExpr(
-        "*", "CASE WHEN fields IS NULL THEN 'bad_quotes' WHEN size(fields) > width THEN 'surplus_fields' END AS problem"
-    )
+    problem = """CASE WHEN width IS NULL THEN 'bad_header'
+                      WHEN fields IS NULL THEN 'bad_quotes'
+                      WHEN size(fields) > width THEN 'surplus_fields' END"""
+    checked = lines.withColumn("fields", _fields(F.col("line"))).withColumn("problem", F.expr(problem))
     texts = checked.selectExpr(
         "file_id",
         "line_no",
@@ -62,18 +89,21 @@ def rejected_lines(parsed_lines: DataFrame) -> DataFrame:
     return parsed_lines.where("problem IS NOT NULL").select("file_id", "line_no", "problem", "line")
 
 
-def _data_lines(files: DataFrame) -> DataFrame:
-    """Number the lines, and give each its header's ``width`` and the position of every column, -1 if it is absent."""
-    first_line = F.regexp_replace(F.split("csv_text", _LINE_END, 2)[0], rf"\A{_BYTE_ORDER_MARK}", "")
+def _with_layout(rows: DataFrame) -> DataFrame:
+    """Replace ``header`` by its ``width`` and each column's position, -1 if absent. A broken header gives nulls."""
+    names = _fields(F.regexp_replace("header", rf"\A{_BYTE_ORDER_MARK}", ""))
     positions = [f"int(array_position(header, '{name}')) - 1 AS {column}_at" for column, name in CSV_HEADERS.items()]
-    return (
-        files.withColumn("header", F.coalesce(_fields(first_line), F.array()))
-        .selectExpr("file_id", "csv_text", "size(header) AS width", *positions)
-        .select("*", F.posexplode(F.split("csv_text", _LINE_END)).alias("line_no", "line"))
-        .drop("csv_text")
-        .withColumn("line_no", F.expr("line_no + 1"))
-        .where("line_no > 1 AND line != ''")
-    )
+    return rows.withColumn("header", names).selectExpr("* EXCEPT (header)", "array_size(header) AS width", *positions)
+
+
+def _data_only(lines: DataFrame) -> DataFrame:
+    return lines.where("line_no > 1 AND line != ''")
+
+
+def _data_lines(files: DataFrame) -> DataFrame:
+    headed = _with_layout(files.select("file_id", "csv_text", F.split("csv_text", _LINE_END, 2)[0].alias("header")))
+    lines = headed.select("*", F.posexplode(F.split("csv_text", _LINE_END)).alias("line_no", "line")).drop("csv_text")
+    return _data_only(lines.withColumn("line_no", F.expr("line_no + 1")))
 
 
 def _fields(line: Column) -> Column:

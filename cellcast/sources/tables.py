@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from cellcast.operators.reshape import union_tagged
-from cellcast.runtime import map_concurrently, materialize
+from cellcast.runtime import map_concurrently
 from cellcast.schema import DELIVERY_SCHEMA, FEED_SCHEMA, SCORES_SCHEMA, SUBMISSION_SCHEMA, TEST_SCHEMA, TRAIN_SCHEMA
 from cellcast.sources.csv_files import read_csv
 
@@ -59,7 +59,7 @@ def load(spark: SparkSession, source: Source, schema: StructType) -> DataFrame:
     if not isinstance(source, DataFrame):
         path = str(source)
         if path.rstrip("/").lower().endswith(_CSV_SUFFIXES):
-            return materialize(read_csv(spark, path, schema))
+            return read_csv(spark, path, schema)
         source = spark.read.parquet(path)
     return source.select(*(source[field.name].cast(field.dataType).alias(field.name) for field in schema))
 

@@ -8,11 +8,19 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
+from cellcast import cli
 from cellcast.plans import ingestion
 from cellcast.runtime import small_table
 from cellcast.schema import CSV_HEADERS, DELIVERY_SCHEMA, SUBMISSION_SCHEMA, TRAIN_SCHEMA
-from cellcast.sources.csv_files import MISSING_TOKENS, read_csv, write_csv, write_submission
-from cellcast.sources.deliveries import accepted_readings, parse_deliveries, rejected_lines
+from cellcast.sources.csv_files import MISSING_TOKENS, read_csv, read_exported, write_csv, write_submission
+from cellcast.sources.deliveries import (
+    accepted_readings,
+    parse_deliveries,
+    parse_lines,
+    read_deliveries,
+    rejected_lines,
+)
+from cellcast.sources.tables import load
 from tests.support import by_key, read_csv_parts, run_sql
 
 TEXT_COLUMNS = [field.name for field in TRAIN_SCHEMA if field.dataType.simpleString() == "string"]
@@ -29,11 +37,11 @@ def filled(row):
 
 def test_a_file_is_bound_by_its_header(spark, tmp_path):
     path = tmp_path / "train.csv"
-    lines = ["Weather,Extra,demand,Index,day", '"Rainy, ""wet""",x,NA,7,48.0', " n/a,,0.5,x,48.5"]
+    lines = ["Weather,Extra,demand,Index,day", '"Rainy, ""wet""",x,NA,7,48.0', " n/a,,0.5,8,48.5"]
     path.write_text("\r\n".join(lines), "utf-8-sig")
     assert [filled(row) for row in read_csv(spark, str(path), TRAIN_SCHEMA).collect()] == [
         {"row_index": 7, "day_no": 48, "weather": 'Rainy, "wet"'},
-        {"demand": 0.5, "weather": " n/a"},
+        {"row_index": 8, "demand": 0.5, "weather": " n/a"},
     ]
 
 
@@ -43,13 +51,61 @@ def test_a_file_without_ids_is_refused(spark, tmp_path):
         read_csv(spark, str(tmp_path / "train.csv"), TRAIN_SCHEMA)
 
 
+def test_a_quoted_line_break_stays_inside_its_reading(spark, tmp_path):
+    (tmp_path / "train.csv").write_text('Index,Landmarks,Temperature\n1,"near school\nand park",20\n2,No,21\n')
+    rows = load(spark, str(tmp_path / "train.csv"), TRAIN_SCHEMA).select("row_index", "landmarks", "temperature")
+    assert list(map(tuple, rows.collect())) == [(1, "near school\nand park", "20"), (2, "No", "21")]
+
+
+@pytest.mark.parametrize(
+    ("line", "error"),
+    [
+        ("2,21,5,Rainy", "wrong number of fields: 2,21,5,Rainy"),
+        ("2,21,5,", "wrong number of fields"),
+        ("2,21", "wrong number of fields"),
+        ('2,"two\nlines",5,Rainy', "wrong number of fields"),
+        (",21,Rainy", "without a readable id"),
+        ("x,21,Rainy", "without a readable id"),
+        ('2,21,"Rainy', "never closed"),
+    ],
+)
+def test_a_forecast_refuses_a_record_that_would_load_wrongly(spark, tmp_path, line, error):
+    (tmp_path / "train.csv").write_text(f"Index,Temperature,Weather\n1,20,Sunny\n{line}\n3,22,Foggy\n")
+    with pytest.raises(ValueError, match=error):
+        cli.main(["forecast", f"--train={tmp_path}/train.csv", f"--test={tmp_path}/train.csv", f"--output={tmp_path}"])
+
+
+def test_exported_texts_come_back_unchanged(spark, tmp_path):
+    texts = ["nan", "NA", "000000", " a, b ", '"', '""', 'a"b\\"', "\\", "1\r\n2\r3\n", "\r", "#", "\0", "é🌧" * 5000]
+    write_csv(small_table(spark, enumerate(texts), "code int, level string"), str(tmp_path), "texts", quote_all=True)
+    found = read_exported(spark, str(tmp_path), "texts", "code int, level string")
+    assert dict(found.collect()) == dict(enumerate(texts))
+
+
+def test_a_file_that_many_tasks_read_has_its_lines_numbered_in_order(spark, tmp_path):
+    lines = ["\N{ZERO WIDTH NO-BREAK SPACE}Index,Weather", *(f"{n},Sunny" if n % 7 else "" for n in range(2, 400))]
+    (tmp_path / "large.csv").write_bytes("\r\n".join(lines).encode())
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "500")
+    try:
+        readings = accepted_readings(parse_lines(read_deliveries(spark, str(tmp_path)))).collect()
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    found = sorted((row.line_no, row.row_index, row.weather) for row in readings)
+    assert found == [(n, n, "Sunny") for n in range(2, 400) if n % 7]
+
+
+def test_lines_under_a_broken_header_are_rejected_for_that(spark):
+    lines = parse(spark, 'Index,We"ather\n1,Sunny\n2')
+    assert [(row.problem, row.line) for row in lines.collect()] == [("bad_header", "1,Sunny"), ("bad_header", "2")]
+
+
 def test_readings_survive_a_round_trip(spark, tmp_path):
     rows = [
         (2**62 + 1, "qp02z1 ", 48, "7:0", 1e-7, ' "A", b\\', "2.0", "\t", "one\ntwo", "21,5", "🌧"),
         (1, None, None, None, 0.1 + 0.2, None, None, None, None, None, None),
     ]
     path = write_csv(small_table(spark, rows, TRAIN_SCHEMA), str(tmp_path), "train")
-    assert set(map(tuple, read_csv(spark, path, TRAIN_SCHEMA, multi_line=True).collect())) == set(rows)
+    assert set(map(tuple, read_csv(spark, path, TRAIN_SCHEMA).collect())) == set(rows)
 
 
 def test_a_submission_is_sorted_and_replaces_the_last_one(spark, tmp_path):
