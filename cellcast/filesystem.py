@@ -1,5 +1,6 @@
 """The few file-system calls that the DataFrame API lacks, on whatever storage a path names."""
 
+import uuid
 from contextlib import closing
 
 from pyspark.sql import SparkSession
@@ -10,10 +11,10 @@ def _resolve(spark: SparkSession, path: str):
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
-def finished_folders(spark: SparkSession, parent: str) -> list[str]:
-    """Name the folders directly under ``parent`` whose Spark write ran to its end."""
-    storage, pattern = _resolve(spark, f"{parent}/*/_SUCCESS")
-    return [marker.getPath().getParent().getName() for marker in storage.globStatus(pattern) or ()]
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at ``path``."""
+    storage, location = _resolve(spark, path)
+    return storage.exists(location)
 
 
 def remove_at_exit(spark: SparkSession, own_folder: str) -> None:
@@ -33,3 +34,21 @@ def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
     storage, location = _resolve(spark, path)
     with closing(storage.create(location, False)) as stream:
         stream.write(content)
+
+
+def write_note(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small text file that must not exist yet. It appears whole or not at all."""
+    draft = f"{path}.{uuid.uuid4().hex}.draft"
+    write_bytes(spark, draft, text.encode())
+    storage, location = _resolve(spark, path)
+    if not storage.rename(_resolve(spark, draft)[1], location):
+        raise OSError(f"Could not write {path}.")
+
+
+def read_note(spark: SparkSession, path: str) -> str | None:
+    """The text of a small file, or ``None`` if there is none."""
+    storage, location = _resolve(spark, path)
+    if not storage.exists(location):
+        return None
+    with closing(storage.open(location)) as stream:
+        return bytes(stream.readAllBytes()).decode()
