@@ -1,12 +1,11 @@
 """A ridge regression on standardised numbers and one indicator per category level.
 
-MLlib keeps all coefficients in one vector, which cannot hold a coefficient for each of hundreds of millions of cells.
-A column with too many levels therefore keeps its coefficients in a table. Those tables and the MLlib part are fitted
-in turn, each on what the others leave unexplained (backfitting), until the error stops falling.
+It is one least-squares objective at every size, which MLlib minimises to a tolerance. The rows stay distributed; the
+coefficients, one number per level, are a single vector.
 """
 
-import math
-from collections.abc import Mapping, Sequence
+import logging
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.ml import Pipeline, PipelineModel
@@ -16,27 +15,25 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cellcast.functions.numbers import clip
-from cellcast.models.training import LABEL, VECTOR, fitting_partitions, with_vector
-from cellcast.operators.lookups import Lookup, attach
+from cellcast.models.training import VECTOR, fitting_partitions, with_vector
 from cellcast.runtime import checkpoint
 
-# The ridge penalty, as the number of readings without an effect that each coefficient is shrunk by.
+logger = logging.getLogger(__name__)
+
+# The ridge penalty on standardised coefficients, in readings: it weighs less the more of them there are.
 PENALTY = 1.0
-MAX_VECTOR_LEVELS = 100_000
+MAX_STEPS = 5000
 
 _DESIGN = "design_vector"
-_SOLVER_STEPS = 40
-_MAX_SWEEPS = 10
-_MIN_SWEEP_GAIN = 0.01
+_TOLERANCE = 1e-8
 
 
 @dataclass(frozen=True)
 class LinearModel:
-    """The fitted scaling and indicators, the MLlib regression, and a table of coefficients per many-levelled column."""
+    """The fitted scaling and indicators, and the regression on them."""
 
     preparation: PipelineModel
     regression: LinearRegressionModel
-    level_effects: Mapping[str, Lookup]
     numbers: Sequence[str]
 
     @classmethod
@@ -46,23 +43,25 @@ class LinearModel:
         numbers: Sequence[str],
         categories: Sequence[str],
         penalty: float = PENALTY,
-        max_vector_levels: int = MAX_VECTOR_LEVELS,
+        max_steps: int = MAX_STEPS,
     ) -> "LinearModel":
-        """Fit demand on labelled rows of a matrix whose ``categories`` are label codes."""
-        row_count, *highest_codes = stored_rows.selectExpr("count(*)", *(f"max({name})" for name in categories)).first()
-        partitions = fitting_partitions(stored_rows, row_count)
-        wide = [name for name, code in zip(categories, highest_codes, strict=True) if code >= max_vector_levels]
+        """Fit demand on labelled rows whose ``categories`` are label codes. Not converging in time is an error."""
+        row_count = stored_rows.count()
+        partitions = fitting_partitions(row_count)
         rows = with_vector(stored_rows, numbers).select(VECTOR, "demand", *categories)
-        preparation = _preparation([name for name in categories if name not in wide]).fit(rows)
-        design = checkpoint(preparation.transform(rows).select(_DESIGN, "demand", *wide).repartition(partitions))
-        regression, effects = _backfit(design, wide, penalty, row_count)
-        return cls(preparation, regression, effects, numbers)
+        preparation = _preparation(categories).fit(rows)
+        design = checkpoint(preparation.transform(rows).select(_DESIGN, "demand").repartition(partitions))
+        solver = LinearRegression(featuresCol=_DESIGN, labelCol="demand", regParam=penalty / row_count)
+        regression = solver.setParams(solver="l-bfgs", maxIter=max_steps, tol=_TOLERANCE).fit(design)
+        if regression.summary.totalIterations >= max_steps:
+            raise RuntimeError(f"The linear model has not converged after {max_steps} steps.")
+        logger.info("The linear model converged after %d steps", regression.summary.totalIterations)
+        return cls(preparation, regression, numbers)
 
     def predict(self, matrix: DataFrame) -> DataFrame:
         """Add ``prediction``, clipped to the valid range of demand. Levels that fitting never saw add nothing."""
-        design = self.preparation.transform(with_vector(_with_effects(matrix, self.level_effects), self.numbers))
-        prediction = clip(F.expr("prediction + effect")).alias("prediction")
-        return self.regression.transform(design).select(*matrix.columns, prediction)
+        design = self.preparation.transform(with_vector(matrix, self.numbers))
+        return self.regression.transform(design).select(*matrix.columns, clip(F.col("prediction")).alias("prediction"))
 
 
 def _preparation(categories: Sequence[str]) -> Pipeline:
@@ -76,36 +75,3 @@ def _preparation(categories: Sequence[str]) -> Pipeline:
             VectorAssembler(inputCols=["standardised", *indicators], outputCol=_DESIGN),
         ]
     )
-
-
-def _backfit(
-    design: DataFrame, wide: Sequence[str], penalty: float, row_count: int
-) -> tuple[LinearRegressionModel, dict[str, Lookup]]:
-    """Fit the regression, and a table of coefficients for each ``wide`` column. Without any, one fit is enough."""
-    solver = LinearRegression(
-        featuresCol=_DESIGN, labelCol=LABEL, regParam=penalty / row_count, solver="l-bfgs", maxIter=_SOLVER_STEPS
-    )
-    regression, effects, last_error = solver.fit(design.withColumn(LABEL, F.col("demand"))), {}, math.inf
-    for _ in range(_MAX_SWEEPS if wide else 0):
-        residuals = regression.transform(design).selectExpr(*wide, "demand - prediction AS demand")
-        for column in wide:
-            effects[column] = _fit_level_effects(residuals, column, effects, penalty)
-        regression = solver.fit(_with_effects(design, effects).withColumn(LABEL, F.expr("demand - effect")))
-        error = regression.summary.rootMeanSquaredError
-        if error >= last_error * (1 - _MIN_SWEEP_GAIN):
-            break
-        last_error = error
-    return regression, effects
-
-
-def _with_effects(rows: DataFrame, effects: Mapping[str, Lookup]) -> DataFrame:
-    """Add ``effect``, the sum of the coefficients of a row's levels."""
-    total = " + ".join(["0D", *(f"coalesce({column}_effect, 0)" for column in effects)])
-    return attach(rows, *effects.values()).withColumn("effect", F.expr(total))
-
-
-def _fit_level_effects(residuals: DataFrame, column: str, effects: Mapping[str, Lookup], penalty: float) -> Lookup:
-    """With all else held fixed, the ridge coefficient of a level is the shrunken mean of what is left to explain."""
-    others = {name: lookup for name, lookup in effects.items() if name != column}
-    coefficient = F.expr(f"sum(demand - effect) / (count(*) + {float(penalty)!r}D) AS {column}_effect")
-    return Lookup.store(_with_effects(residuals, others).groupBy(column).agg(coefficient), [column])

@@ -18,9 +18,14 @@ from cellcast.runtime import checkpoint
 VECTOR = "feature_vector"
 LABEL = "label"
 
+# One reading in this many, by a hash of its id, is set aside while the number of boosting rounds is chosen.
+SET_ASIDE = "set_aside"
+_SET_ASIDE_ONE_IN = 5
+
 # Fitting runs thousands of short jobs, so a small set gets few partitions. A large one gets as many as its size needs.
 _MIN_PARTITION_ROWS = 40_000
 _MAX_PARTITION_ROWS = 1_000_000
+_MOST_SMALL_PARTITIONS = 64
 
 
 class HoldoutErrors(NamedTuple):
@@ -37,12 +42,16 @@ class HoldoutErrors(NamedTuple):
 HOLDOUT_ERRORS_SCHEMA = "fit_rows bigint, scored_rows bigint, rmse double, mae double, r2 double, baseline_rmse double"
 
 
-def fitting_partitions(rows: DataFrame, row_count: int) -> int:
-    """The number of partitions to fit a model in, for a set of ``row_count`` rows, which must not be empty."""
+def _require_rows(row_count: int) -> None:
     if row_count == 0:
         raise ValueError("There are no labelled readings to fit a model on.")
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    return max(min(cores, math.ceil(row_count / _MIN_PARTITION_ROWS)), math.ceil(row_count / _MAX_PARTITION_ROWS))
+
+
+def fitting_partitions(row_count: int) -> int:
+    """The number of partitions to fit a model in. MLlib samples by partition, so it must not depend on the cluster."""
+    _require_rows(row_count)
+    small = min(_MOST_SMALL_PARTITIONS, math.ceil(row_count / _MIN_PARTITION_ROWS))
+    return max(small, math.ceil(row_count / _MAX_PARTITION_ROWS))
 
 
 def labelled(matrix: DataFrame, day: int | None = None, label: str = "demand") -> DataFrame:
@@ -68,31 +77,51 @@ def predict(matrix: DataFrame, features: Sequence[str], *models: PredictionModel
 
 @dataclass(frozen=True)
 class TrainingSet:
-    """Labelled vectors, with their number and their mean label."""
+    """Labelled vectors, with their number, their mean label and the number of those that are marked as set aside."""
 
     vectors: DataFrame
     row_count: int
     mean_label: float
+    set_aside_count: int
 
     @classmethod
-    def build(cls, stored_rows: DataFrame, features: Sequence[str], label: str = "demand") -> "TrainingSet":
-        """Turn labelled rows into vectors that any number of models can be fitted on.
+    def build(
+        cls, stored_rows: DataFrame, features: Sequence[str], label: str = "demand", parts: Sequence[str] = ()
+    ) -> "TrainingSet":
+        """Turn labelled rows into vectors that any number of models can be fitted on, whole or by ``parts``.
 
         Rows are dealt out evenly by id and sorted, so sampling, and with it the model, ignores how they were stored.
         The checkpoint keeps the plan that made them out of every task of the fit.
         """
-        row_count, mean_label = stored_rows.selectExpr("count(*)", f"avg({label})").first()
-        partitions = fitting_partitions(stored_rows, row_count)
-        arranged = Sharding.measure(stored_rows, "row_index", partitions, row_count).scatter(stored_rows)
-        vectors = with_vector(arranged.sortWithinPartitions("row_index"), features)
-        return cls(checkpoint(vectors.selectExpr(VECTOR, f"{label} AS {LABEL}")), row_count, mean_label)
+        row_count = stored_rows.count()
+        sharding = Sharding.measure(stored_rows, "row_index", fitting_partitions(row_count), row_count)
+        vectors = with_vector(sharding.scatter(stored_rows).sortWithinPartitions("row_index"), features)
+        set_aside = f"pmod(xxhash64(row_index, 'rounds'), {_SET_ASIDE_ONE_IN}) = 0 AS {SET_ASIDE}"
+        return cls._measure(checkpoint(vectors.selectExpr(VECTOR, f"{label} AS {LABEL}", set_aside, *parts)))
+
+    @classmethod
+    def _measure(cls, vectors: DataFrame) -> "TrainingSet":
+        measured = cls(vectors, *vectors.selectExpr("count(*)", f"avg({LABEL})", f"count_if({SET_ASIDE})").first())
+        _require_rows(measured.row_count)
+        return measured
+
+    def where(self, condition: str) -> "TrainingSet":
+        """The vectors whose parts meet a condition. They are neither shuffled nor stored again."""
+        return self._measure(self.vectors.where(condition))
 
     def holdout_errors(self, scored: DataFrame, predictions: Sequence[str]) -> dict[str, HoldoutErrors]:
-        """The errors of each prediction column on held-out rows, beside those of always predicting the mean label."""
-        with_baseline = scored.withColumn("baseline", double(self.mean_label))
-        rows = {row.model: row for row in regression_metrics(with_baseline, [*predictions, "baseline"]).collect()}
-        baseline = rows.pop("baseline")
-        return {
-            name: HoldoutErrors(self.row_count, row.scored_rows, row.rmse, row.mae, row.r2, baseline.rmse)
-            for name, row in rows.items()
-        }
+        """The :func:`holdout_errors` of models that were fitted on this set."""
+        return holdout_errors(scored, predictions, self.row_count, self.mean_label)
+
+
+def holdout_errors(
+    scored: DataFrame, predictions: Sequence[str], fit_rows: int, mean_label: float
+) -> dict[str, HoldoutErrors]:
+    """The errors of each prediction column on held-out rows, beside those of always predicting the mean label."""
+    with_baseline = scored.withColumn("baseline", double(mean_label))
+    rows = {row.model: row for row in regression_metrics(with_baseline, [*predictions, "baseline"]).collect()}
+    baseline = rows.pop("baseline")
+    return {
+        name: HoldoutErrors(fit_rows, row.scored_rows, row.rmse, row.mae, row.r2, baseline.rmse)
+        for name, row in rows.items()
+    }

@@ -6,11 +6,13 @@ each other, run side by side and read only their own columns, and the wide matri
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
+from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cellcast.operators.cleaning import Cleaner, extra_columns
+from cellcast.operators.correlation import target_correlations
 from cellcast.operators.encoding import EARLIER_DAYS, OTHER_FOLDS, Encodings, LevelEncoder
 from cellcast.operators.folds import DayFolds
 from cellcast.operators.history import DemandHistory
@@ -22,9 +24,12 @@ from cellcast.operators.reshape import stack_values, train_rows
 from cellcast.runtime import concurrently, small_table
 from cellcast.schema import (
     CATEGORICAL_FEATURES,
+    CLEANED_COLUMNS,
     FOLD_ENCODED,
+    FOLD_FEATURES,
     FORECAST_FEATURES,
     FREQUENCY_ENCODED,
+    FREQUENCY_FEATURES,
     HISTORY_DAY,
     TARGET_ENCODED,
     TRAINING_FEATURES,
@@ -39,6 +44,8 @@ TRAINING_ENCODINGS = replace(OUT_OF_FOLD_MEANS, frequency=FREQUENCY_ENCODED, cod
 # The features that can still have gaps after cleaning. Any other is null only if train has no value to fill it with.
 GAPPY_FEATURES = ("day", "geo_lat", "geo_lon")
 
+RELEVANT_FEATURES = 30
+
 
 def fit_feature_medians(train: DataFrame) -> dict[str, float | None]:
     """The medians of day and coordinates over raw train rows. Cells are counted first and decoded afterwards."""
@@ -75,6 +82,11 @@ def feature_catalog(matrix: DataFrame, features: Sequence[str]) -> DataFrame:
     return listed.join(measured, "feature", "left").fillna(0, subset=["train_nulls", "test_nulls"])
 
 
+def most_relevant(matrix: DataFrame, count: int = RELEVANT_FEATURES) -> DataFrame:
+    """The features of a training-ready matrix that correlate most strongly with demand."""
+    return target_correlations(matrix, TRAINING_FEATURES, count=count).select("rank_no", "feature", "correlation")
+
+
 @dataclass(frozen=True)
 class ForecastFeatures:
     """The 56 features of the forecast models: cleaned columns, shares, means of earlier days, history and codes."""
@@ -87,19 +99,19 @@ class ForecastFeatures:
     names = FORECAST_FEATURES
 
     @classmethod
-    def fit(cls, tagged: DataFrame, history_day: int = HISTORY_DAY) -> "ForecastFeatures":
-        """Fit all lookups. Test rows count for shares and codes only."""
+    def fit(cls, tagged: DataFrame, history_day: int = HISTORY_DAY, cleaner: Cleaner | None = None) -> Self:
+        """Fit all lookups, and the cleaning unless it is given. Test rows count for shares and codes only."""
         parsed = parse_readings(tagged)
         parsed_train = train_rows(parsed)
 
         def fit_lanes_and_history() -> tuple[float | None, DemandHistory]:
-            median = fit_lane_median(parsed_train)
+            median = cleaner.lane_median if cleaner else fit_lane_median(parsed_train)
             return median, DemandHistory.fit(fill_lanes(parsed_train, median), history_day)
 
         (lane_median, history), temperatures, encoder, medians = concurrently(
             tagged.sparkSession,
             fit_lanes_and_history,
-            lambda: TemperatureStats.fit(parsed_train),
+            lambda: cleaner.temperatures if cleaner else TemperatureStats.fit(parsed_train),
             lambda: LevelEncoder.fit(parsed, FORECAST_ENCODINGS),
             lambda: fit_feature_medians(train_rows(tagged)),
         )
@@ -128,23 +140,33 @@ class TrainingFeatures:
     names = TRAINING_FEATURES
 
     @classmethod
-    def fit(cls, tagged: DataFrame) -> "TrainingFeatures":
-        """Fit all lookups. Test rows count for shares and codes only."""
+    def fit(cls, tagged: DataFrame, cleaner: Cleaner | None = None) -> Self:
+        """Fit all lookups, and the cleaning unless it is given. Test rows count for shares and codes only."""
         train = train_rows(tagged)
 
         def fit_folds_and_encoder() -> tuple[DayFolds, LevelEncoder]:
             folds = DayFolds.fit(train)
             return folds, LevelEncoder.fit(folds.assign_or_shuffle(parse_readings(tagged)), TRAINING_ENCODINGS)
 
-        (folds, encoder), cleaner, medians = concurrently(
-            tagged.sparkSession, fit_folds_and_encoder, lambda: Cleaner.fit(train), lambda: fit_feature_medians(train)
+        (folds, encoder), cleaning, medians = concurrently(
+            tagged.sparkSession,
+            fit_folds_and_encoder,
+            lambda: cleaner or Cleaner.fit(train),
+            lambda: fit_feature_medians(train),
         )
-        return cls(cleaner, folds, encoder, medians)
+        return cls(cleaning, folds, encoder, medians)
+
+    def _encoded(self, tagged: DataFrame, encoder: LevelEncoder) -> DataFrame:
+        in_folds = self.folds.assign_or_shuffle(self.cleaner.parse(tagged))
+        return apply_steps(in_folds, self.cleaner.temperatures, encoder).withColumn("demand_log1p", F.log1p("demand"))
+
+    def engineer(self, tagged: DataFrame) -> DataFrame:
+        """The stage before the matrix: cleaned readings, still with their levels as text, plus shares and means."""
+        without_codes = replace(self.encoder, encodings=replace(self.encoder.encodings, codes=()))
+        added = (*FREQUENCY_FEATURES, *FOLD_FEATURES, "demand_log1p")
+        return self._encoded(tagged, without_codes).select(*extra_columns(tagged), *CLEANED_COLUMNS, *added)
 
     def apply(self, tagged: DataFrame) -> DataFrame:
         """One matrix row per tagged raw reading: its extra columns, id, demand, ``demand_log1p`` and features."""
-        in_folds = self.folds.assign_or_shuffle(self.cleaner.parse(tagged))
-        encoded = apply_steps(in_folds, self.cleaner.temperatures, self.encoder)
-        matrix = fill_feature_gaps(encoded, self.medians)
-        targets = ("demand", "log1p(demand) AS demand_log1p")
-        return matrix.selectExpr(*extra_columns(tagged), "row_index", *targets, *self.names)
+        matrix = fill_feature_gaps(self._encoded(tagged, self.encoder), self.medians)
+        return matrix.selectExpr(*extra_columns(tagged), "row_index", "demand", "demand_log1p", *self.names)
