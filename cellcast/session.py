@@ -17,10 +17,6 @@ SETTINGS = {
     "spark.buffer.pageSize": "4m",
     # A workflow compiles several hundred classes; the default cache of 100 would make it compile many of them again.
     "spark.sql.codegen.cache.maxEntries": "2000",
-    # The streams remember every message id that they have seen, which must not have to fit on the heap.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
     # Readings compress well and are costly to parse, so even a megabyte of them is worth a task of its own.
     "spark.sql.files.openCostInBytes": "1536k",
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",

@@ -5,30 +5,37 @@ from pyspark.sql import functions as F
 
 from cellcast.functions.numbers import nan_to_null, outside_unit_range
 from cellcast.operators.drift import TrainShares, level_counts
-from cellcast.operators.lookups import Lookup, attach
+from cellcast.operators.lookups import Lookup, attach, measure_bytes
 from cellcast.operators.parsing import with_categories, with_clock
 from cellcast.runtime import checkpoint, output_folder
 from cellcast.schema import CATEGORY_COLUMNS
+from cellcast.sources.batch_table import MergedTable
 from cellcast.sources.current_readings import summed_table
+from cellcast.sources.sorted_files import files_holding, read_files, sorted_files, write_sorted
 from cellcast.sources.tables import read_train
-from cellcast.streaming.feed import CATCH_UP, Pace, mark_new_messages, read_feed, run_stream
+from cellcast.streaming.feed import CATCH_UP, Pace, new_messages, read_feed, run_stream
 
 QUALITY_WINDOW = "15 minutes"
 DRIFT_WINDOW = "1 hour"
 
 _FAULT_COUNTS = ("target_missing", "target_out_of_range", "invalid_clocks", "unseen_cell_rows")
+_BY_CELL = "xxhash64(geohash)"
+_BY_WINDOW = "unix_seconds(window_start)"
+_DRIFT_KEYS = ("window_start", "column_name")
+_DRIFT_SCHEMA = """window_start timestamp, column_name string, level string, row_count bigint,
+                   feed_pct double, train_pct double, abs_diff_pct double"""
 
 
 def _window_start(length: str) -> Column:
     return F.window("received_at", length).start
 
 
-def _quality_counts(marked_batch: DataFrame, known_cells: Lookup) -> DataFrame:
+def _quality_counts(batch: DataFrame, first_deliveries: DataFrame, known_cells: Lookup) -> DataFrame:
     """What a batch adds to each window. Rows are counted per cell first, so only those counts meet the known cells."""
     demand = F.col("demand")
-    windowed = marked_batch.withColumn("window_start", _window_start(QUALITY_WINDOW))
+    window_start = _window_start(QUALITY_WINDOW).alias("window_start")
     per_cell = (
-        with_clock(windowed.where("NOT is_marker"))
+        with_clock(batch.select("*", window_start))
         .groupBy("window_start", "geohash")
         .agg(
             F.count("*").alias("row_count"),
@@ -38,7 +45,7 @@ def _quality_counts(marked_batch: DataFrame, known_cells: Lookup) -> DataFrame:
         )
     )
     faults = attach(per_cell, known_cells).withColumn("unseen_cell_rows", F.expr("IF(known, 0, row_count)"))
-    messages = windowed.where("is_marker").selectExpr("window_start", "1L AS messages")
+    messages = first_deliveries.select(window_start, F.expr("1L AS messages"))
     return faults.drop("geohash", "known").unionByName(messages, allowMissingColumns=True).fillna(0)
 
 
@@ -47,32 +54,50 @@ def stream_quality_monitor(
 ) -> DataFrame:
     """Count redeliveries, bad targets, bad clocks and readings of unseen cells for each quarter hour of receipt."""
     folder = output_folder(spark, output_dir, "quality-monitor")
-    train_cells = read_train(spark, data_dir).selectExpr("geohash", "true AS known").distinct()
-    known_cells = Lookup.store(train_cells, ["geohash"])
+    if sorted_files(spark, f"{folder}/cells") is None:
+        write_sorted(read_train(spark, data_dir).select("geohash").distinct(), f"{folder}/cells", _BY_CELL)
+    cell_files = sorted_files(spark, f"{folder}/cells")
     amounts = ", ".join(f"{name} bigint" for name in ("row_count", "messages", *_FAULT_COUNTS))
-    counts = summed_table(spark, f"{folder}/counts", {"window_start": "timestamp"}, amounts)
+    counts = summed_table(spark, f"{folder}/counts", {"window_start": "timestamp"}, amounts, _BY_WINDOW)
 
     def add_counts(batch: DataFrame, batch_no: int) -> None:
-        counts.write(_quality_counts(batch, known_cells), batch_no)
+        cells = read_files(spark, files_holding(cell_files, batch, _BY_CELL), "geohash string")
+        known_cells = Lookup(cells.selectExpr("geohash", "true AS known"), ["geohash"], measure_bytes(cells))
+        counts.write(_quality_counts(batch, new_messages(batch, batch_no, folder), known_cells), batch_no)
 
-    run_stream(mark_new_messages(read_feed(spark, data_dir, pace)), add_counts, folder, pace)
+    run_stream(read_feed(spark, data_dir, pace), add_counts, folder, pace)
     duplicates = "row_count - messages AS duplicate_rows"
     return counts.read().selectExpr("window_start", "row_count", duplicates, *_FAULT_COUNTS)
 
 
+def drift_table(spark: SparkSession, output_dir: str) -> MergedTable:
+    """The findings of :func:`stream_drift_monitor`, which can be read while it runs."""
+
+    def latest(findings: DataFrame) -> DataFrame:
+        # An hour only ever gains rows, so its finding on the most rows is its latest.
+        return findings.groupBy(*_DRIFT_KEYS).agg(F.expr("max_by(struct(*), row_count) AS latest")).select("latest.*")
+
+    return MergedTable(spark, f"{output_dir}/drift", _DRIFT_SCHEMA, _DRIFT_KEYS, latest, _BY_WINDOW)
+
+
 def stream_drift_monitor(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
-    """For each hour of receipt and category column, the level whose share strays furthest from its share in train."""
+    """For each hour of receipt and category column, the level whose share strays furthest from its share in train.
+
+    Every batch brings the hours that it touches up to date in :func:`drift_table`.
+    """
     folder = output_folder(spark, output_dir, "drift-monitor")
     keys = {"window_start": "timestamp", "column_name": "string", "level": "string"}
-    counts = summed_table(spark, f"{folder}/counts", keys, "level_rows bigint")
+    counts = summed_table(spark, f"{folder}/counts", keys, "level_rows bigint", _BY_WINDOW)
+    drift = drift_table(spark, folder)
+    train_shares = TrainShares.fit(with_categories(read_train(spark, data_dir)), CATEGORY_COLUMNS)
 
-    def add_counts(readings: DataFrame, batch_no: int) -> None:
+    def update(readings: DataFrame, batch_no: int) -> None:
         counts.write(level_counts(readings, CATEGORY_COLUMNS, by=["window_start"]), batch_no)
+        touched_hours = checkpoint(counts.merge(counts.read_unmerged(readings, before=batch_no + 1)))
+        drift.write(train_shares.furthest_levels(touched_hours, by=["window_start"]), batch_no)
 
     feed = with_categories(read_feed(spark, data_dir, pace))
-    hourly = feed.select(_window_start(DRIFT_WINDOW).alias("window_start"), *CATEGORY_COLUMNS)
-    run_stream(hourly, add_counts, folder, pace)
-    train_shares = TrainShares.fit(with_categories(read_train(spark, data_dir)), CATEGORY_COLUMNS)
-    return train_shares.furthest_levels(checkpoint(counts.read()), by=["window_start"])
+    run_stream(feed.select(_window_start(DRIFT_WINDOW).alias("window_start"), *CATEGORY_COLUMNS), update, folder, pace)
+    return drift.read()

@@ -2,18 +2,26 @@
 
 import time
 from concurrent.futures import ThreadPoolExecutor
+from dataclasses import replace
+from functools import partialmethod
 from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame
 
+from cellcast.models.boosting import ENSEMBLE
+from cellcast.models.forecaster import Forecaster
 from cellcast.operators.corrections import delivered_versions
+from cellcast.operators.matrices import ForecastFeatures
 from cellcast.plans import ingestion, ingestion_sql
 from cellcast.runtime import small_table
 from cellcast.schema import FEED_SCHEMA
+from cellcast.sources import feature_store
 from cellcast.sources.batch_table import BatchTable, MergedTable
-from cellcast.sources.current_readings import RunningTotals, current_readings
+from cellcast.sources.current_readings import RunningTotals, current_readings, summed_table
+from cellcast.sources.sorted_files import read_files
+from cellcast.sources.tables import read_tagged, read_train
 from cellcast.streaming import current, enrichment, monitors, results_sql
 from cellcast.streaming.feed import Pace
 from tests.awkward import awkward_tables
@@ -36,16 +44,17 @@ LOADS = {
 @pytest.fixture
 def power_cut(monkeypatch):
     """Stop each job once, right after it has first written a batch 1 and before it can record that."""
-    write, stopped = BatchTable.write, set()
+    stopped = set()
 
-    def write_then_stop(table, rows, batch_no):
+    def write_then_stop(table, rows, batch_no=None, *, write):
         write(table, rows, batch_no)
         output_dir = table.path.partition("/output/")[0]
-        if batch_no == 1 and output_dir not in stopped:
+        if table.next_batch() == 2 and output_dir not in stopped:
             stopped.add(output_dir)
             raise RuntimeError("power cut")
 
-    monkeypatch.setattr(BatchTable, "write", write_then_stop)
+    for kind in (BatchTable, MergedTable):
+        monkeypatch.setattr(kind, "write", partialmethod(write_then_stop, write=kind.write))
 
 
 @pytest.mark.parametrize("job", [*STREAMS, *LOADS])
@@ -67,6 +76,75 @@ class TestStopAndResume:
         side_by_side(check, job)
 
 
+def test_a_stopped_forecast_stream_resumes_with_its_model(spark, tmp_path, power_cut):
+    feed = awkward_tables()["reading_feed"]
+    data_dir = write_tables(tmp_path, **{**awkward_tables(), "reading_feed": feed[:120]})
+    add_rows(data_dir, "reading_feed", feed[100:240])
+    options = f"{data_dir}/output", Pace(files_per_batch=1), ENSEMBLE.rescheduled(trees=2)
+    with pytest.raises(StreamingQueryException, match="power cut"):
+        enrichment.stream_forecast(spark, data_dir, *options)
+    add_rows(data_dir, "reading_feed", feed[200:])
+    messages = spark.read.parquet(f"{data_dir}/reading_feed.parquet").dropDuplicates(["message_id"])
+    in_batch = Forecaster.load(spark, f"{data_dir}/output/fitted").predict(messages)
+    expected = in_batch.select("message_id", "row_index", "prediction").toArrow()
+    add_rows(data_dir, "train_readings", [reading(10**6 + index, demand=1.0) for index in range(500)])
+    assert_same_rows(enrichment.stream_forecast(spark, data_dir, *options), expected)
+
+
+def test_merging_a_feed_again_writes_only_what_is_new(spark, tmp_path):
+    data_dir = write_tables(tmp_path, train_readings=[reading(0)], reading_feed=[message(2, 0), message(3, 1)])
+    readings = current_readings(spark, f"{tmp_path}/output/readings")
+    for _ in range(2):
+        ingestion.merge_corrections(spark, data_dir, f"{tmp_path}/output")
+    assert readings.next_batch() == 2
+    add_rows(data_dir, "reading_feed", [message(1, 0), message(4, 1)])
+    ingestion.merge_corrections(spark, data_dir, f"{tmp_path}/output")
+    assert [row.message_id for row in readings.read_batch(2).collect()] == [4]
+
+
+def test_drift_can_be_read_while_the_stream_runs(spark, tmp_path):
+    data_dir = write_tables(tmp_path, train_readings=[reading(0)], reading_feed=[message(1, 1, weather="Hail")])
+    with ThreadPoolExecutor(1) as pool:
+        watching = pool.submit(monitors.stream_drift_monitor, spark, data_dir, f"{tmp_path}/output", Pace("1 second"))
+        while not spark.streams.active and not watching.done():
+            time.sleep(0.1)
+        [query] = spark.streams.active
+        try:
+            query.processAllAvailable()
+            found = monitors.drift_table(spark, f"{tmp_path}/output").read().where("abs_diff_pct > 0").collect()
+        finally:
+            query.stop()
+    assert [(row.level, row.feed_pct) for row in found] == [("Hail", 100)]
+
+
+def test_a_batch_reads_as_little_of_a_store_that_is_ten_times_as_large(spark, tmp_path, as_if_large):
+    wanted = small_table(spark, [(3,), (700,), (701,), (2**62 + 1,)], "id bigint")
+    for size in (1000, 10_000):
+        table = MergedTable(spark, f"{tmp_path}/{size}", "id bigint", ["id"], DataFrame.distinct, "id")
+        table.write(spark.range(size))
+        found = table.read_unmerged(wanted, before=1)
+        assert sorted(row.id for row in found.collect()) == [3, 700, 701]
+        assert (len(found.inputFiles()), spark.read.parquet(*found.inputFiles()).count()) == (2, 500)
+
+
+def test_a_batch_opens_few_files_of_large_saved_lookups(spark, tmp_path, request, monkeypatch):
+    cells = [reading(index, geohash=f"qp{index:04}", demand=index / 4000) for index in range(4000)]
+    data_dir = write_tables(tmp_path, train_readings=cells)
+    features, batch = ForecastFeatures.fit(read_tagged(spark, data_dir)), read_train(spark, data_dir).limit(1)
+    expected = features.for_new_readings().apply(batch.selectExpr("*", "0 AS is_train")).drop("is_train").toArrow()
+    request.getfixturevalue("as_if_large")
+    feature_store.save_features(spark, features, f"{tmp_path}/fitted")
+    saved, opened = feature_store.SavedFeatures.load(spark, f"{tmp_path}/fitted"), []
+
+    def read_and_record(session, files, schema):
+        opened.extend(files)
+        return read_files(session, files, schema)
+
+    monkeypatch.setattr(feature_store, "read_files", read_and_record)
+    assert_same_rows(saved.apply(batch), expected)
+    assert 0 < len(opened) < sum(map(len, saved.files.values())) / 3
+
+
 def test_a_refresh_takes_in_only_the_days_that_gained_messages(spark, tmp_path):
     feed = [message(1, 0, demand=0.25), message(2, 1, minute=24 * 60)]
     data_dir = write_tables(tmp_path, train_readings=[reading(0)], reading_feed=feed)
@@ -130,26 +208,25 @@ def test_an_unfinished_batch_is_invisible_until_it_is_written_again(spark, tmp_p
     assert (table.batches(), table.read().count()) == ([0, 1], 5)
 
 
-def test_snapshots_change_nothing_but_what_is_read(spark, tmp_path):
+def test_compaction_changes_nothing_but_what_is_read(spark, tmp_path):
     schema = "name string, amount bigint"
-    table = MergedTable(
-        spark, str(tmp_path), schema, ["name"], lambda rows: rows.groupBy("name").sum().toDF("name", "amount"), 2
-    )
+    table = replace(summed_table(spark, str(tmp_path), {"name": "string"}, "amount bigint"), compaction_width=2)
     for batch in ([("a", 1), (None, 1)], [("a", 2), ("b", 5)], [(None, 4)]):
         table.write(small_table(spark, batch, schema))
     table.write(small_table(spark, [(None, 4)], schema), batch_no=2)
     assert dict(table.read().collect()) == {"a": 3, "b": 5, None: 5}
     assert dict(table.read(before=1).collect()) == {"a": 1, None: 1}
     read_folders = {Path(file).parts[-3:-1] for file in table.read().inputFiles()}
-    assert read_folders == {("snapshots", "batch=1"), ("changes", "batch=2")}
+    assert read_folders == {("compacted", "before=2"), ("changes", "batch=2")}
 
 
 def test_a_large_table_is_not_rewritten_for_a_few_changes(spark, tmp_path):
-    table = MergedTable(spark, str(tmp_path), "id bigint", ["id"], DataFrame.distinct, 2, few_keys_change=True)
-    for batch in (spark.range(100), spark.range(99, 101), spark.range(100, 102)):
+    table = MergedTable(spark, str(tmp_path), "id bigint", ["id"], DataFrame.distinct, "id", True, compaction_width=2)
+    for batch in (spark.range(100), *(spark.range(last - 2, last) for last in range(101, 106))):
         table.write(batch)
-    assert sorted(row.id for row in table.read().collect()) == list(range(102))
-    assert not (tmp_path / "snapshots").exists()
+    assert sorted(row.id for row in table.read().collect()) == list(range(105))
+    read_folders = {Path(file).parts[-3:-1] for file in table.read().inputFiles()}
+    assert ("changes", "batch=0") in read_folders and len(read_folders) <= 4
 
 
 def test_corrected_values_leave_no_residue_in_the_totals(spark, tmp_path):
