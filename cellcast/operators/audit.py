@@ -3,7 +3,7 @@
 from collections import defaultdict
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cellcast.functions.numbers import finite, nan_to_null, outside_unit_range, rounded_percentage
@@ -32,8 +32,20 @@ def row_counts(tables: Mapping[str, DataFrame], name_column: str) -> DataFrame:
     return union_named({name: table.selectExpr("count(*) AS row_count") for name, table in tables.items()}, name_column)
 
 
-def table_measures(table: DataFrame) -> DataFrame:
-    """(``measure``, ``amount``) for ``rows``, ``columns``, ``duplicate_rows`` and ``missing_values``.
+def table_shapes(tables: Mapping[str, DataFrame], name_column: str) -> DataFrame:
+    """The ``row_count``, ``column_count`` and ``null_count`` of each named table."""
+
+    def shape(table: DataFrame) -> DataFrame:
+        gaps = " + ".join(f"int({column} IS NULL)" for column in table.columns)
+        return table.selectExpr(
+            "count(*) AS row_count", f"{len(table.columns)} AS column_count", f"coalesce(sum({gaps}), 0) AS null_count"
+        )
+
+    return union_named({name: shape(table) for name, table in tables.items()}, name_column)
+
+
+def table_measures(table: DataFrame, **faults: Column) -> DataFrame:
+    """(``measure``, ``amount``) for ``rows``, ``columns``, ``duplicate_rows``, ``missing_values`` and ``faults``.
 
     A duplicate is each copy after the first of a row that is equal in all columns. Copies are counted before the
     shuffle, so a row that is repeated very often costs no more than any other.
@@ -43,26 +55,18 @@ def table_measures(table: DataFrame) -> DataFrame:
         without_nan(table)
         .groupBy(*table.columns)
         .agg(F.expr("count(*) AS _copies"))
+        .select("*", *(found.alias(f"_{name}") for name, found in faults.items()))
         .selectExpr(
             "coalesce(sum(_copies), 0) AS rows",
             f"{len(table.columns)}L AS columns",
             "coalesce(sum(_copies - 1), 0) AS duplicate_rows",
             f"coalesce(sum(_copies * ({gaps})), 0) AS missing_values",
+            *(f"coalesce(sum(_copies) FILTER (WHERE _{name}), 0) AS {name}" for name in faults),
         )
     )
     return totals.unpivot([], None, "measure", "amount")
 
 
-def target_measures(labelled: DataFrame) -> DataFrame:
-    """(``measure``, ``amount``) for rows without demand and rows with demand outside 0 to 1."""
-    demand = F.col("demand")
-    totals = labelled.agg(
-        F.count_if(nan_to_null(demand).isNull()).alias("target_missing"),
-        F.count_if(outside_unit_range(demand)).alias("target_out_of_range"),
-    )
-    return totals.unpivot([], None, "measure", "amount")
-
-
 def unseen_cells(train: DataFrame, test: DataFrame) -> DataFrame:
     """The raw geohashes of test that train lacks, with their ``test_rows``. Null is a value like any other."""
     cells = train.selectExpr("geohash", "true AS in_train").union(test.selectExpr("geohash", "false AS in_train"))
@@ -77,8 +81,9 @@ def unseen_cells(train: DataFrame, test: DataFrame) -> DataFrame:
 def raw_measures(train: DataFrame, test: DataFrame, submission: DataFrame) -> DataFrame:
     """(``table_name``, ``measure``, ``amount``): the table measures of all three, target quality and unseen cells."""
     unseen = unseen_cells(train, test).selectExpr("'unseen_geohashes' AS measure", "count(*) AS amount")
+    missing, out_of_range = nan_to_null(F.col("demand")).isNull(), outside_unit_range(F.col("demand"))
     measures = {
-        "train_readings": table_measures(train).unionByName(target_measures(train)),
+        "train_readings": table_measures(train, target_missing=missing, target_out_of_range=out_of_range),
         "test_readings": table_measures(test).unionByName(unseen),
         "submission_draft": table_measures(submission),
     }

@@ -8,32 +8,47 @@ from cellcast.operators.cleaning import Cleaner, parse_and_fill_lanes
 from cellcast.operators.distribution import DemandSeries, box_stats
 from cellcast.operators.parsing import parse_readings
 from cellcast.operators.reshape import train_rows
-from cellcast.runtime import materialize, output_folder, spread
-from cellcast.sources.tables import Source, load_tagged, read_tagged, read_test, read_train, save_reports
+from cellcast.runtime import concurrently, materialize, output_folder, spread
+from cellcast.sources.tables import Source, load_tagged, read_tagged, read_test, read_train, save_reports, save_table
 
 
-def run_exploration(spark: SparkSession, train: Source, test: Source, output_dir: str) -> dict[str, DataFrame]:
-    """Clean raw readings once, save the 13 exploration reports as tables, and return them by name."""
+def run_exploration(
+    spark: SparkSession, train: Source, test: Source, output_dir: str, cleaner: Cleaner | None = None
+) -> dict[str, DataFrame]:
+    """Clean raw readings once, save the 13 exploration reports as tables, and return them by name.
+
+    Reports that follow from others are derived from the saved ones. A fitted ``cleaner`` saves that fit.
+    """
     tagged = load_tagged(spark, train, test)
-    cleaned = materialize(Cleaner.fit(train_rows(tagged)).apply(spread(tagged)))
+    cleaned = materialize((cleaner or Cleaner.fit(train_rows(tagged))).apply(spread(tagged)))
     labelled = train_rows(cleaned)
-    series = DemandSeries.measure(labelled)
-    reports = {
+
+    def cell_reports() -> dict[str, DataFrame]:
+        cells = save_table(summaries.cell_summary(labelled), output_dir, "geo_summary")
+        series = DemandSeries.measure(labelled, cells)
+        derived = {
+            "demand_histograms": series.histograms,
+            "demand_density": series.densities,
+            "top_locations": lambda: summaries.busiest_cells(cells),
+        }
+        return {"geo_summary": cells, **save_reports(spark, derived, output_dir)}
+
+    def correlation_reports() -> dict[str, DataFrame]:
+        matrix = save_table(correlation.correlation_matrix(labelled), output_dir, "correlation_matrix")
+        ranked = save_table(correlation.target_row(matrix), output_dir, "target_correlation")
+        return {"correlation_matrix": matrix, "target_correlation": ranked}
+
+    others = {
         "demand_box_stats": lambda: box_stats(labelled),
         "category_mean_interval": lambda: bootstrap.mean_intervals(labelled),
-        "demand_histograms": series.histograms,
-        "demand_density": series.densities,
         "demand_by_slot": lambda: summaries.demand_by_slot(labelled),
         "demand_by_hour": lambda: summaries.demand_by_hour(labelled),
         "demand_by_day_slot": lambda: summaries.demand_by_day_slot(labelled),
         "demand_by_category": lambda: summaries.demand_by_category(labelled),
-        "geo_summary": lambda: summaries.cell_summary(labelled),
-        "top_locations": lambda: summaries.top_locations(labelled),
-        "correlation_matrix": lambda: correlation.correlation_matrix(labelled),
-        "target_correlation": lambda: correlation.target_correlations(labelled),
         "distribution_drift": lambda: drift.distribution_drift(cleaned),
     }
-    return save_reports(spark, reports, output_dir)
+    saved = concurrently(spark, cell_reports, correlation_reports, lambda: save_reports(spark, others, output_dir))
+    return {name: report for reports in saved for name, report in reports.items()}
 
 
 def explore_demand(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -53,7 +68,8 @@ def _cleaned_train(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def demand_by_slot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean, median and count of demand for each 15-minute slot of the day."""
-    return summaries.demand_by_slot(_parsed_train(spark, data_dir))
+    # Exact medians take several passes, so the clocks are parsed once and stored.
+    return summaries.demand_by_slot(materialize(_parsed_train(spark, data_dir).select("time_index", "demand")))
 
 
 def demand_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -149,7 +149,7 @@ DISTRIBUTION_DRIFT_SQL = f"""
            round_even(abs(train_share - test_share), 0) / 100 AS abs_diff_pct
     FROM shares QUALIFY rank_no <= 15"""
 
-_REPORT_ROWS = {
+REPORT_ROWS = {
     "demand_histograms": HISTOGRAMS_SQL,
     "demand_density": DENSITIES_SQL,
     "demand_box_stats": BOX_STATS_SQL,
@@ -166,5 +166,5 @@ _REPORT_ROWS = {
 }
 
 REPORT_SIZES_SQL = " UNION ALL ".join(
-    f"SELECT '{report}' AS report, count(*) AS row_count FROM ({rows})" for report, rows in _REPORT_ROWS.items()
+    f"SELECT '{report}' AS report, count(*) AS row_count FROM ({rows})" for report, rows in REPORT_ROWS.items()
 )

@@ -1,17 +1,14 @@
 """Feature jobs: encodings, folds, demand history and the two matrices."""
 
-from dataclasses import dataclass
-
 from pyspark.sql import DataFrame, SparkSession
 
 from cellcast.operators import encoding, folds, history, matrices
-from cellcast.operators.audit import null_report, without_nan
+from cellcast.operators.audit import without_nan
 from cellcast.operators.cleaning import parse_and_fill_lanes
-from cellcast.operators.correlation import target_correlations
 from cellcast.operators.parsing import parse_readings, with_coordinates
-from cellcast.operators.reshape import TrainTest, forecast_rows, split_by_origin, train_rows, union_tagged
+from cellcast.operators.reshape import forecast_rows, split_by_origin, train_rows, union_tagged
 from cellcast.plans.cleaning import ROW_KEY
-from cellcast.runtime import concurrently, materialize, output_folder, spread
+from cellcast.runtime import output_folder, spread
 from cellcast.schema import (
     CATEGORICAL_FEATURES,
     FIT_DAY,
@@ -28,9 +25,7 @@ from cellcast.schema import (
     VALIDATION_DAY,
 )
 from cellcast.sources.csv_files import write_csv
-from cellcast.sources.tables import Source, load_tagged, read_tagged, read_test, read_train, save_table, save_tables
-
-RELEVANT_FEATURES = 30
+from cellcast.sources.tables import read_tagged, read_test, read_train, save_tables
 
 
 def _parsed(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -151,37 +146,6 @@ def write_feature_list(spark: SparkSession, folder: str) -> None:
     write_csv(names, folder, "features")
 
 
-@dataclass(frozen=True)
-class Preparation:
-    """The stored 45-feature ``matrix`` with its tag, the ``exported`` train and test tables and their ``nulls``."""
-
-    matrix: DataFrame
-    exported: TrainTest
-    nulls: DataFrame
-
-
-def run_preparation(spark: SparkSession, train: Source, test: Source, output_dir: str) -> Preparation:
-    """Build the training-ready matrix from raw readings, and export it as CSV with its metadata and a null report."""
-    tagged = load_tagged(spark, train, test)
-    matrix = materialize(matrices.TrainingFeatures.fit(tagged).apply(spread(tagged)))
-    exported = split_by_origin(matrix.drop("demand_log1p"))
-    metadata = matrices.feature_metadata(spark, TRAINING_FEATURES)
-    nulls, *_ = concurrently(
-        spark,
-        lambda: save_table(null_report(exported._asdict(), len(matrix.columns)), output_dir, "nulls"),
-        lambda: write_csv(exported.train, output_dir, "train_matrix"),
-        lambda: write_csv(exported.test, output_dir, "test_matrix"),
-        lambda: write_csv(metadata, output_dir, "feature_types"),
-    )
-    return Preparation(matrix, exported, nulls)
-
-
-def prepare_training_data(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Run the whole preparation, and return the tagged 45-feature matrix."""
-    folder = output_folder(spark, output_dir, "training-data")
-    return run_preparation(spark, read_train(spark, data_dir), read_test(spark, data_dir), folder).matrix
-
-
 def feature_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 45 training-ready features in order, with their type, the nulls left and their range in train and test."""
     tagged = read_tagged(spark, data_dir)
@@ -191,6 +155,4 @@ def feature_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
 def feature_relevance(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 30 features of the training-ready matrix that correlate most strongly with demand."""
     tagged = read_tagged(spark, data_dir)
-    matrix = matrices.TrainingFeatures.fit(tagged).apply(spread(train_rows(tagged)))
-    ranked = target_correlations(matrix, TRAINING_FEATURES, count=RELEVANT_FEATURES)
-    return ranked.select("rank_no", "feature", "correlation")
+    return matrices.most_relevant(matrices.TrainingFeatures.fit(tagged).apply(spread(train_rows(tagged))))

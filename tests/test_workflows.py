@@ -26,13 +26,13 @@ def study(spark, csv_options, tmp_path_factory):
     for earlier in ("forecast/submission.csv", "preparation/train_matrix.csv"):
         (output / earlier).mkdir(parents=True)
         (output / earlier / "part-99999.csv").write_text("Index,demand\n-1,0.5\n")
-    cli.main(["study", *csv_options.values(), f"--output={output}", "--quick", "--trees=2"])
+    cli.main(["study", *csv_options.values(), f"--output={output}", "--trees=2"])
     return output
 
 
 def test_the_manifest_lists_every_output(study):
     manifest = pd.read_parquet(study / "manifest")
-    assert manifest.stage.value_counts().to_dict() == {"exploration": 13, "forecast": 7, "audit": 6, "preparation": 3}
+    assert manifest.stage.value_counts().to_dict() == {"exploration": 13, "forecast": 8, "audit": 6, "preparation": 11}
     assert list(manifest.output[manifest.row_count == 0]) == ["submission_problems"]
     for row in manifest[manifest.stage.isin(["audit", "exploration"])].itertuples():
         assert len(pd.read_parquet(study / row.stage / row.output)) == row.row_count
