@@ -7,9 +7,20 @@ from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cellcast.models.boosting import FULL_ENSEMBLE, QUICK_ENSEMBLE, Ensemble
+from cellcast.models.boosting import ENSEMBLE, Ensemble
 from cellcast.operators.audit import row_counts
-from cellcast.plans import audit, cleaning, exploration, features, ingestion, modeling, scoring, study
+from cellcast.plans import (
+    audit,
+    cleaning,
+    exploration,
+    features,
+    ingestion,
+    modeling,
+    preparation,
+    retraining,
+    scoring,
+    study,
+)
 from cellcast.schema import FIT_DAY, SUBMISSION_SCHEMA, TEST_SCHEMA, TRAIN_SCHEMA, VALIDATION_DAY
 from cellcast.session import build_session
 from cellcast.sources.deliveries import read_deliveries
@@ -17,7 +28,8 @@ from cellcast.sources.tables import load, save_table
 from cellcast.streaming import current, enrichment, monitors
 from cellcast.streaming.feed import Pace
 
-_JOB_MODULES = (ingestion, audit, cleaning, exploration, features, modeling, scoring, current, enrichment, monitors)
+_BATCH_MODULES = (ingestion, audit, cleaning, exploration, features, preparation, modeling, retraining, scoring)
+_JOB_MODULES = (*_BATCH_MODULES, current, enrichment, monitors)
 _SHOWN_ROWS = 30
 
 # A command returns the tables to print, by title.
@@ -37,8 +49,7 @@ def jobs() -> dict[str, Callable[..., DataFrame]]:
 
 
 def _boosters(options: argparse.Namespace) -> Ensemble:
-    chosen = QUICK_ENSEMBLE if options.quick else FULL_ENSEMBLE
-    return chosen.rescheduled(trees=options.trees, rate=options.rate)
+    return ENSEMBLE.rescheduled(trees=options.trees, rate=options.rate)
 
 
 def _ingest(spark: SparkSession, options: argparse.Namespace) -> Shown:
@@ -60,8 +71,8 @@ def _explore(spark: SparkSession, options: argparse.Namespace) -> Shown:
 
 
 def _prepare(spark: SparkSession, options: argparse.Namespace) -> Shown:
-    """Export the training-ready matrices as CSV."""
-    return {"nulls": features.run_preparation(spark, options.train, options.test, options.output).nulls}
+    """Export the training-ready matrices as CSV, and save the record of each stage."""
+    return {"record": preparation.run_recorded_preparation(spark, options.train, options.test, options.output)}
 
 
 def _forecast(spark: SparkSession, options: argparse.Namespace) -> Shown:
@@ -104,8 +115,7 @@ def _parser() -> argparse.ArgumentParser:
         for path in (*paths, "output"):
             subparser.add_argument(f"--{path}", required=True, help=_PATHS[path])
         if trains:
-            subparser.add_argument("--quick", action="store_true", help="train few, shallower trees at a higher rate")
-            subparser.add_argument("--trees", type=int, help="number of trees per booster")
+            subparser.add_argument("--trees", type=int, help="most trees per booster; the data may choose fewer")
             subparser.add_argument("--rate", type=float, help="learning rate")
         return subparser
 

@@ -6,18 +6,20 @@ from functools import partial
 import numpy as np
 import pytest
 from pyspark.ml.regression import GBTRegressionModel
+from pyspark.sql import functions as F
 
 from cellcast.models import ensemble
-from cellcast.models.boosting import FULL_ENSEMBLE, QUICK_ENSEMBLE, Booster, fit_boosters
+from cellcast.models.boosting import ENSEMBLE, Booster, fit_boosters
 from cellcast.models.linear import LinearModel
 from cellcast.models.selection import cross_validate, staged_rmse
-from cellcast.models.training import predict, with_vector
-from cellcast.plans import features_sql, modeling
-from cellcast.schema import FORECAST_FEATURES
+from cellcast.models.training import TrainingSet, predict, with_vector
+from cellcast.plans import features_sql, ingestion, modeling, retraining
+from cellcast.plans.cleaning_sql import CLEANED_ROWS_SQL
+from cellcast.schema import FORECAST_FEATURES, TRAINING_FEATURES
 from cellcast.streaming import enrichment, results_sql
-from tests.support import assert_same_rows, run_sql
+from tests.support import assert_same_rows, by_key, reading, run_sql, write_tables
 
-TINY = Booster("prediction", trees=4, rate=0.5, max_depth=2)
+TINY = Booster("prediction", trees=4, rate=0.5, max_depth=2, stops_early=False)
 
 
 def rmse(prediction, demand):
@@ -68,7 +70,7 @@ def check_importance(result, data_dir):
 def check_search(result, data_dir):
     rows = labelled_rows(data_dir)
     assert sorted(zip(result.max_depth, result.min_leaf_rows)) == [(4, 3), (4, 20), (6, 3), (6, 20), (8, 3), (8, 20)]
-    assert result.best_round.between(1, QUICK_ENSEMBLE.plain.trees).all()
+    assert result.best_round.between(1, ENSEMBLE.plain.trees - 1).all()
     assert list(result.rmse[result.is_best == 1]) == [result.rmse.min()]
     assert result.rmse.min() <= 0.9 * rmse(rows[rows.day == 48].demand.mean(), rows[rows.day == 49].demand)
 
@@ -146,8 +148,82 @@ def test_staged_errors_equal_those_of_shorter_models(curve):
     assert staged_rmse(models[-1], with_vector(curve, ["x", "blank"]), trees_per_pass=2) == pytest.approx(expected)
 
 
+def test_a_later_tree_moves_the_prediction_by_the_rate_times_the_residual(spark):
+    rows = spark.range(4).selectExpr("id AS row_index", "id DIV 2 AS a", "id % 2 AS b", "0.2D * (id + 1) AS demand")
+    # The first stump splits on a and gives 0.3 or 0.7. The second splits on b, and finds residuals of -0.1 and 0.1.
+    models = fit_boosters(rows, ["a", "b"], replace(TINY, trees=2, rate=0.1, max_depth=1))
+    assert list(predict(rows, ["a", "b"], *models).toPandas().prediction) == pytest.approx([0.29, 0.31, 0.69, 0.71])
+
+
+def test_the_data_choose_the_number_of_trees(curve):
+    booster, noise = replace(TINY, trees=500, stops_early=True), curve.withColumn("demand", F.hash("row_index") / 2**31)
+    signal_trees, noise_trees = (booster.settled(TrainingSet.build(rows, ["x"])).trees for rows in (curve, noise))
+    assert noise_trees <= 3 < signal_trees < 500
+
+
+@pytest.mark.parametrize(
+    ("job", "booster", "label"),
+    [
+        (modeling.boost_deep, ENSEMBLE.deep, 0.5),
+        (modeling.boost_sampled, ENSEMBLE.sampled, 0.5),
+        (modeling.boost_plain, ENSEMBLE.plain, 0.5),
+        (modeling.boost_log_target, ENSEMBLE.plain, np.log1p(0.5)),
+    ],
+)
+def test_each_job_fits_its_own_booster_on_its_own_label(spark, monkeypatch, job, booster, label):
+    columns = [f"0 AS {name}" for name in {*FORECAST_FEATURES, *TRAINING_FEATURES} - {"day"}]
+    matrix = spark.range(20).selectExpr(
+        "id AS row_index", "48 + id % 2 AS day", "0.5D AS demand", "log1p(demand) AS demand_log1p", *columns
+    )
+    fit, fitted = Booster.fit, []
+
+    def record_and_fit(settings, training):
+        fitted.append((replace(settings, name=booster.name), training.mean_label))
+        return fit(settings, training)
+
+    monkeypatch.setattr(Booster, "fit", record_and_fit)
+    monkeypatch.setattr(modeling, "_holdout_matrix", lambda *_: matrix)
+    assert [row.prediction for row in job(spark, "unused").collect()] == pytest.approx([0.5] * 10)
+    assert fitted == [(booster, pytest.approx(label))]
+
+
+def test_retraining_keeps_every_version_and_activates_the_better_one(spark, small_dir, tmp_path):
+    rows = by_key(retraining.retrain_and_promote(spark, small_dir, str(tmp_path)), "model")
+    current = ingestion.merge_corrections(spark, small_dir, str(tmp_path)).where("abs(demand) < double('inf')")
+    checked, best = current.where("day_no = 51"), min(rows.values(), key=lambda row: row.rmse)
+    assert rows["incumbent"].fit_rows == len(labelled_rows(small_dir))
+    assert rows["challenger"].fit_rows == current.where("day_no < 51").count()
+    assert all(row.rmse <= 0.9 * row.baseline_rmse and row.is_active == (row is best) for row in rows.values())
+    assert retraining.active_forecaster(spark, str(tmp_path)).errors(checked) == pytest.approx(best[1:-1])
+
+    nothing_to_fit = by_key(retraining.retrain_and_promote(spark, small_dir, str(tmp_path), check_day=0), "model")
+    assert nothing_to_fit["incumbent"][1:] == (best.fit_rows, 0, None, None, None, None, 1)
+    assert nothing_to_fit["challenger"][1:] == (0, 0, None, None, None, None, 0)
+    assert sorted(folder.name for folder in (tmp_path / "versions").iterdir()) == ["0", "1"]
+
+
+def test_the_series_forecast_beats_each_cells_mean(spark, medium_dir):
+    statement = f"""
+        WITH readings AS (FROM ({CLEANED_ROWS_SQL}) WHERE demand IS NOT NULL AND timestamp_invalid = 0)
+        SELECT sqrt(avg((prediction - demand) ** 2) / avg((mean - demand) ** 2))
+        FROM readings JOIN forecast USING (geohash, time_index)
+        JOIN (SELECT geohash, avg(demand) AS mean FROM readings WHERE day_no < 49 GROUP BY ALL) USING (geohash)
+        WHERE day_no = 49"""
+    forecast = modeling.forecast_cell_series(spark, medium_dir).toArrow()
+    assert run_sql(medium_dir, statement, forecast=forecast)[0][0].as_py() <= 0.8
+
+
+def test_the_series_forecast_uses_only_sound_readings_of_earlier_days(spark, tmp_path):
+    series = [reading(0, demand=0.1), reading(1, demand=0.3), reading(2, day_no=-(2**31), clock="9:0", demand=0.2)]
+    unused = [{"day_no": 49}, {"day_no": None}, {"clock": "25:0"}, {"clock": "x"}, {"geohash": "new", "demand": None}]
+    data_dir = write_tables(tmp_path, train_readings=series + [reading(9 + i, **each) for i, each in enumerate(unused)])
+    rows = sorted(modeling.forecast_cell_series(spark, data_dir).collect())
+    assert list(map(tuple, rows)) == [("qp02z1", slot, 2, pytest.approx(0.2)) for slot in range(96)]
+    assert modeling.forecast_cell_series(spark, write_tables(tmp_path / "empty")).isEmpty()
+
+
 def test_deep_trees_keep_to_their_number_of_leaves(curve):
-    [model] = fit_boosters(curve, ["x"], replace(FULL_ENSEMBLE.deep, trees=2, max_leaves=8, min_leaf_rows=1))
+    [model] = fit_boosters(curve, ["x"], replace(ENSEMBLE.deep, trees=2, max_leaves=8, min_leaf_rows=1))
     assert all(2 < (tree.numNodes + 1) / 2 <= 8 for tree in model.trees)
 
 
@@ -160,14 +236,29 @@ def test_a_sampled_model_ignores_the_layout_of_its_rows(curve):
 
 def test_degenerate_splits(curve):
     assert cross_validate(curve, ["x"], TINY).isEmpty()
-    without_validation_day = ensemble.validate(curve, ["x"], [TINY, replace(TINY, name="other")])
-    assert without_validation_day.weights == {"prediction": 0.5, "other": 0.5}
+    boosters = [replace(TINY, name=name) for name in "abc"]
+    without_validation_day = ensemble.validate(TrainingSet.build(curve, ["x"]), curve, ["x"], boosters)
+    assert without_validation_day.weights == {"a": 0.32, "b": 0.34, "c": 0.34}
+    assert fit_boosters(curve.limit(1), ["x"], ENSEMBLE.plain)[0].getNumTrees == 1
     with pytest.raises(ValueError, match="no labelled readings"):
         fit_boosters(curve.limit(0), ["x"], TINY)
 
 
-@pytest.mark.parametrize("max_vector_levels", [1000, 10], ids=["in one vector", "in tables"])
-def test_the_linear_model_learns_an_effect_per_level(spark, max_vector_levels):
+def test_the_linear_model_reaches_least_squares_or_says_so(spark):
+    rows = spark.range(2000).selectExpr(
+        "sin(id) AS x",
+        "x + 0.1 * cos(3 * id) AS twin",
+        "int(sqrt(id)) AS cell",
+        "0.5 + 0.1 * twin + 0.2 * cos(cell) + hash(id) / 3e10 AS demand",
+    )
+    scored = LinearModel.fit(rows, ["x", "twin"], ["cell"], penalty=0).predict(rows).toPandas()
+    design = np.column_stack([scored.x, scored.twin, np.eye(45)[scored.cell]])
+    assert np.abs(design @ np.linalg.lstsq(design, scored.demand)[0] - scored.prediction).max() < 1e-4
+    with pytest.raises(RuntimeError, match="not converged"):
+        LinearModel.fit(rows, ["x", "twin"], ["cell"], max_steps=2)
+
+
+def test_the_linear_model_learns_an_effect_per_level(spark):
     rows = spark.range(3000).selectExpr(
         "sin(id) AS x",
         "5 AS constant",
@@ -175,7 +266,7 @@ def test_the_linear_model_learns_an_effect_per_level(spark, max_vector_levels):
         "int(id % 7) AS road",
         "0.4 + 0.1 * x + 0.2 * cos(7 * cell) + IF(road = 3, 0.2, 0) AS demand",
     )
-    model = LinearModel.fit(rows, ["x", "constant"], ["cell", "road"], max_vector_levels=max_vector_levels)
+    model = LinearModel.fit(rows, ["x", "constant"], ["cell", "road"])
     scored = model.predict(rows.selectExpr("* EXCEPT (constant)", "-80 AS constant")).toPandas()
     assert rmse(scored.prediction, scored.demand) < 0.01
 
