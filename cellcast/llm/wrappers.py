@@ -18,8 +18,10 @@ from cellcast.llm.html_tokens import TEXT, Element
 # Text counts as part of the template once this many pages with different content all have it.
 _WITNESSES = 3
 
-# Template text stands at the ends of a repeated group, so this many texts from each end are compared.
+# Template text stands at the ends of a repeated group, so this many texts from each end are compared. A few articles
+# may share a line by chance, so it takes more pages to call one of their paragraphs template text.
 _TEXTS_PER_END = 8
+_PAGES_FOR_PARAGRAPHS = 10
 
 # Sites with random class names have endless tags. The rarest are dropped, and are learned anew from a page with them.
 MAX_NODES = 2000
@@ -124,7 +126,8 @@ class Wrapper:
     def template_chars(self) -> int:
         """How much of a slot's text is fixed. A repeated slot that is mostly fixed holds copies of one article."""
         fixed = self.pages * sum(self.shared.values()) if len(self.witnesses) == _WITNESSES else 0
-        return 0 if self.matches > self.pages and self.chars / 2 < fixed < self.chars else fixed
+        is_doubtful = fixed < self.chars and (fixed > self.chars / 2 or self.pages < _PAGES_FOR_PARAGRAPHS)
+        return 0 if is_doubtful else fixed
 
     def is_template(self, text: str) -> bool:
         """Whether the site prints this text in this slot on every page."""
