@@ -5,13 +5,15 @@ import random
 from itertools import combinations
 
 import numpy as np
+import pyarrow.parquet as pq
 
-from cellcast.llm import chosen_path, queries
+from cellcast.llm import chosen_path, queries, queries_sql
 from cellcast.llm.chosen_path import jaccard_join, runs_for_recall
 from cellcast.llm.components import connected_components
 from cellcast.llm.subspace_join import cosine_join
 from cellcast.runtime import small_table
 from tests.llm.support import classes_of, documents, embeddings, odd_rows
+from tests.support import assert_same_rows, run_sql
 
 
 def found_classes(join):
@@ -69,8 +71,9 @@ def test_a_higher_recall_takes_more_runs():
 
 
 def test_the_text_job_matches_all_pairs(spark, small_dir, sample_docs):
-    found = {row.doc_id: row[1:] for row in queries.near_duplicate_texts(spark, small_dir).collect()}
-    assert found == classes_of(*jaccard_links(sample_docs))
+    found, table = queries.near_duplicate_texts(spark, small_dir), pq.read_table(f"{small_dir}/documents.parquet")
+    assert {row.doc_id: row[1:] for row in found.collect()} == classes_of(*jaccard_links(sample_docs))
+    assert_same_rows(found, run_sql(small_dir, queries_sql.TEXT_CLASSES_SQL, documents=table))
 
 
 def test_cosine_join_of_odd_rows_crowds_and_borderline_pairs(spark):
@@ -90,9 +93,14 @@ def test_cosine_join_of_odd_rows_crowds_and_borderline_pairs(spark):
     assert found_classes(join) == classes_of(range(-len(unusable), len(matrix)), links)
 
 
-def test_the_vector_job_keeps_unrelated_vectors(spark, small_dir):
-    rows = queries.near_duplicate_vectors(spark, small_dir).collect()
-    assert sorted(map(tuple, rows)) == [(vec_id, 0, vec_id, True) for vec_id in range(500)]
+def test_the_vector_job_matches_all_pairs(spark, small_dir, tmp_path):
+    # The sample vectors are unrelated, so each gets a shifted twin whose cosine lies near the threshold.
+    sample = spark.read.parquet(f"{small_dir}/embeddings.parquet")
+    twins = sample.selectExpr("vec_id + 1000", "transform(embedding, x -> float(x + 0.041))", "label + 1")
+    sample.union(twins).write.parquet(f"{tmp_path}/embeddings.parquet")
+    expected = run_sql(small_dir, queries_sql.VECTOR_CLASSES_SQL, embeddings=sample.union(twins).toArrow())
+    assert 550 < sum(expected["kept"].to_pylist()) < 950
+    assert_same_rows(queries.near_duplicate_vectors(spark, str(tmp_path)), expected)
 
 
 def test_empty_tables_give_no_classes(spark):
