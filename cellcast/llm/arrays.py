@@ -87,8 +87,9 @@ def regroup(lists: pa.Array, offsets: np.ndarray) -> pa.Array:
 def map_chunks(texts: pa.Array, convert: Callable[[pa.Array], pa.Array]) -> pa.Array:
     """Cut texts into chunks, have the distinct chunks converted to lists, and join the lists of each text.
 
-    A chunk is mostly a word with the white space before it. Cuts lie before white space that follows a visible
-    character and before a space that precedes one, where none of the supported tokenizers joins anything.
+    A chunk is mostly a word with the white space before it. Cuts lie where no supported tokenizer joins anything:
+    before white space that follows a visible character, before a space that precedes one, and before a comma or full
+    stop that follows a small letter.
     """
     chunks, offsets = _cut_into_chunks(texts)
     pa.default_memory_pool().release_unused()
@@ -100,20 +101,25 @@ def _cut_into_chunks(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
     visible, space = (data > 0x20) & (data < 0x7F), data == 0x20
     is_cut = np.zeros(len(data) + 1, bool)
     is_cut[1:-1] = visible[:-1] & (space | (data == 0x0A))[1:]
+    is_cut[1:-1] |= ((data >= ord("a")) & (data <= ord("z")))[:-1] & ((data == ord(",")) | (data == ord(".")))[1:]
     is_cut[:-2] |= space[:-1] & visible[1:]
     is_cut[offsets] = True
     cuts = np.flatnonzero(is_cut)
     return binary_runs(data, cuts).dictionary_encode(), np.searchsorted(cuts, offsets)
 
 
-def map_pieces(texts: pa.Array, split: Callable[[str], list[str]], convert: Callable[[pa.Array], pa.Array]) -> pa.Array:
-    """Like :func:`map_chunks`, for the pieces that ``split`` makes of each text."""
-    pieces, offsets = [], [0]
-    for text in texts.to_numpy(zero_copy_only=False):
+def map_pieces(
+    texts: pa.Array, only_piece: pa.Array, split: Callable[[str], list[str]], convert: Callable[[pa.Array], pa.Array]
+) -> pa.Array:
+    """Like :func:`map_chunks`, for the ``only_piece`` of each text, or where that is null for those of ``split``."""
+    needs_split, pieces, ends = only_piece.is_null().to_numpy(zero_copy_only=False), [], [0]
+    for text in texts.filter(needs_split).to_numpy(zero_copy_only=False):
         pieces += split(text)
-        offsets.append(len(pieces))
-    encoded = pa.array(pieces, pa.large_string()).dictionary_encode()
-    return regroup(convert(encoded.dictionary).take(encoded.indices), np.array(offsets))
+        ends.append(len(pieces))
+    encoded = pa.concat_arrays([pa.array(pieces, texts.type), only_piece.drop_null()]).dictionary_encode()
+    offsets = np.append(ends[:-1], np.arange(len(pieces), len(encoded) + 1)).astype(np.int64)
+    places = np.where(needs_split, np.cumsum(needs_split), needs_split.sum() + np.cumsum(~needs_split)) - 1
+    return regroup(convert(encoded.dictionary).take(encoded.indices), offsets).take(places)
 
 
 def replace_lists(lists: pa.Array, where: np.ndarray, others: pa.Array) -> pa.Array:

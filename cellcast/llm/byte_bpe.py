@@ -25,6 +25,9 @@ from cellcast.llm.merges import NO_TOKEN, Merges, read_vocabulary_file
 # The pattern whose matches are encoded separately, as published with the rank files.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+# Most chunks are one word of these letters, which a whole batch can be tested for without the pattern.
+LATIN_WORD = "[A-Za-zÀ-ÖØ-öø-ÿ]+"
+
 # The input symbol that ends a piece or a stream.
 END = 2**31 - 1
 
@@ -180,9 +183,13 @@ class ByteBpe:
     def _decoder(self) -> StreamDecoder:
         return StreamDecoder(self.merges.spellings)
 
+    def _encode_chunks(self, chunks: pa.Array) -> pa.Array:
+        words = pc.if_else(pc.match_substring_regex(chunks, f"^ ?{LATIN_WORD}$"), chunks, None)
+        return map_pieces(chunks, words, _split, self._encoder)
+
     def encode_texts(self, texts: pa.Array) -> pa.Array:
         """The ids of each text of a batch."""
-        return map_chunks(texts, lambda chunks: map_pieces(chunks, _split, self._encoder))
+        return map_chunks(texts, self._encode_chunks)
 
     def encode(self, docs: DataFrame, text_col: str = "text", keep: Sequence[str] = ("doc_id",)) -> DataFrame:
         """The ``keep`` columns and ``ids``, the token ids of each whole text, without a shuffle.

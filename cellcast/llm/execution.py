@@ -117,6 +117,8 @@ def map_texts(
             for part in text_slices(batch, "text", slice_bytes):
                 computed = record_batch(compute(part["text"]), schema)
                 yield pa.RecordBatch.from_arrays([*part.columns[1:], *computed.columns], outputs.names)
+                # Workers are reused, and what Arrow's pool keeps for itself is lost to the next operator.
+                pa.default_memory_pool().release_unused()
 
     return inputs.mapInArrow(run, outputs).toDF(*kept, *results.names)
 

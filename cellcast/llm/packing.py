@@ -27,7 +27,7 @@ _ID_BYTES = 4
 _PIECE_FIELDS = "start long, length long, doc_tokens long, ids binary"
 PIECE_SCHEMA = f"doc_id long, {_PIECE_FIELDS}, sequence_id long, offset long"
 
-# The share by which the window count rises after an overflow.
+# The share of spare windows to start with, and by which the count rises after an overflow.
 _GROWTH = 0.004
 
 # A window is its load and the positions of its pieces.
@@ -59,13 +59,13 @@ def difference(lengths: Sequence[int], count: int) -> list[Window]:
 def fill_windows(lengths: np.ndarray, capacity: int) -> np.ndarray:
     """Give each length the number of a window, so that few windows are used and none exceeds ``capacity``.
 
-    Differencing starts with as few windows as the total allows. Whenever a window exceeds the capacity, and cannot
-    trade its way below it, the count rises and differencing starts again.
+    Differencing starts with barely more windows than the total needs. Whenever a window exceeds the capacity, and
+    cannot trade its way below it, the count rises and differencing starts again.
     """
     order = np.argsort(lengths, kind="stable")
     partial = order[lengths[order] < capacity]
     rising, windows = lengths[partial], np.empty(len(partial), np.int64)
-    count = math.ceil(rising.sum() / capacity)
+    count = math.floor(math.ceil(rising.sum() / capacity) * (1 + _GROWTH))
     while count:
         for number, (_, members) in enumerate(difference(rising.tolist(), count)):
             windows[members] = number

@@ -5,11 +5,12 @@ import re
 from functools import cached_property
 
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from tokenizers import Regex, normalizers, pre_tokenizers
 
 from cellcast.llm.arrays import map_chunks, map_pieces
-from cellcast.llm.byte_bpe import PieceEncoder
+from cellcast.llm.byte_bpe import LATIN_WORD, PieceEncoder
 from cellcast.llm.merges import Merges, read_vocabulary_file
 
 # The text handling that such a file must ask for: these endings, runs of letters, single digits and runs of other
@@ -53,6 +54,8 @@ class WordBpe:
         if steps != _NORMALIZERS or splitter.get("pattern") != {"Regex": WORD_PATTERN} or not marks_ends:
             raise ValueError(f"{tokenizer_file} is not a lower-casing BPE tokenizer with word ends.")
         specials = {token["content"]: token["id"] for token in spec["added_tokens"]}
+        if re.search(r"[\s,.]", "".join(specials)):
+            raise ValueError(f"The special tokens of {tokenizer_file} must not hold white space, commas or full stops.")
         return cls(Merges.from_word_model(spec["model"]), specials)
 
     def __reduce__(self):
@@ -68,6 +71,11 @@ class WordBpe:
             return split_words(text)
         return [piece for part in parts for piece in ([part] if part in self.specials else split_words(part))]
 
+    def _encode_chunks(self, chunks: pa.Array) -> pa.Array:
+        trimmed = pc.ascii_trim_whitespace(chunks)
+        words = pc.utf8_lower(pc.if_else(pc.match_substring_regex(trimmed, f"^{LATIN_WORD}$"), trimmed, None))
+        return map_pieces(chunks, words, self._split, self._encoder)
+
     def encode_texts(self, texts: pa.Array) -> pa.Array:
         """The ids that the tokenizer library gives for each text when it adds no special tokens."""
-        return map_chunks(texts, lambda chunks: map_pieces(chunks, self._split, self._encoder))
+        return map_chunks(texts, self._encode_chunks)
