@@ -27,7 +27,11 @@ _MERGES_BETWEEN_PRUNING = 32
 
 # How much more a part counts if it holds a headline or calls itself the article.
 _LANDMARK_WEIGHT = 4
+
+# From where on a part is a list of links, a list of records, the body of an article, or too long to be a notice.
 _LINK_LIST_SHARE = 0.6
+_RECORDS_PER_LIST = 1.5
+_BODY_SHARE = 2 / 3
 _LONG_NOTICE = 500
 
 
@@ -49,6 +53,8 @@ class Site:
             element, wrapper = inner, wrapper.below(inner)
         is_whole_page = element.tag in ("html", "body")
         parts = [part for part in element.children if not (is_whole_page and part.hint is Hint.HEADER)]
+        while len(parts) > 1 and self._is_appendix(parts[-1], wrapper.below(parts[-1]), wrapper):
+            parts.pop()
         return "\n".join([*headline, *(block for part in parts for block in self._blocks(part, wrapper.below(part)))])
 
     def _is_furniture(self, element: Element, wrapper: Wrapper) -> bool:
@@ -60,6 +66,12 @@ class Site:
         is_frame = share > 0.5 if "h1" in element.landmarks else share > 0.9 and usual_chars > _LONG_NOTICE
         return not is_frame and "main" not in element.landmarks
 
+    def _is_appendix(self, element: Element, wrapper: Wrapper, article: Wrapper) -> bool:
+        """Whether a closing part is furniture or a list of records, such as comments, and not the article's body."""
+        key, inner = max(wrapper.children.items(), key=lambda child: child[1].chars, default=("", wrapper))
+        is_records = key.startswith(("div", "article")) and inner.matches > _RECORDS_PER_LIST * inner.parents
+        return (is_records and wrapper.chars < _BODY_SHARE * article.chars) or self._is_furniture(element, wrapper)
+
     def _part_with_article(self, element: Element, wrapper: Wrapper) -> Element | None:
         """The one child that holds the article, or none if the article spreads over the children."""
         if element.tag == "article":

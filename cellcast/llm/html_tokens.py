@@ -49,7 +49,7 @@ _MARKUP = re.compile(
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
 _NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+")
 _STATE_NAME = re.compile("(?:author|category|has|is|no|tag|with)[-_]")
-_NUMBER = re.compile(r"[0-9a-f]{8,}|\d+")
+_SERIAL_NUMBER = re.compile(r"(article|comment|id|item|node|page|post)[-_]?\d+|[-_](?:[0-9a-f]{8,}|\d{3,})")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
 
 
@@ -80,10 +80,10 @@ class Element:
 
 @lru_cache(4096)
 def _describe(tag: str, attribute_text: str) -> tuple[str, Hint | None]:
-    """An element's key and hint. Numbers and names of passing states differ between pages, and are left out."""
+    """An element's key and hint. Serial numbers and names of passing states vary by page, and are left out."""
     attributes = {name.lower(): value.strip("\"'") for name, value in _ATTRIBUTE.findall(attribute_text)}
     written = f"{attributes.get('class', '')} {attributes.get('id', '')}".split() if tag != "body" else []
-    names = sorted({_NUMBER.sub("", name) for name in written if not _STATE_NAME.match(name)} - {""})
+    names = sorted({_SERIAL_NUMBER.sub(r"\1", name) for name in written if not _STATE_NAME.match(name)} - {""})
     words = {word.lower() for name in names for word in _NAME_WORD.findall(name)}
     hidden = "hidden" in attributes or _INVISIBLE.search(attributes.get("style", ""))
     hint = None

@@ -9,14 +9,16 @@ import json
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
+from heapq import nlargest
 from typing import NamedTuple
 
 from xxhash import xxh32_hexdigest
 
 from cellcast.llm.html_tokens import TEXT, Element
 
-# Text counts as part of the template once this many pages with different content all have it.
+# Text counts as part of the template once this many pages that differ in their few longest texts all have it.
 _WITNESSES = 3
+_TELLING_TEXTS = 3
 
 # Template text stands at the ends of a repeated group, so this many texts from each end are compared. A few articles
 # may share a line by chance, so it takes more pages to call one of their paragraphs template text.
@@ -84,7 +86,7 @@ class Wrapper:
     @classmethod
     def of(cls, element: Element) -> "Wrapper":
         """The wrapper of a single page, or of a part of one."""
-        return cls._of_all([element], 1, _hash(max(_texts(element), key=len, default="")))
+        return cls._of_all([element], 1, _hash("".join(nlargest(_TELLING_TEXTS, _texts(element), key=len))))
 
     @classmethod
     def _of_all(cls, elements: list[Element], parents: int, witness: str) -> "Wrapper":

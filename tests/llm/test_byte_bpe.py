@@ -32,7 +32,7 @@ def library(codec):
 
 
 @settings(max_examples=150)
-@given(st.lists(st.text(st.characters(max_codepoint=0x52F)) | st.text("ab' \n\tsté1!\xa0日")))
+@given(st.lists(st.text(st.characters(max_codepoint=0x52F)) | st.text("ab',. \n\tsté1!\xa0日")))
 def test_random_texts_get_the_ids_of_the_library(codec, library, texts):
     assert codec.encode_texts(pa.array(texts, pa.string())).to_pylist() == list(map(library.encode_ordinary, texts))
 

@@ -27,6 +27,10 @@ LAYOUTS = {
     "<div class=m>{menu}</div><div class=w><div class=q><h1>{title}</h1>{body}<p>Thanks for reading.</p>"
     "<ul>{menu}</ul></div><div class=s><p>{noise}</p></div><div class=z>{comments}</div></div>",
     "bare": "<div>{menu}</div><h1>{title}</h1><div>{body}</div><div>{noise}</div><div>{menu}</div>",
+    "numbered": "<div class=b1><p>{noise}</p></div><div class=b2><p>{title}</p>{body}</div><div class=b3>{noise}</div>",
+    "grid": "<div class=row><div class=col>{menu}</div></div><div class=row><div class=col-8><h1>{title}</h1>{body}"
+    "</div><div class=col-4><p>{noise}</p></div></div>",
+    "discussed": "<article><h1>{title}</h1><div>{body}</div><div class=x><h3>Readers</h3>{comments}</div></article>",
     "table": "<table><tr><td>{menu}<td><h2>{title}</h2>{body}<td>{noise}<tr><td>All rights reserved</table>",
 }
 
@@ -100,7 +104,7 @@ def test_a_pruned_wrapper_loses_no_text():
     assert wrapper.expression() == "<html><article></></>" and Site(wrapper).article(sources[0]) == "Text g"
 
 
-def test_sites_of_every_layout_and_odd_rows(spark, long_text):
+def test_sites_of_every_layout_and_odd_rows(spark, long_text, as_if_large):
     cases = [(f"https://{name}.test/{i}", *page) for name in LAYOUTS for i, page in enumerate(made_up_site(name, 12))]
     cases += [("http://copies.test/", "<div><h1>Same</h1><p>on every page</p></div>", "Same\non every page")] * 5
     cases += [(None, "<p>no address</p>", "no address"), ("::", None, ""), ("http://semantic.test", "", "")]

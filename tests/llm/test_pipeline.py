@@ -47,8 +47,8 @@ def test_every_stage_acts_on_odd_rows(spark, medium_dir, good_texts, library_ids
     assert packed == {(row.doc_id, len(library_ids(row.text)) + 1) for row in results["secrets"]}
 
 
-def test_one_of_the_texts_without_words_stays(spark, small_dir):
-    docs = small_table(spark, [(i, text, None, None, None) for i, text in enumerate([None, "", " "])], SCHEMA)
+def test_one_of_very_many_texts_without_words_stays(spark, small_dir, as_if_large):
+    docs = small_table(spark, [(i, text, None, None, None) for i, text in enumerate([None, "", " "] * 100)], SCHEMA)
     assert in_any_order(corpus_pipeline.drop_near_duplicates(spark, docs, small_dir).collect()) == [(0, *[None] * 4)]
 
 

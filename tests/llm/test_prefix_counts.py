@@ -10,7 +10,7 @@ from cellcast.llm.prefix_counts import PrefixCounter, count_prefixes, tokens_in_
 from cellcast.llm.word_bpe import WordBpe
 from tests.llm.support import ODD_TEXTS, documents, in_any_order, odd_rows
 
-_PARTS = [*"'srevl İΣ1!\n<", "the", "<|endoftext|>", "\N{COMBINING ACUTE ACCENT}", "\N{COMBINING DOT BELOW}"]
+_PARTS = [*"'srevl İÉΣ1,.!\n<", "the", "<|endoftext|>", "\N{COMBINING ACUTE ACCENT}", "\N{COMBINING DOT BELOW}"]
 _TEXTS = st.text() | st.lists(st.sampled_from(_PARTS)).map("".join) | st.sampled_from(ODD_TEXTS[1:-1])
 
 
