@@ -41,48 +41,57 @@ _END, _ROOT = 0, 0
 
 # The automaton reads this many tokens in each lane, and all lanes side by side.
 _LANE_TOKENS = 128
+_PIECE = 2**16
 
 
 class Ngrams(NamedTuple):
-    """The distinct n-grams of one length in a block, ordered by key.
+    """The distinct n-grams of one length in a block, ordered by key, with their ``counts`` in training texts.
 
     ``ending_at`` is the n-gram that ends at each token, or -1, and ``example`` a token at which each one ends.
     """
 
-    keys: np.ndarray
-    train_counts: np.ndarray
+    counts: np.ndarray
     ending_at: np.ndarray
     example: np.ndarray
 
 
 @dataclass(frozen=True)
 class Block:
-    """Some documents as one stream of tokens, each text followed by the end token, which also starts the next."""
+    """Some documents as one stream of ``tokens``, each text followed by the end token, which also starts the next."""
 
     docs: pa.Table
     lengths: np.ndarray
-    ngrams: list[Ngrams]
+    token_keys: np.ndarray
+    tokens: np.ndarray
 
     @classmethod
-    def read(cls, packed: pa.BinaryScalar, order: int) -> "Block":
-        """Unpack a stored block, and find its n-grams up to ``order``."""
+    def read(cls, packed: pa.BinaryScalar) -> "Block":
+        """Unpack a stored block."""
         docs = pa.ipc.open_stream(packed.as_buffer()).read_all()
-        words = Words.split(docs["text"].combine_chunks())
+        words = Words.split(docs["text"].chunk(0))
         keys, codes = np.unique(np.append(words.hashes(), np.uint64(_END_HASH)), return_inverse=True)
         tokens = np.insert(codes.astype(np.int32)[words.codes], np.cumsum(words.lengths), _END)
-        lengths = words.lengths + 1
-        trains, positions = np.repeat(~docs["held_out"].to_numpy(), lengths), positions_of(lengths)
-
-        ngrams, own_hashes = [], keys[tokens]
-        hashes, ends, which = own_hashes, np.arange(len(tokens)), tokens
-        for length in range(1, order + 1):
-            if length > 1:
-                hashes, ends = scramble(np.roll(hashes, 1)) + own_hashes, np.flatnonzero(positions >= length - 2)
-                keys, which = np.unique(hashes[ends] & _NGRAM_MASK, return_inverse=True)
-            ending_at, example = np.full(len(tokens), -1, np.int32), np.empty(len(keys), np.int32)
-            ending_at[ends], example[which] = which, ends
-            ngrams.append(Ngrams(keys, np.bincount(which[trains[ends]], minlength=len(keys)), ending_at, example))
-        return cls(docs.drop_columns("text"), lengths, ngrams)
+        return cls(docs.drop_columns("text"), words.lengths + 1, keys, tokens)
+
+    def ngrams(self, length: int) -> tuple[np.ndarray, Ngrams]:
+        """The sorted keys of the n-grams of a length, and those n-grams. None reaches back beyond its text's start."""
+        keys, ending_at = (self.token_keys, self.tokens) if length == 1 else self._number_ngrams(length)
+        trains = np.repeat(~self.docs["held_out"].to_numpy(), self.lengths) & (ending_at >= 0)
+        example = np.empty(len(keys) + 1, np.int32)
+        example[ending_at] = np.arange(len(ending_at), dtype=np.int32)
+        return keys, Ngrams(np.bincount(ending_at[trains], minlength=len(keys)), ending_at, example[:-1])
+
+    def _number_ngrams(self, length: int) -> tuple[np.ndarray, np.ndarray]:
+        hashes = self.token_keys[self.tokens]
+        for _ in range(1, length):
+            hashes = scramble(np.roll(hashes, 1)) + self.token_keys[self.tokens]
+        ends = np.argsort(hashes)
+        ends = ends[(positions_of(self.lengths) >= length - 2)[ends]]
+        hashes = hashes[ends] & _NGRAM_MASK
+        is_new, ending_at = np.ones(len(ends), bool), np.full(len(self.tokens), -1, np.int32)
+        is_new[1:] = hashes[1:] != hashes[:-1]
+        ending_at[ends] = np.cumsum(is_new, dtype=np.int32) - 1
+        return hashes[is_new], ending_at
 
 
 @dataclass(frozen=True)
@@ -98,30 +107,36 @@ class BackoffAutomaton:
     failure_weights: np.ndarray
 
     @classmethod
-    def compile(cls, ngrams: list[Ngrams], counts: list[np.ndarray], base: np.ndarray, prior: float):
+    def compile(cls, ngrams: list[Ngrams], base: np.ndarray, prior: float) -> "BackoffAutomaton":
         """State 0 is the empty context, and the n-grams of each length follow. ``base`` is each token's probability."""
         order, tokens, vocabulary = len(ngrams), ngrams[0].ending_at, len(base)
-        firsts = 1 + offsets_of([len(level) for level in counts])
+        firsts = 1 + offsets_of([len(level.counts) for level in ngrams])
         start = firsts[0] + _END if order > 1 else _ROOT
-        arcs, failures = [], [([_ROOT], [0.0])]
-        for size, (level, count) in enumerate(zip(ngrams, counts, strict=True)):
-            labels = tokens[level.example]
+        arc_count = vocabulary + sum(np.count_nonzero(level.counts) for level in ngrams[1:])
+        keys, targets, weights = np.empty(arc_count, np.int64), np.empty(arc_count, np.int32), np.empty(arc_count)
+        failure_targets, failure_weights = np.zeros(firsts[-2], np.int32), np.zeros(firsts[-2])
+        probabilities, filled = np.zeros(firsts[-2]), 0
+
+        # Pieces keep the working arrays small beside the automaton itself.
+        pieces = ((size, at) for size, level in enumerate(ngrams) for at in range(0, len(level.counts), _PIECE))
+        for size, at in pieces:
+            count, example = ngrams[size].counts[at : at + _PIECE], ngrams[size].example[at : at + _PIECE]
+            own, labels = firsts[size] + at + np.arange(len(count)), tokens[example]
             if size == 0:
-                sources = shorter = np.full(vocabulary, _ROOT)
-                probability, has_arc = base, np.ones(vocabulary, bool)
+                sources = shorter = np.full(len(count), _ROOT)
+                probability, has_arc = base[labels], np.ones(len(count), bool)
             else:
-                context, suffix = (ngrams[size - 1].ending_at[at] for at in (level.example - 1, level.example))
-                probability = (count + prior * probability[suffix]) / (counts[size - 1][context] + prior)
+                context, suffix = (ngrams[size - 1].ending_at[end] for end in (example - 1, example))
                 sources, shorter, has_arc = firsts[size - 1] + context, firsts[size - 1] + suffix, count > 0
-            targets = shorter
+                probability = (count + prior * probabilities[shorter]) / (ngrams[size - 1].counts[context] + prior)
+            reached = shorter
             if size + 1 < order:
-                targets = np.where(count > 0, firsts[size] + np.arange(len(count)), _ROOT)
-                failures.append((shorter, np.log10(prior / (count + prior))))
-            columns = sources * vocabulary + labels, np.where(labels == _END, start, targets), np.log10(probability)
-            arcs.append([column[has_arc] for column in columns])
-        keys, targets, weights = map(np.concatenate, zip(*arcs, strict=True))
-        failure_targets, failure_weights = map(np.concatenate, zip(*failures, strict=True))
-        return cls(order, vocabulary, pd.Index(keys), targets, weights, failure_targets, failure_weights)
+                probabilities[own], reached = probability, np.where(count > 0, own, _ROOT)
+                failure_targets[own], failure_weights[own] = shorter, np.log10(prior / (count + prior))
+            new = slice(filled, filled := filled + np.count_nonzero(has_arc))
+            keys[new], weights[new] = (sources * vocabulary + labels)[has_arc], np.log10(probability[has_arc])
+            targets[new] = np.where(labels == _END, start, reached)[has_arc]
+        return cls(order, vocabulary, pd.Index(keys, copy=False), targets, weights, failure_targets, failure_weights)
 
     def _step(self, states: np.ndarray, tokens: np.ndarray) -> np.ndarray:
         """Move each state over its token, along failure arcs until one has an arc for it, and return the weights."""
@@ -159,20 +174,22 @@ def _pack_blocks(batch: pa.RecordBatch, block_bytes: int) -> Iterator[list]:
 
 def _list_counts(blocks: pa.RecordBatch, lengths: range, bits: int) -> Iterator[list]:
     for sender, packed in zip(blocks["sender"].to_pylist(), blocks["packed"], strict=True):
-        ngrams = Block.read(packed, lengths[-1]).ngrams
+        block = Block.read(packed)
         for length in lengths:
-            yield cut_list(sender, length, ngrams[length - 1].keys, ngrams[length - 1].train_counts, bits)
+            keys, ngrams = block.ngrams(length)
+            yield cut_list(sender, length, keys, ngrams.counts, bits)
 
 
 def _score_block(stored: pa.Table, answers: pa.Table, order: int, prior: float, total: int, distinct: int) -> list:
-    block = Block.read(stored["packed"][0], order)
-    counts = [
-        level.train_counts + read_answers(answers.filter(pc.field("kind") == length)).view(np.int64)
-        for length, level in enumerate(block.ngrams, start=1)
-    ]
-    tokens, base = block.ngrams[0].ending_at, (counts[0] + 1) / (total + distinct + 1)
-    weights = BackoffAutomaton.compile(block.ngrams, counts, base, prior).traverse(tokens)
-    per_token = (counts[0] > 0).astype(np.int64)[tokens], np.log10(base)[tokens], weights
+    block = Block.read(stored["packed"][0])
+    pa.default_memory_pool().release_unused()  # NumPy cannot reuse what splitting the words has left in Arrow's pool.
+    ngrams = [block.ngrams(length)[1] for length in range(1, order + 1)]
+    for length, level in enumerate(ngrams, start=1):
+        level.counts[:] += read_answers(answers.filter(pc.equal(answers["kind"], length))).view(np.int64)
+    tokens, counts = block.tokens, ngrams[0].counts
+    base = (counts + 1) / (total + distinct + 1)
+    weights = BackoffAutomaton.compile(ngrams, base, prior).traverse(tokens)
+    per_token = (counts > 0).astype(np.int64)[tokens], np.log10(base)[tokens], weights
     known, base_scores, scores = (np.add.reduceat(values, offsets_of(block.lengths)[:-1]) for values in per_token)
     ids, held_out = (column.combine_chunks() for column in block.docs.columns)
     return [ids, held_out, block.lengths, known, np.full(len(known), total), base_scores, scores]
