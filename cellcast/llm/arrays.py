@@ -11,6 +11,12 @@ from xxhash import xxh3_64_intdigest
 INT_LISTS = pa.large_list(pa.int32())
 
 
+def release_memory() -> None:
+    """Hand freed memory back to the system. Arrow and NumPy each keep their own, and workers outlive an operator."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 def offsets_of(lengths: np.ndarray | Sequence[int]) -> np.ndarray:
     """Where runs of these lengths start when laid end to end, and where the last one stops."""
     return np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])
@@ -92,7 +98,7 @@ def map_chunks(texts: pa.Array, convert: Callable[[pa.Array], pa.Array]) -> pa.A
     stop that follows a small letter.
     """
     chunks, offsets = _cut_into_chunks(texts)
-    pa.default_memory_pool().release_unused()
+    release_memory()
     return regroup(convert(chunks.dictionary.cast(pa.large_string())).take(chunks.indices), offsets)
 
 

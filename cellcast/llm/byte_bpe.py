@@ -32,7 +32,7 @@ LATIN_WORD = "[A-Za-zÀ-ÖØ-öø-ÿ]+"
 END = 2**31 - 1
 
 # Words repeat, and each distinct one is encoded once per slice, so tokenizers take larger slices than other operators.
-ENCODER_SLICE = 6 * 2**20
+ENCODER_SLICE = 4 * 2**20
 _DECODER_SLICE = 2**20
 
 # Well-formed UTF-8 by the Unicode standard: the first bytes of a sequence, the second bytes allowed, and its length.

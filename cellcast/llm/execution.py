@@ -14,10 +14,11 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from cellcast.filesystem import remove_at_exit, write_bytes
+from cellcast.llm.arrays import release_memory
 from cellcast.runtime import new_folder, once_per_context, shuffle_partitions
 
 # The text that a task works on at a time. A longer text is a slice of its own.
-SLICE_BYTES = 4 * 2**20
+SLICE_BYTES = 2 * 2**20
 
 Columns = Sequence[pa.Array | np.ndarray | list]
 
@@ -117,8 +118,7 @@ def map_texts(
             for part in text_slices(batch, "text", slice_bytes):
                 computed = record_batch(compute(part["text"]), schema)
                 yield pa.RecordBatch.from_arrays([*part.columns[1:], *computed.columns], outputs.names)
-                # Workers are reused, and what Arrow's pool keeps for itself is lost to the next operator.
-                pa.default_memory_pool().release_unused()
+                release_memory()
 
     return inputs.mapInArrow(run, outputs).toDF(*kept, *results.names)
 

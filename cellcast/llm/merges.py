@@ -83,13 +83,15 @@ class Merges:
     @cached_property
     def may_follow(self):
         """A function telling whether the bytes of two tokens, merged from scratch, give those two tokens again."""
-        single_bytes = cache(self._single_bytes)
+        # Working on a twin avoids a reference cycle, so the tables are freed as soon as a worker drops this vocabulary.
+        twin = Merges(self.tokens, self.final_tokens, self.rules)
+        single_bytes = cache(twin._single_bytes)
 
         @lru_cache(_REMEMBERED_PAIRS)
         def check(previous: int, token: int) -> bool:
             if previous == NO_TOKEN:
-                return self.merge(single_bytes(token)) == [token]
-            return self.merge(single_bytes(previous) + single_bytes(token)) == [previous, token]
+                return twin.merge(single_bytes(token)) == [token]
+            return twin.merge(single_bytes(previous) + single_bytes(token)) == [previous, token]
 
         return check
 
