@@ -20,6 +20,9 @@ from cellcast.runtime import new_folder, once_per_context, shuffle_partitions
 # The text that a task works on at a time. A longer text is a slice of its own.
 SLICE_BYTES = 2 * 2**20
 
+# Spark builds each batch outside the heap, and executors keep that memory. Its default batches are many slices long.
+_BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 4_000_000
+
 Columns = Sequence[pa.Array | np.ndarray | list]
 
 
@@ -104,9 +107,12 @@ def map_texts(
 ) -> DataFrame:
     """One result row per row: the ``keep`` columns, then those of ``ddl``, which ``compute`` makes of the texts.
 
-    A result column replaces a kept column of the same name. No other column of ``rows`` is read.
+    A result column replaces a kept column of the same name. No other column of ``rows`` is read. Unless the session
+    has its own limit on the size of Arrow batches, it gets a small one.
     """
     ship_library()
+    if rows.sparkSession.conf.get(_BATCH_SETTING, None) is None:
+        rows.sparkSession.conf.set(_BATCH_SETTING, _BATCH_BYTES)
     results = StructType.fromDDL(ddl)
     kept = [name for name in keep if name.lower() not in results.names]
     inputs = rows.select(text.alias("text"), *(named(name).alias(f"_{i}") for i, name in enumerate(kept)))
