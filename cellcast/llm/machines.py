@@ -13,8 +13,32 @@ from cellcast.llm.arrays import INT_LISTS, int_lists, offsets_of, regroup
 _LONGEST_LANE = 256
 _PORTION_SYMBOLS = 2**18
 
-_SLOT_BITS = 21
-_SLOT_FACTOR = np.uint64(0x9E3779B97F4A7C15)
+_SLOT_FACTOR = 0x9E3779B1
+_SLOTS_PER_ENTRY = 2
+
+
+class _StateTable:
+    """Numbers up to ``capacity`` states. They lie serialised in one buffer, without an object for each."""
+
+    def __init__(self, capacity: int):
+        self._packed, self._offsets = bytearray(), array("q", [0])
+        self._slots = array("i", [-1]) * (_SLOTS_PER_ENTRY * capacity)
+
+    def __getitem__(self, number: int) -> Hashable:
+        return marshal.loads(self._packed[self._offsets[number] : self._offsets[number + 1]])
+
+    def number(self, state: Hashable) -> int:
+        """The number of a state, which is added if it is new."""
+        packed, slots = marshal.dumps(state, 2), self._slots  # Later formats may write equal values differently.
+        slot = hash(packed) % len(slots)
+        # No serialised state is the beginning of another, so comparing beginnings is enough.
+        while (number := slots[slot]) >= 0 and not self._packed.startswith(packed, self._offsets[number]):
+            slot -= 1
+        if number < 0:
+            number = slots[slot] = len(self._offsets) - 1
+            self._packed += packed
+            self._offsets.append(len(self._packed))
+        return number
 
 
 class LazyMachine:
@@ -22,6 +46,9 @@ class LazyMachine:
 
     Symbols are integers from 0 to 2**31, and outputs are integers too. States are plain tuples, texts and numbers, and
     are kept serialised. At ``max_arcs`` arcs the machine forgets all and builds anew, which changes no result.
+
+    An arc's key holds a state's number in its high half and a symbol in its low half. The arc lies in the slot that
+    its key hashes to, or else in the next free one below it.
     """
 
     def __init__(
@@ -31,58 +58,63 @@ class LazyMachine:
         self._forget()
 
     def _forget(self) -> None:
-        self._states, self._state_numbers, self._arc_numbers = [], {}, {}
-        self._number(self.start)
+        # The limit is tested between portions, so the tables have room for one more.
+        capacity = self._max_arcs + _PORTION_SYMBOLS + _LONGEST_LANE
+        self._states = _StateTable(capacity)
+        self._states.number(self.start)
         # Arc 0 matches no key, and is what an empty slot holds.
         self._keys, self._targets = array("q", [-1]), array("q", [0])
         self._outputs, self._output_offsets = array("i"), array("q", [0, 0])
-        self._slots = np.zeros(2**_SLOT_BITS, np.int32)
+        self._slots = array("i", [0]) * (_SLOTS_PER_ENTRY * capacity + 1)
 
     @property
     def arc_count(self) -> int:
         """The number of arcs built so far."""
-        return len(self._arc_numbers)
-
-    def _number(self, state: Hashable) -> int:
-        packed = marshal.dumps(state, 2)  # Later formats may write equal values differently.
-        number = self._state_numbers.setdefault(packed, len(self._states))
-        if number == len(self._states):
-            self._states.append(packed)
-        return number
-
-    def _arc(self, key: int) -> int:
-        """The arc for a state's number in the high half of ``key`` and a symbol in the low half."""
-        arc = self._arc_numbers.get(key)
-        if arc is None:
-            target, output = self._step(marshal.loads(self._states[key >> 32]), key & 0xFFFFFFFF)
-            arc = self._arc_numbers[key] = len(self._keys)
+        return len(self._keys) - 1
+
+    def _slot(self, key: int | np.ndarray) -> int | np.ndarray:
+        return (key >> 32 ^ (key & 0xFFFFFFFF) * _SLOT_FACTOR) % 2**31 * _SLOT_FACTOR // 2**16 % len(self._slots)
+
+    def _arc(self, key: int, slot: int) -> int:
+        """The arc of a key, searched for from ``slot`` on, and built if it is new."""
+        while (arc := self._slots[slot]) and self._keys[arc] != key:
+            slot -= 1
+        if not arc:
+            target, output = self._step(self._states[key >> 32], key & 0xFFFFFFFF)
+            arc = self._slots[slot] = len(self._keys)
             self._keys.append(key)
-            self._targets.append(self._number(target))
+            self._targets.append(self._states.number(target))
             self._outputs.extend(output)
             self._output_offsets.append(len(self._outputs))
         return arc
 
     def _arcs(self, keys: np.ndarray) -> np.ndarray:
-        """Many arcs at once. Each slot remembers the last arc whose key hashed to it."""
-        slots = (keys.view(np.uint64) * _SLOT_FACTOR >> np.uint64(64 - _SLOT_BITS)).view(np.int64)
-        arcs = self._slots[slots]
-        missed = np.flatnonzero(np.asarray(self._keys)[arcs] != keys)
-        distinct, which = np.unique(keys[missed], return_inverse=True)
-        arcs[missed] = self._slots[slots[missed]] = np.fromiter(map(self._arc, distinct.tolist()), np.int32)[which]
+        """Many arcs at once. All keys probe together, and only new arcs are built one by one."""
+        slots, table = self._slot(keys), np.asarray(self._slots)
+        arcs = table[slots]
+        probing = np.flatnonzero(np.asarray(self._keys)[arcs] != keys)
+        while len(probing := probing[arcs[probing] > 0]):
+            slots[probing] -= 1
+            arcs[probing] = table[slots[probing]]
+            probing = probing[np.asarray(self._keys)[arcs[probing]] != keys[probing]]
+        missed = np.flatnonzero(arcs == 0)
+        new, first, which = np.unique(keys[missed], return_index=True, return_inverse=True)
+        arcs[missed] = np.fromiter(map(self._arc, new.tolist(), slots[missed[first]].tolist()), np.int32)[which]
         return arcs
 
     def feed(self, state: Hashable, symbols: Iterable[int]) -> tuple[Hashable, list[int]]:
         """Follow the arcs of ``symbols`` from ``state``. Returns the state reached and all that was emitted."""
-        number, outputs = self._number(state), []
+        number, outputs = self._states.number(state), []
         for symbol in symbols:
             if self.arc_count >= self._max_arcs:
-                state = marshal.loads(self._states[number])
+                state = self._states[number]
                 self._forget()
-                number = self._number(state)
-            arc = self._arc(number << 32 | symbol)
+                number = self._states.number(state)
+            key = number << 32 | symbol
+            arc = self._arc(key, self._slot(key))
             number = self._targets[arc]
             outputs += self._outputs[self._output_offsets[arc] : self._output_offsets[arc + 1]]
-        return marshal.loads(self._states[number]), outputs
+        return self._states[number], outputs
 
     def run(self, symbols: np.ndarray, offsets: np.ndarray) -> pa.Array:
         """Feed each run of ``symbols`` between neighbouring offsets from the start state, and list what it emits."""

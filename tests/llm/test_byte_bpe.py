@@ -57,6 +57,15 @@ def test_a_machine_that_forgets_its_arcs_gives_the_same_results():
     assert machine.arc_count <= 10
 
 
+def test_arcs_and_states_that_share_slots_stay_apart():
+    machine = LazyMachine(0, lambda total, symbol: (total + symbol, [total + symbol]))
+    symbols = np.random.default_rng(2).integers(0, 2**20, (40_000, 4))
+    for _ in range(2):
+        emitted = machine.run(symbols.ravel(), np.arange(0, symbols.size + 1, 4))
+        assert emitted.to_pylist() == symbols.cumsum(axis=1).tolist()
+        assert machine.arc_count == len(set(zip(symbols.cumsum(axis=1).ravel(), symbols.ravel(), strict=True)))
+
+
 @settings(max_examples=300)
 @given(st.lists(st.integers(90, 255) | st.integers(0, 50_255)))
 def test_any_ids_decode_as_python_decodes_their_bytes(decoder, library, ids):
