@@ -210,14 +210,17 @@ def score_texts(
     Tokens are the words between ASCII white space, with A to Z lower-cased, and one end token. ``score`` is the model's
     figure and ``base_score`` that of the add-one model alone; ``n_known`` of a text's ``n_tokens`` occur among the
     ``train_tokens``. A null or empty text is just the end token. Every row gives one row and is counted, also repeated
-    ones and those with a null id. Other columns are not read, and an empty table gives no rows.
+    ones and those with a null id. Other columns are not read, and an empty table gives no rows. A text beyond
+    ``block_bytes`` is scored whole, in a block that is that much larger.
     """
     texts = docs.select(
         named(id_col).cast("long").alias("doc_id"),
         F.coalesce(held_out, F.lit(False)).alias("held_out"),
         text_of(text_col).alias("text"),
     )
-    packed = map_batches(texts, partial(_pack_blocks, block_bytes=block_bytes), "tokens long, packed binary")
+    # A block sends each of its n-grams once, so small blocks would shuffle more.
+    pack = partial(_pack_blocks, block_bytes=block_bytes)
+    packed = map_batches(texts, pack, "tokens long, packed binary", joined_bytes=block_bytes)
     # Writing the blocks fixes their contents and numbers, so that a task that is run again sends the same lists.
     blocks = materialize(packed.withColumn("sender", F.monotonically_increasing_id()))
     senders, total = blocks.selectExpr("count(*)", "sum(tokens)").first()

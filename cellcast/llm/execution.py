@@ -2,7 +2,7 @@
 
 import io
 import zipfile
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from pathlib import Path
 
 import numpy as np
@@ -90,11 +90,37 @@ def text_slices(batch: pa.RecordBatch, column: str, max_bytes: int = SLICE_BYTES
             yield batch.slice(start, stop - start)
 
 
-def map_batches(rows: DataFrame, compute: Callable[[pa.RecordBatch], Iterator[Columns]], ddl: str) -> DataFrame:
-    """Turn each batch of ``rows`` into any number of batches with the columns of ``ddl``."""
+def join_batches(batches: Iterable[pa.RecordBatch], max_bytes: int) -> Iterator[pa.RecordBatch]:
+    """Join neighbouring batches for as long as they fit into ``max_bytes``. A larger batch passes as it is."""
+    waiting, size = [], 0
+    for batch in batches:
+        if waiting and size + batch.nbytes > max_bytes:
+            yield pa.concat_batches(waiting)
+            waiting, size = [], 0
+        if batch.nbytes >= max_bytes:
+            yield batch
+        else:
+            waiting.append(batch)
+            size += batch.nbytes
+    if waiting:
+        yield pa.concat_batches(waiting)
+
+
+def map_batches(
+    rows: DataFrame, compute: Callable[[pa.RecordBatch], Iterator[Columns]], ddl: str, joined_bytes: int = 0
+) -> DataFrame:
+    """Turn each batch of ``rows`` into any number of batches with the columns of ``ddl``.
+
+    The session decides how large batches are. Small ones are first joined, up to ``joined_bytes``.
+    """
     ship_library()
     schema = arrow_schema(ddl)
-    return rows.mapInArrow(lambda batches: (record_batch(out, schema) for b in batches for out in compute(b)), ddl)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in join_batches(batches, joined_bytes):
+            yield from (record_batch(columns, schema) for columns in compute(batch))
+
+    return rows.mapInArrow(run, ddl)
 
 
 def map_texts(
