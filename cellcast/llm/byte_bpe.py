@@ -195,7 +195,8 @@ class ByteBpe:
         """The ``keep`` columns and ``ids``, the token ids of each whole text, without a shuffle.
 
         Null and empty texts have no ids, and the strings of special tokens are ordinary text. Every row gives one row,
-        also repeated ones and those with a null id. ``ids`` replaces a kept column of that name.
+        also repeated ones and those with a null id. ``ids`` replaces a kept column of that name, and an empty table
+        gives no rows.
         """
         shared = docs.sparkSession.sparkContext.broadcast(self)
         return map_texts(

@@ -183,7 +183,7 @@ def jaccard_join(
     ``recall`` is the chance aimed at for a pair right at the threshold; more similar pairs are missed far less often.
     Words are split at ASCII white space, and A to Z are lower-cased. A text of fewer words is one shingle, so null,
     empty and blank texts are copies of each other. Rows with a null id take no part, and rows that share an id count
-    once. Other columns are not read, and an empty table gives empty results.
+    once. Other columns are not read, and an empty table gives empty results. Texts of any length are compared whole.
     """
     if not (0 < threshold <= 1 and 0 < recall < 1):
         raise ValueError("The threshold must lie in (0, 1], and the recall in (0, 1).")

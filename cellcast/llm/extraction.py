@@ -178,7 +178,8 @@ def extract_articles(
 
     Null or empty HTML, and a page without an article, give the empty text. A page of a host that ``wrappers`` lacks is
     its own wrapper. Where two parts of a page weigh the same, the first is taken. Every row gives one row, also
-    repeated ones and those with a null id, and ``text`` replaces a kept column of that name.
+    repeated ones and those with a null id, and ``text`` replaces a kept column of that name. A page of any length is
+    read whole, and an empty table gives no rows.
     """
     kept = F.struct(*(named(name) for name in keep if name.lower() != "text"))
     rows = pages.select(_host(url_col).alias("host"), text_of(html_col).alias("html"), kept.alias("kept"))

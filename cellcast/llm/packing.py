@@ -130,7 +130,8 @@ def pack_documents(
 
     Every document ends with the ``separator`` id, so a null or empty text is that one token. Repeated rows and rows
     with a null id are packed like any other, and pieces of equal length are taken by id. Other columns are not read,
-    and an empty table gives no pieces. Sequence ids are unique but have gaps.
+    and an empty table gives no pieces. A long document is cut after every ``capacity`` tokens, and loses none.
+    Sequence ids are unique but have gaps.
     """
     texts = docs.select(named(id_col).cast("long").alias("doc_id"), text_of(text_col).alias("text"))
     # Hardly any text has more tokens than bytes, so this bounds the number of pieces without encoding twice.

@@ -163,7 +163,8 @@ def count_prefixes(
     """The ``keep`` columns and ``prefix_tokens``, whose n-th element counts the tokens of the first n code points.
 
     It takes no shuffle. Null and empty texts get an empty table. Every row gives one row, also repeated ones and those
-    with a null id, and the table replaces a kept column of its name. The functions below answer from the table alone.
+    with a null id, and the table replaces a kept column of its name. A text of any length gets its whole table, and
+    no rows give no rows. The functions below answer from the table alone.
     """
     shared = docs.sparkSession.sparkContext.broadcast(PrefixCounter(tokenizer))
     ddl = f"{TABLE} array<int>"

@@ -172,7 +172,8 @@ class QualityClassifier:
         """The ``keep`` columns, a ``score`` from 0 to 1, and the ``attention`` that each passage got. No shuffle.
 
         Only the text is an input, and all of it is read. A null or empty text is scored as one empty passage. Every
-        row gives one row, also repeated ones and those with a null id. Results replace kept columns of their names.
+        row gives one row, also repeated ones and those with a null id. Results replace kept columns of their names,
+        and an empty table gives no rows.
         """
         return map_texts(docs, text_of(text_col), keep, self._score_batch, "score double, attention array<double>")
 

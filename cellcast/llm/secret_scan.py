@@ -216,7 +216,7 @@ class SecretScanner:
         """The ``keep`` columns and the ``spans`` of each whole text, without a shuffle. Kinds may overlap.
 
         Null and empty texts have no spans. Every row gives one row, also repeated ones and those with a null id, and
-        ``spans`` replaces a kept column of that name.
+        ``spans`` replaces a kept column of that name. An empty table gives no rows.
         """
         schema = "spans array<struct<kind string, start long, end long>>"
         return map_texts(docs, text_of(text_col), keep, lambda texts: [self.find(texts)], schema, _SLICE_BYTES)
