@@ -1,7 +1,8 @@
 """Checks of tables as they are stored: sizes, duplicates, gaps, target quality and ids. NaN counts as missing."""
 
 from collections import defaultdict
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -90,11 +91,19 @@ def raw_measures(train: DataFrame, test: DataFrame, submission: DataFrame) -> Da
     return union_named(measures, "table_name")
 
 
-def _column_counts(table: DataFrame) -> DataFrame:
+class CountedLevels(NamedTuple):
+    """The ``count`` of each ``level`` of some ``columns`` of a table, by ``column_name``."""
+
+    columns: Sequence[str]
+    counts: DataFrame
+
+
+def _column_counts(table: DataFrame, counted: CountedLevels | None) -> DataFrame:
     """Rows, nulls and distinct values of each column. Columns of one type share an aggregate over their values."""
-    by_type = defaultdict(list)
+    by_type, known = defaultdict(list), []
     for column, data_type in table.dtypes:
-        by_type[data_type].append(column)
+        is_known = counted and column in counted.columns and data_type == "string"
+        (known if is_known else by_type[data_type]).append(column)
     per_value = [
         without_nan(table)
         .unpivot([], columns, "column_name", "value")
@@ -103,6 +112,9 @@ def _column_counts(table: DataFrame) -> DataFrame:
         .selectExpr("column_name", "count", "value IS NULL AS missing")
         for columns in by_type.values()
     ]
+    if known:
+        levels = counted.counts.where(F.col("column_name").isin(known)).where("count > 0")
+        per_value.append(levels.selectExpr("column_name", "count", "level IS NULL AS missing"))
     types = small_table(table.sparkSession, table.dtypes, "column_name string, data_type string")
     return (
         union_all(per_value)
@@ -117,9 +129,13 @@ def _column_counts(table: DataFrame) -> DataFrame:
     )
 
 
-def column_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """Type, missing values and exact number of distinct values for every column of the named tables."""
-    counts = union_named({name: _column_counts(table) for name, table in tables.items()}, "table_name")
+def column_profile(tables: Mapping[str, DataFrame], counted: Mapping[str, CountedLevels] | None = None) -> DataFrame:
+    """Type, missing values and exact number of distinct values for every column of the named tables.
+
+    Text columns whose levels are ``counted`` already are not read again.
+    """
+    per_table = {name: _column_counts(table, (counted or {}).get(name)) for name, table in tables.items()}
+    counts = union_named(per_table, "table_name")
     missing_pct = rounded_percentage(F.col("missing_count"), F.col("row_count")).alias("missing_pct")
     return counts.select("table_name", "column_name", "data_type", "missing_count", missing_pct, "unique_count")
 
