@@ -20,9 +20,7 @@ from cellcast.llm.html_tokens import TEXT, Element
 _WITNESSES = 3
 _TELLING_TEXTS = 3
 
-# Template text stands at the ends of a repeated group, so this many texts from each end are compared. A few articles
-# may share a line by chance, so it takes more pages to call one of their paragraphs template text.
-_TEXTS_PER_END = 8
+# A few articles may share a line by chance, so it takes more pages to call one of their paragraphs template text.
 _PAGES_FOR_PARAGRAPHS = 10
 
 # Sites with random class names have endless tags. The rarest are dropped, and are learned anew from a page with them.
@@ -92,8 +90,7 @@ class Wrapper:
     def _of_all(cls, elements: list[Element], parents: int, witness: str) -> "Wrapper":
         wrapper = cls(parents, len(elements), sum(e.chars for e in elements), sum(e.link_chars for e in elements))
         if elements[0].tag == TEXT:
-            ends = elements[:_TEXTS_PER_END] + elements[_TEXTS_PER_END:][-_TEXTS_PER_END:]
-            wrapper.shared, wrapper.witnesses = {_hash(each.text): each.chars for each in ends}, [witness]
+            wrapper.shared, wrapper.witnesses = {_hash(each.text): each.chars for each in elements}, [witness]
             return wrapper
         by_key, streams = {}, Counter(tuple([child.key for child in each.children]) for each in elements)
         for element in elements:

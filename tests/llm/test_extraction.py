@@ -98,6 +98,14 @@ def test_a_page_alone(page, text):
     assert Site(wrapper_of(page)).article(page) == text
 
 
+def test_a_fixed_line_in_the_middle_of_a_long_article_is_template_text():
+    articles = [[f"Paragraph {i} of story {story}." for i in range(size)] for story, size in enumerate([4] * 11 + [40])]
+    printed = [[*lines[: len(lines) // 2], "Advertisement", *lines[len(lines) // 2 :]] for lines in articles]
+    sources = [f"<article><p>{'<p>'.join(lines)}</article>" for lines in printed]
+    site = Site(wrapper_of(*sources))
+    assert [site.article(source).split("\n") for source in sources] == articles
+
+
 def test_a_pruned_wrapper_loses_no_text():
     sources = [f"<article><p class={name}>Text {name}</p></article>" for name in "ghijklmnop"]
     wrapper = wrapper_of(*sources).pruned(max_nodes=5)
