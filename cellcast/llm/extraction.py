@@ -6,7 +6,7 @@ is. So it finds the article of a page even where that article is short and the m
 
 import math
 from collections.abc import Iterable, Iterator, Sequence
-from functools import lru_cache, reduce
+from functools import cache, lru_cache, reduce
 from itertools import batched, groupby
 from operator import itemgetter
 
@@ -34,6 +34,9 @@ _RECORDS_PER_LIST = 1.5
 _BODY_SHARE = 2 / 3
 _LONG_NOTICE = 500
 
+# A place continues the article if it usually has this share of the prose of the fullest place like it.
+_CONTINUATION_SHARE = 0.5
+
 
 class Site:
     """Extracts articles with one wrapper."""
@@ -43,85 +46,132 @@ class Site:
 
     def article(self, page: str) -> str:
         """The blocks of a page's article, one per line."""
-        element, wrapper, headline = read_page(page), self._wrapper, []
-        while inner := self._part_with_article(element, wrapper):
+        return _MatchedPage(read_page(page), self._wrapper).article()
+
+
+class _MatchedPage:
+    """A page with the slot of each element: its fixed place if the expression has one, and else that of its key."""
+
+    def __init__(self, root: Element, wrapper: Wrapper):
+        self._root, self._wrapper = root, wrapper
+        self._pooled, self._places = wrapper.slots(root), wrapper.places(root)
+        self._slots = self._pooled | self._places
+        self._template_chars = cache(Wrapper.template_chars)
+        self._prose = {}
+        for element in reversed(self._slots):
+            self._prose[element] = self._usual_prose(element)
+
+    def article(self) -> str:
+        element, headline = self._root, []
+        while isinstance(inner := self._part_with_article(element), Element):
             for sibling in element.children:
                 if sibling is inner:
                     break
                 if "h1" in sibling.landmarks - inner.landmarks and sibling.hint is None:
-                    headline = list(self._blocks(sibling, wrapper.below(sibling), only_headings=True))
-            element, wrapper = inner, wrapper.below(inner)
+                    headline = list(self._blocks(sibling, only_headings=True))
+            element = inner
         is_whole_page = element.tag in ("html", "body")
-        parts = [part for part in element.children if not (is_whole_page and part.hint is Hint.HEADER)]
-        while len(parts) > 1 and self._is_appendix(parts[-1], wrapper.below(parts[-1]), wrapper):
+        parts = [part for part in inner if not (is_whole_page and part.hint is Hint.HEADER)]
+        while len(parts) > 1 and self._is_appendix(parts[-1], element):
             parts.pop()
-        return "\n".join([*headline, *(block for part in parts for block in self._blocks(part, wrapper.below(part)))])
+        return "\n".join([*headline, *(block for part in parts for block in self._blocks(part))])
 
-    def _is_furniture(self, element: Element, wrapper: Wrapper) -> bool:
+    def _is_furniture(self, element: Element) -> bool:
         """Class names mislead when they describe the frame of a whole page, so what it holds can outweigh them."""
         if element.hint is not Hint.SUSPECT:
             return element.hint is Hint.FURNITURE
-        usual_chars = wrapper.chars / wrapper.pages
+        usual_chars = self._slots[element].chars / self._slots[element].pages
         share = usual_chars * self._wrapper.pages / max(self._wrapper.chars, 1)
         is_frame = share > 0.5 if "h1" in element.landmarks else share > 0.9 and usual_chars > _LONG_NOTICE
         return not is_frame and "main" not in element.landmarks
 
-    def _is_appendix(self, element: Element, wrapper: Wrapper, article: Wrapper) -> bool:
+    def _is_appendix(self, element: Element, article: Element) -> bool:
         """Whether a closing part is furniture or a list of records, such as comments, and not the article's body."""
+        wrapper = self._pooled[element]
         key, inner = max(wrapper.children.items(), key=lambda child: child[1].chars, default=("", wrapper))
         is_records = key.startswith(("div", "article")) and inner.matches > _RECORDS_PER_LIST * inner.parents
-        return (is_records and wrapper.chars < _BODY_SHARE * article.chars) or self._is_furniture(element, wrapper)
+        return (is_records and wrapper.chars < _BODY_SHARE * self._pooled[article].chars) or self._is_furniture(element)
 
-    def _part_with_article(self, element: Element, wrapper: Wrapper) -> Element | None:
-        """The one child that holds the article, or none if the article spreads over the children."""
+    def _part_with_article(self, element: Element) -> Element | list[Element]:
+        """The one child that holds the article, or else the list of the children that it spreads over."""
         if element.tag == "article":
-            return None
-        by_key = {}
-        for child in element.children:
-            if child.hint is not Hint.HEADER and not self._is_furniture(child, wrapper.below(child)):
-                by_key.setdefault(child.key, []).append(child)
-        loose = [group for group in by_key.values() if group[0].tag in PROSE_TAGS or group[0].tag == TEXT]
-        parts = [group for group in by_key.values() if group[0].tag not in PROSE_TAGS and group[0].tag != TEXT]
+            return element.children
+        groups = self._by_key(child for child in element.children if child.hint is not Hint.HEADER)
+        loose = [group for group in groups if group[0].tag in PROSE_TAGS or group[0].tag == TEXT]
+        parts = [group for group in groups if group[0].tag not in PROSE_TAGS and group[0].tag != TEXT]
         if not parts:
-            return None
+            return element.children
 
         def prose(group: list[Element]) -> float:
             weight = _LANDMARK_WEIGHT if any(each.landmarks and each.tag != "h1" for each in group) else 1
-            return weight * self._usual_prose(max(group, key=lambda each: each.chars), wrapper.below(group[0]))
+            return weight * self._group_prose(group)
 
         best = max(parts, key=prose) if len(parts) > 1 else parts[0]
         has_headline = any(group[0].tag == "h1" and prose(group) for group in loose)
         if has_headline and element.tag not in ("html", "body") and not best[0].landmarks:
-            return None
+            return element.children
         if loose and sum(map(prose, loose)) > prose(best):
-            return None
+            return element.children
         if len(best) > 1:
-            best = [each for each in best if any(self._blocks(each, wrapper.below(each)))] or best
+            best = [each for each in best if any(self._blocks(each))] or best
+        margins = self._margins(best)
+        best = [each for each in best if each not in margins]
         fullest = max(best, key=lambda each: each.chars)
         stands_out = "h1" in fullest.landmarks and 2 * fullest.chars > sum(each.chars for each in best)
-        return fullest if len(best) == 1 or (stands_out and fullest.tag != "section") else None
+        if len(best) == 1 or (stands_out and fullest.tag != "section"):
+            return fullest
+        return [child for child in element.children if child not in margins]
+
+    def _margins(self, siblings: list[Element]) -> set[Element]:
+        """Of like siblings at fixed places, those before and after the places that usually hold the article."""
+        fullest = max(siblings, key=self._prose.get)
+        if fullest not in self._places or self._places[fullest].may_be_paragraph():
+            return set()
 
-    def _usual_prose(self, element: Element, wrapper: Wrapper) -> float:
+        def belongs(element: Element) -> bool:
+            is_marked = element.landmarks or all(child.tag in HEADINGS for child in element.children)
+            return bool(is_marked) or self._prose[element] >= _CONTINUATION_SHARE * self._prose[fullest]
+
+        held = [position for position, each in enumerate(siblings) if belongs(each)]
+        return {*siblings[: held[0]], *siblings[held[-1] + 1 :]}
+
+    def _by_key(self, siblings: Iterable[Element]) -> list[list[Element]]:
+        by_key = {}
+        for each in siblings:
+            if not self._is_furniture(each):
+                by_key.setdefault(each.key, []).append(each)
+        return list(by_key.values())
+
+    def _group_prose(self, siblings: list[Element]) -> float:
+        """The prose of like siblings, each slot once. Several places count like records, or as their fullest does."""
+        by_slot = {self._slots[each]: self._prose[each] for each in sorted(siblings, key=lambda each: each.chars)}
+        return max(*by_slot.values(), sum(by_slot.values()) / math.sqrt(len(by_slot)))
+
+    def _usual_prose(self, element: Element) -> float:
         """This part's changing, unlinked text on an average page. Repeated records, such as comments, count less."""
+        wrapper = self._slots[element]
         if element.tag == TEXT:
-            return max(wrapper.chars - wrapper.link_chars - wrapper.template_chars(), 0) / wrapper.pages
+            return max(wrapper.chars - wrapper.link_chars - self._template_chars(wrapper), 0) / wrapper.pages
         if not element.children:
             return (wrapper.chars - wrapper.link_chars) / wrapper.pages
-        kinds = [(child, wrapper.below(child)) for child in {each.key: each for each in element.children}.values()]
-        total = sum(self._usual_prose(*kind) for kind in kinds if not self._is_furniture(*kind))
+        total = sum(map(self._group_prose, self._by_key(element.children)))
         return total if element.tag in PROSE_TAGS else total / math.sqrt(wrapper.matches / wrapper.parents)
 
-    def _blocks(self, element: Element, wrapper: Wrapper, only_headings: bool = False) -> Iterator[str]:
+    def _is_template(self, element: Element) -> bool:
+        slots = {self._slots[element], self._pooled[element]}
+        return any(self._template_chars(slot) and slot.always_has(element.text) for slot in slots)
+
+    def _blocks(self, element: Element, only_headings: bool = False) -> Iterator[str]:
         if element.tag == TEXT:
-            if not only_headings and not wrapper.is_template(element.text):
+            if not only_headings and not self._is_template(element):
                 yield element.text
             return
-        is_list = element.tag not in PROSE_TAGS or element.tag in ("ul", "ol")
+        wrapper, is_list = self._slots[element], element.tag not in PROSE_TAGS or element.tag in ("ul", "ol")
         is_link_list = is_list and not element.landmarks and wrapper.link_chars > _LINK_LIST_SHARE * wrapper.chars
-        if not is_link_list and not self._is_furniture(element, wrapper):
+        if not is_link_list and not self._is_furniture(element):
             only_headings = (only_headings or element.hint is Hint.HEADER) and element.tag not in HEADINGS
             for child in element.children:
-                yield from self._blocks(child, wrapper.below(child), only_headings)
+                yield from self._blocks(child, only_headings)
 
 
 def _host(url_col: str) -> Column:

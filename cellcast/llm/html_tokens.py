@@ -61,7 +61,7 @@ class Hint(Enum):
     HEADER = 3
 
 
-@dataclass(slots=True)
+@dataclass(slots=True, eq=False)
 class Element:
     """A block with its ``children``, or a ``text``. Elements with equal ``key`` play the same part in a template.
 

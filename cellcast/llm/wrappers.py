@@ -3,11 +3,15 @@
 A wrapper starts as the token stream of one page, and is aligned with one page after another. Texts that differ become
 a text slot. A tag that only one side has becomes optional, and tags that come again become a repeated group. Two
 wrappers align in the same way, so the pages of a site can be learned in any number of tasks.
+
+Like containers side by side start as separate tokens, such as ``div 2/3`` for the second of three. Each keeps a slot of
+its own, a place, until a page with another number of them turns them into a repeated group. Their totals are also
+pooled under the plain key, so that nothing has to be learned again when that happens.
 """
 
 import json
-from collections import Counter
-from collections.abc import Iterator
+from collections import defaultdict
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
 from heapq import nlargest
 from typing import NamedTuple
@@ -23,6 +27,9 @@ _TELLING_TEXTS = 3
 # A few articles may share a line by chance, so it takes more pages to call one of their paragraphs template text.
 _PAGES_FOR_PARAGRAPHS = 10
 
+# The tags that divide a page. Sections, rows and paragraphs continue one another, however many there are.
+_PLACED_TAGS = frozenset("center div table td".split())
+
 # Sites with random class names have endless tags. The rarest are dropped, and are learned anew from a page with them.
 MAX_NODES = 2000
 
@@ -47,10 +54,38 @@ def fold(runs: list[Run]) -> list[Run]:
     return folded
 
 
+def _key(token: str) -> str:
+    return token.partition(" ")[0]
+
+
+def _tokens(element: Element, in_place: bool) -> tuple[str, ...]:
+    """The stream of an element's children. Within a place, a container is numbered even if it has no like sibling."""
+    counts, seen, tokens = {}, {}, []
+    for child in element.children:
+        counts[child.key] = counts.get(child.key, 0) + 1
+    for child in element.children:
+        seen[child.key] = seen.get(child.key, 0) + 1
+        is_placed = child.tag in _PLACED_TAGS and (in_place or counts[child.key] > 1)
+        tokens.append(f"{child.key} {seen[child.key]}/{counts[child.key]}" if is_placed else child.key)
+    return tuple(tokens)
+
+
+def _without_disputed_places(runs: list[Run], other: list[Run]) -> list[Run]:
+    """Make a repeated group of the like containers that ``other`` has in a different number."""
+    counts = {_key(token): token.partition(" ")[2].partition("/")[2] for run in other for token in run.keys}
+
+    def agreed(token: str) -> str:
+        key, _, place = token.partition(" ")
+        return key if key in counts and counts[key] != place.partition("/")[2] else token
+
+    return fold([Run(tuple(map(agreed, run.keys)), run.repeated) for run in runs])
+
+
 def align(known: list[Run], new: list[Run]) -> list[Run]:
     """A sequence that matches what either does. At a mismatch, the new token is sought further on in the known ones."""
     if known == new:
         return known
+    known, new = _without_disputed_places(known, new), _without_disputed_places(new, known)
     position_of = {key: position for position, run in enumerate(known) for key in run.keys}
     aligned, position = [], 0
     for run in new:
@@ -63,7 +98,7 @@ def align(known: list[Run], new: list[Run]) -> list[Run]:
     return fold(aligned + known[position:])
 
 
-@dataclass(slots=True)
+@dataclass(slots=True, eq=False)
 class Wrapper:
     """The expression for one element: the ``runs`` of its ``children``, and totals over all that it has matched.
 
@@ -88,21 +123,33 @@ class Wrapper:
 
     @classmethod
     def _of_all(cls, elements: list[Element], parents: int, witness: str) -> "Wrapper":
-        wrapper = cls(parents, len(elements), sum(e.chars for e in elements), sum(e.link_chars for e in elements))
-        if elements[0].tag == TEXT:
-            wrapper.shared, wrapper.witnesses = {_hash(each.text): each.chars for each in elements}, [witness]
-            return wrapper
-        by_key, streams = {}, Counter(tuple([child.key for child in each.children]) for each in elements)
-        for element in elements:
-            for child in element.children:
-                by_key.setdefault(child.key, []).append(child)
-        holders = Counter()
-        for stream, count in streams.items():
-            runs = fold([Run((key,), False) for key in stream])
-            wrapper.runs = align(wrapper.runs, runs) if wrapper.runs else runs
-            holders.update(dict.fromkeys(stream, count))
-        wrapper.children = {key: cls._of_all(group, holders[key], witness) for key, group in by_key.items()}
-        return wrapper
+        root = cls(parents)
+        waiting = [(root, elements, False, False)]
+        while waiting:
+            node, group, in_place, is_pooled = waiting.pop()
+            node.matches, node.chars = len(group), sum(each.chars for each in group)
+            node.link_chars = sum(each.link_chars for each in group)
+            if in_place or group[0].tag == TEXT:
+                node.witnesses = [witness]
+            if group[0].tag == TEXT:
+                node.shared = {_hash(each.text): each.chars for each in group}
+                continue
+            is_pooled = not in_place and (is_pooled or len(group) > 1)
+            streams = [_keys(each) if is_pooled else _tokens(each, in_place) for each in group]
+            for stream in dict.fromkeys(streams):
+                runs = fold([Run((token,), False) for token in stream])
+                node.runs = align(node.runs, runs) if node.runs else runs
+            expected = node._expected()
+            below = {token: found for token, found in _by_token(group, streams).items() if token in expected}
+            if not in_place and not is_pooled:
+                below |= _by_token(group, map(_keys, group))
+            for token, (children, holders) in below.items():
+                node.children[token] = cls(holders)
+                waiting.append((node.children[token], children, in_place or token != _key(token), is_pooled))
+        return root
+
+    def _expected(self) -> set[str]:
+        return {token for run in self.runs for token in run.keys}
 
     def absorb(self, other: "Wrapper") -> "Wrapper":
         """Generalise this wrapper until it also matches all that ``other`` does. The totals ignore the order."""
@@ -113,14 +160,44 @@ class Wrapper:
         self.pages += other.pages
         self.shared = {text: chars for text, chars in self.shared.items() if text in other.shared}
         self.witnesses = sorted({*self.witnesses, *other.witnesses})[:_WITNESSES]
-        self.runs = align(self.runs, other.runs)
         for key, child in other.children.items():
             self.children[key] = self.children[key].absorb(child) if key in self.children else child
+        if self.runs != other.runs:
+            self.runs = align(self.runs, other.runs)
+            expected = self._expected()
+            self.children = {key: child for key, child in self.children.items() if key in expected or key == _key(key)}
         return self
 
-    def below(self, element: Element) -> "Wrapper":
-        """The part of this wrapper that matches a child of its element."""
-        return self.children.get(element.key) or Wrapper.of(element)
+    def slots(self, page: Element) -> dict[Element, "Wrapper"]:
+        """The slot that each element of a page shares with all others of its key there. Parents come first."""
+        slots, waiting = {}, [([page], self)]
+        while waiting:
+            group, node = waiting.pop()
+            slots.update(dict.fromkeys(group, node))
+            for key, (children, holders) in _by_token(group, map(_keys, group)).items():
+                waiting.append((children, node.children.get(key) or Wrapper._of_all(children, holders, "")))
+        return slots
+
+    def places(self, page: Element) -> dict[Element, "Wrapper"]:
+        """Match a page against the expression: the slots at or within fixed places that differing pages attest."""
+        places, waiting = {}, [(page, self)]
+        while waiting:
+            element, node = waiting.pop()
+            expected, in_place = node._expected(), element in places
+            for child, token in zip(element.children, _tokens(element, in_place), strict=True):
+                if token not in expected:
+                    continue
+                if in_place or token != child.key:
+                    if len(node.children[token].witnesses) < _WITNESSES:
+                        continue
+                    places[child] = node.children[token]
+                if child.children:
+                    waiting.append((child, node.children[token]))
+        return places
+
+    def may_be_paragraph(self) -> bool:
+        """Whether this place may be one paragraph of a few articles that have equally many by chance."""
+        return self.pages < _PAGES_FOR_PARAGRAPHS and not any(node.matches > node.pages > 1 for node in self._nodes())
 
     def template_chars(self) -> int:
         """How much of a slot's text is fixed. A repeated slot that is mostly fixed holds copies of one article."""
@@ -128,9 +205,9 @@ class Wrapper:
         is_doubtful = fixed < self.chars and (fixed > self.chars / 2 or self.pages < _PAGES_FOR_PARAGRAPHS)
         return 0 if is_doubtful else fixed
 
-    def is_template(self, text: str) -> bool:
+    def always_has(self, text: str) -> bool:
         """Whether the site prints this text in this slot on every page."""
-        return bool(self.shared) and self.template_chars() > 0 and _hash(text) in self.shared
+        return _hash(text) in self.shared
 
     def _nodes(self) -> Iterator["Wrapper"]:
         yield self
@@ -146,17 +223,29 @@ class Wrapper:
             node.runs = [run for run in runs if run.keys]
         return self
 
-    def expression(self, key: str = "html") -> str:
+    def expression(self) -> str:
         """As text: ``#text`` is a slot, ``#fixed`` template text, ``(...)?`` optional, ``(...)+`` repeated."""
+        written, waiting = [], [(self, "html", self)]
+        while waiting:
+            piece = waiting.pop()
+            if isinstance(piece, str):
+                written.append(piece)
+            else:
+                waiting += reversed(Wrapper._pieces(*piece))
+        return "".join(written)
+
+    def _pieces(self, key: str, pooled: "Wrapper") -> list:
         if key == TEXT:
-            return "#fixed" if self.template_chars() == self.chars else TEXT
-        parts = []
+            return ["#fixed" if self.template_chars() == self.chars else TEXT]
+        pieces = []
         for run in self.runs:
-            members = [(self.children[inner], self.children[inner].expression(inner)) for inner in run.keys]
-            optional = len(members) > 1 or members[0][0].parents < self.matches
-            body = "".join(f"({text})?" if optional else text for _, text in members)
-            parts.append(f"({body})+" if run.repeated else body)
-        return f"<{key}>{''.join(parts)}</>"
+            body = []
+            for token in run.keys:
+                own, common = self.children.get(token), pooled.children[_key(token)]
+                member = (own or common, _key(token), common)
+                body += ["(", member, ")?"] if len(run.keys) > 1 or not own or own.parents < self.matches else [member]
+            pieces += ["(", *body, ")+"] if run.repeated else body
+        return [f"<{key}>", *pieces, "</>"]
 
     def to_json(self) -> str:
         """The form in which wrappers are stored and shuffled."""
@@ -174,6 +263,20 @@ class Wrapper:
         return build(json.loads(stored))
 
 
+def _keys(element: Element) -> tuple[str, ...]:
+    return tuple([child.key for child in element.children])
+
+
+def _by_token(elements: list[Element], streams: Iterable[tuple[str, ...]]) -> dict[str, tuple[list[Element], int]]:
+    """The children of ``elements`` by their tokens, each time with the number of elements that have such a child."""
+    children, holders = defaultdict(list), defaultdict(set)
+    for element, stream in zip(elements, streams, strict=True):
+        for child, token in zip(element.children, stream, strict=True):
+            children[token].append(child)
+            holders[token].add(element)
+    return {token: (group, len(holders[token])) for token, group in children.items()}
+
+
 def _hash(text: str) -> str:
     return xxh32_hexdigest(text.encode())
 

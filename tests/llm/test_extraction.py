@@ -31,6 +31,8 @@ LAYOUTS = {
     "grid": "<div class=row><div class=col>{menu}</div></div><div class=row><div class=col-8><h1>{title}</h1>{body}"
     "</div><div class=col-4><p>{noise}</p></div></div>",
     "discussed": "<article><h1>{title}</h1><div>{body}</div><div class=x><h3>Readers</h3>{comments}</div></article>",
+    "alike": "<div><p>{noise}</p></div><div><p>{title}</p>{body}</div><div><p>{noise}</p></div>",
+    "nested": "<div><div><p>{noise}</p></div></div><div><div><p>{title}</p>{body}</div><div><p>{noise}</p></div></div>",
     "table": "<table><tr><td>{menu}<td><h2>{title}</h2>{body}<td>{noise}<tr><td>All rights reserved</table>",
 }
 
@@ -106,6 +108,29 @@ def test_a_fixed_line_in_the_middle_of_a_long_article_is_template_text():
     assert [site.article(source).split("\n") for source in sources] == articles
 
 
+@pytest.mark.parametrize("layout", ["alike", "nested"])
+def test_like_siblings_at_fixed_places_are_separate_slots(layout):
+    sources, articles = zip(*made_up_site(layout, 12), strict=True)
+    for order in (sources, sources[::-1]):
+        assert tuple(map(Site(wrapper_of(*order)).article, sources)) == articles
+
+
+def test_an_article_may_fill_several_places():
+    articles = [[f"Part {part} of story {story} goes on for quite a while." for part in "ab"] for story in range(12)]
+    printed = [[f"Note {i}", *lines, f"Tip {i}"] for i, lines in enumerate(articles)]
+    sources = ["".join(f"<div><p>{line}</div>" for line in lines) for lines in printed]
+    site = Site(wrapper_of(*sources))
+    assert [site.article(source).split("\n") for source in sources] == articles
+
+
+@pytest.mark.parametrize("sizes", [[2] * 11 + [3], [2] * 3])
+def test_siblings_that_vary_in_number_or_agree_by_chance_are_all_kept(sizes):
+    articles = [[f"Line {i} of {story}{' and on' * 20 * i}" for i in range(size)] for story, size in enumerate(sizes)]
+    sources = ["".join(f"<div><p>{line}</div>" for line in lines) for lines in articles]
+    site = Site(wrapper_of(*sources))
+    assert [site.article(source).split("\n") for source in sources] == articles
+
+
 def test_a_pruned_wrapper_loses_no_text():
     sources = [f"<article><p class={name}>Text {name}</p></article>" for name in "ghijklmnop"]
     wrapper = wrapper_of(*sources).pruned(max_nodes=5)
