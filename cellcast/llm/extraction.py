@@ -14,16 +14,24 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cellcast.llm.execution import map_batches, map_texts, named, ship_library, text_of
+from cellcast.llm.execution import map_batches, map_texts, named, text_of, text_slices
 from cellcast.llm.html_tokens import HEADINGS, PROSE_TAGS, TEXT, Element, Hint, read_page
 from cellcast.llm.wrappers import Wrapper
-from cellcast.operators.lookups import Lookup, attach
+from cellcast.operators.lookups import Lookup, attach, measure_bytes
+from cellcast.runtime import materialize, shuffle_partitions
 
 _WRAPPERS_SCHEMA = "host string, wrapper string"
+_PARTIALS_SCHEMA = f"{_WRAPPERS_SCHEMA}, path array<long>, pages array<long>"
+
+# The HTML that a task turns into partial wrappers at a time.
+_LEARNED_BYTES = 8 * 2**20
 
 # The partial wrappers of a host are first merged in this many groups, so that a large host spreads over many tasks.
 _MERGE_GROUPS = 1024
-_MERGES_BETWEEN_PRUNING = 32
+
+# A longer wrapper is not copied to each page of its host, but sent once per piece of about this many pages or more.
+_INLINE_WRAPPER_BYTES = 2**16
+_PAGES_PER_PIECE = 1000
 
 # How much more a part counts if it holds a headline or calls itself the article.
 _LANDMARK_WEIGHT = 4
@@ -42,19 +50,20 @@ class Site:
     """Extracts articles with one wrapper."""
 
     def __init__(self, wrapper: Wrapper):
-        self._wrapper = wrapper
+        self.wrapper = wrapper
+        self.expected, self.fullest_child = cache(Wrapper.expected), cache(Wrapper.fullest_child)
 
     def article(self, page: str) -> str:
         """The blocks of a page's article, one per line."""
-        return _MatchedPage(read_page(page), self._wrapper).article()
+        return _MatchedPage(read_page(page), self).article()
 
 
 class _MatchedPage:
     """A page with the slot of each element: its fixed place if the expression has one, and else that of its key."""
 
-    def __init__(self, root: Element, wrapper: Wrapper):
-        self._root, self._wrapper = root, wrapper
-        self._pooled, self._places = wrapper.slots(root), wrapper.places(root)
+    def __init__(self, root: Element, site: Site):
+        self._root, self._site, self._wrapper = root, site, site.wrapper
+        self._pooled, self._places = site.wrapper.slots(root), site.wrapper.places(root, site.expected)
         self._slots = self._pooled | self._places
         self._template_chars = cache(Wrapper.template_chars)
         self._prose = {}
@@ -88,7 +97,8 @@ class _MatchedPage:
     def _is_appendix(self, element: Element, article: Element) -> bool:
         """Whether a closing part is furniture or a list of records, such as comments, and not the article's body."""
         wrapper = self._pooled[element]
-        key, inner = max(wrapper.children.items(), key=lambda child: child[1].chars, default=("", wrapper))
+        kinds = self._site.fullest_child(wrapper) | {child.key: self._pooled[child] for child in element.children}
+        key, inner = max(kinds.items(), key=lambda kind: (kind[1].chars, kind[0]), default=("", wrapper))
         is_records = key.startswith(("div", "article")) and inner.matches > _RECORDS_PER_LIST * inner.parents
         return (is_records and wrapper.chars < _BODY_SHARE * self._pooled[article].chars) or self._is_furniture(element)
 
@@ -178,34 +188,55 @@ def _host(url_col: str) -> Column:
     return F.lower(F.regexp_extract(text_of(url_col), r"^(?:[\w+.-]*:?//)?(?:[^/?#@]*@)?([^/?#:]{0,255})", 1))
 
 
-def _merged(wrappers: Iterable[Wrapper]) -> str:
-    merged = ()
-    for some in batched(wrappers, _MERGES_BETWEEN_PRUNING):
-        merged = (reduce(Wrapper.absorb, merged + some).pruned(),)
-    return merged[0].to_json()
+def _merged(wrappers: Iterable[Wrapper]) -> Wrapper:
+    """Merge in pairs, then pairs of pairs, so that a long expression is not aligned anew for every page."""
+    waiting = []
+    for count, wrapper in enumerate(wrappers, 1):
+        waiting.append(wrapper)
+        while len(waiting) > count.bit_count():
+            last = waiting.pop()
+            waiting[-1].absorb(last)
+    return reduce(Wrapper.absorb, waiting)
 
 
 def _wrap_pages(pages: pa.RecordBatch) -> Iterator[list]:
-    by_host = {}
-    for host, page in zip(pages["host"].to_pylist(), pages["html"], strict=True):
-        by_host.setdefault(host, []).append(page)
-    yield [list(by_host), [_merged(Wrapper.of(read_page(page.as_py())) for page in own) for own in by_host.values()]]
+    for part in text_slices(pages, "html", _LEARNED_BYTES):
+        by_host, rows = {}, []
+        for host, page in zip(part["host"].to_pylist(), part["html"], strict=True):
+            by_host.setdefault(host, []).append(page)
+        for host, own in by_host.items():
+            wrapper = _merged(Wrapper.of(read_page(page.as_py())) for page in own)
+            counts = wrapper.path_pages()
+            rows.append((host, wrapper.to_json(), list(counts), list(counts.values())))
+        yield list(zip(*rows, strict=True))
 
 
 def _merge_sorted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def read(row: dict) -> Wrapper:
+        return Wrapper.from_json(row["wrapper"]).pruned(set(row.get("lone") or ()))
+
     hosts = groupby((row for batch in batches for row in batch.to_pylist()), itemgetter("host"))
-    merged = ({"host": host, "wrapper": _merged(Wrapper.from_json(r["wrapper"]) for r in rows)} for host, rows in hosts)
+    merged = ({"host": host, "wrapper": _merged(map(read, rows)).to_json()} for host, rows in hosts)
     return (pa.RecordBatch.from_pylist(some) for some in batched(merged, 256))
 
 
+def _with_lone_paths(partials: DataFrame) -> DataFrame:
+    """Give each partial wrapper the list of its paths that occur on just one of all the pages of its host."""
+    stored = materialize(partials.withColumn("part", F.monotonically_increasing_id()))
+    paths = stored.select("host", "part", F.inline(F.arrays_zip("path", "pages")))
+    totals = paths.groupBy("host", "path").agg(F.sum("pages").alias("pages"), F.min("part").alias("part"))
+    lone = totals.where("pages = 1").groupBy("part").agg(F.collect_list("path").alias("lone"))
+    return stored.join(lone.hint("merge"), "part", "left").select("host", "wrapper", "lone")
+
+
 def infer_wrappers(pages: DataFrame, url_col: str = "url", html_col: str = "html") -> DataFrame:
-    """One ``wrapper`` per ``host``, learned from all its pages. Only wrappers are shuffled, never pages.
+    """One ``wrapper`` per ``host``, learned from all its pages. Only wrappers and paths are shuffled, never pages.
 
-    :meth:`Wrapper.from_json` reads one. Pages with a null or hostless URL share the empty host.
+    A wrapper keeps every path that two or more pages have. :meth:`Wrapper.from_json` reads one. Pages with a null or
+    hostless URL share the empty host.
     """
-    ship_library()
     by_host = pages.select(_host(url_col).alias("host"), text_of(html_col).alias("html"))
-    wrappers = map_batches(by_host, _wrap_pages, _WRAPPERS_SCHEMA)
+    wrappers = _with_lone_paths(map_batches(by_host, _wrap_pages, _PARTIALS_SCHEMA))
     for keys in (["host", F.pmod(F.xxhash64("wrapper"), F.lit(_MERGE_GROUPS))], ["host"]):
         wrappers = wrappers.repartition(*keys).sortWithinPartitions("host").mapInArrow(_merge_sorted, _WRAPPERS_SCHEMA)
     return wrappers
@@ -217,6 +248,31 @@ def _extract(pages: pa.StructArray) -> list[list[str]]:
     return [[(site(known) if known else Site(Wrapper.of(read_page(page)))).article(page) for page, known in rows]]
 
 
+def _extract_sorted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    site = None
+    for batch in batches:
+        texts = []
+        for page, wrapper in zip(batch["html"], batch["wrapper"], strict=True):
+            if wrapper.is_valid:
+                site = Site(Wrapper.from_json(wrapper.as_py()))
+            texts.append(site.article(page.as_py()) if page.is_valid else None)
+        found = pa.RecordBatch.from_arrays([batch["kept"], pa.array(texts, pa.string())], ["kept", "text"])
+        yield found.filter(batch["html"].is_valid())
+
+
+def _extract_in_pieces(rows: DataFrame, wrappers: DataFrame) -> DataFrame:
+    """Deal the pages of the hosts of ``wrappers`` into pieces, each led by one copy of its wrapper."""
+    partitions = shuffle_partitions(rows.sparkSession)
+    needed = F.least(F.ceil(F.count("*") / _PAGES_PER_PIECE), F.lit(partitions)).alias("pieces")
+    pieces = Lookup.store(rows.groupBy("host").agg(needed).join(wrappers, "host", "left_semi"), ["host"])
+    piece = F.pmod(F.xxhash64("html", F.spark_partition_id()), F.col("pieces"))
+    dealt = attach(rows, pieces).where("pieces IS NOT NULL").withColumn("piece", piece)
+    leaders = attach(wrappers, pieces).withColumn("piece", F.expr("explode(sequence(0, pieces - 1))"))
+    together = dealt.unionByName(leaders, allowMissingColumns=True).repartition(partitions, "host", "piece")
+    ordered = together.sortWithinPartitions("host", "piece", F.isnull("wrapper"))
+    return ordered.mapInArrow(_extract_sorted, ordered.selectExpr("kept", "html AS text").schema)
+
+
 def extract_articles(
     pages: DataFrame,
     wrappers: DataFrame,
@@ -233,5 +289,10 @@ def extract_articles(
     """
     kept = F.struct(*(named(name) for name in keep if name.lower() != "text"))
     rows = pages.select(_host(url_col).alias("host"), text_of(html_col).alias("html"), kept.alias("kept"))
-    joined = attach(rows, Lookup.store(wrappers, ["host"]))
-    return map_texts(joined, F.struct("html", "wrapper"), ["kept"], _extract, "text string").select("kept.*", "text")
+    stored, is_long = materialize(wrappers), F.octet_length("wrapper") > _INLINE_WRAPPER_BYTES
+    inline = stored.select("host", F.when(~is_long, F.col("wrapper")).alias("wrapper"), is_long.alias("is_long"))
+    joined = attach(rows, Lookup(inline, ["host"], measure_bytes(inline))).where("is_long IS NOT TRUE")
+    found = map_texts(joined, F.struct("html", "wrapper"), ["kept"], _extract, "text string")
+    if not stored.where(is_long).isEmpty():
+        found = found.unionByName(_extract_in_pieces(rows, stored.where(is_long)))
+    return found.select("kept.*", "text")

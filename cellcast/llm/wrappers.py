@@ -10,13 +10,13 @@ pooled under the plain key, so that nothing has to be learned again when that ha
 """
 
 import json
-from collections import defaultdict
-from collections.abc import Iterable, Iterator
+from collections import Counter, defaultdict
+from collections.abc import Callable, Container, Iterable, Iterator
 from dataclasses import dataclass, field
 from heapq import nlargest
 from typing import NamedTuple
 
-from xxhash import xxh32_hexdigest
+from xxhash import xxh32_hexdigest, xxh64_intdigest
 
 from cellcast.llm.html_tokens import TEXT, Element
 
@@ -30,9 +30,6 @@ _PAGES_FOR_PARAGRAPHS = 10
 # The tags that divide a page. Sections, rows and paragraphs continue one another, however many there are.
 _PLACED_TAGS = frozenset("center div table td".split())
 
-# Sites with random class names have endless tags. The rarest are dropped, and are learned anew from a page with them.
-MAX_NODES = 2000
-
 
 class Run(NamedTuple):
     """One element, or a repeated group of elements, by their keys."""
@@ -139,7 +136,7 @@ class Wrapper:
             for stream in dict.fromkeys(streams):
                 runs = fold([Run((token,), False) for token in stream])
                 node.runs = align(node.runs, runs) if node.runs else runs
-            expected = node._expected()
+            expected = node.expected()
             below = {token: found for token, found in _by_token(group, streams).items() if token in expected}
             if not in_place and not is_pooled:
                 below |= _by_token(group, map(_keys, group))
@@ -148,7 +145,8 @@ class Wrapper:
                 waiting.append((node.children[token], children, in_place or token != _key(token), is_pooled))
         return root
 
-    def _expected(self) -> set[str]:
+    def expected(self) -> set[str]:
+        """The tokens that the expression allows among the children."""
         return {token for run in self.runs for token in run.keys}
 
     def absorb(self, other: "Wrapper") -> "Wrapper":
@@ -164,12 +162,15 @@ class Wrapper:
             self.children[key] = self.children[key].absorb(child) if key in self.children else child
         if self.runs != other.runs:
             self.runs = align(self.runs, other.runs)
-            expected = self._expected()
+            expected = self.expected()
             self.children = {key: child for key, child in self.children.items() if key in expected or key == _key(key)}
         return self
 
     def slots(self, page: Element) -> dict[Element, "Wrapper"]:
-        """The slot that each element of a page shares with all others of its key there. Parents come first."""
+        """The slot that each element of a page shares with all others of its key there. Parents come first.
+
+        A missing path is learned from all of the page's elements on it, which is exact if no other page has it.
+        """
         slots, waiting = {}, [([page], self)]
         while waiting:
             group, node = waiting.pop()
@@ -178,14 +179,17 @@ class Wrapper:
                 waiting.append((children, node.children.get(key) or Wrapper._of_all(children, holders, "")))
         return slots
 
-    def places(self, page: Element) -> dict[Element, "Wrapper"]:
-        """Match a page against the expression: the slots at or within fixed places that differing pages attest."""
+    def places(self, page: Element, expected: Callable[["Wrapper"], set[str]]) -> dict[Element, "Wrapper"]:
+        """Match a page against the expression: the slots at or within fixed places that differing pages attest.
+
+        ``expected`` is :meth:`expected`, which the caller may cache from page to page.
+        """
         places, waiting = {}, [(page, self)]
         while waiting:
             element, node = waiting.pop()
-            expected, in_place = node._expected(), element in places
+            allowed, in_place = expected(node), element in places
             for child, token in zip(element.children, _tokens(element, in_place), strict=True):
-                if token not in expected:
+                if token not in allowed:
                     continue
                 if in_place or token != child.key:
                     if len(node.children[token].witnesses) < _WITNESSES:
@@ -214,13 +218,29 @@ class Wrapper:
         for child in self.children.values():
             yield from child._nodes()
 
-    def pruned(self, max_nodes: int = MAX_NODES) -> "Wrapper":
-        """Drop the branches that the fewest pages have, if there are too many."""
-        pages = sorted((node.pages for node in self._nodes()), reverse=True)
-        for node in self._nodes() if len(pages) > max_nodes else ():
-            node.children = {key: child for key, child in node.children.items() if child.pages > pages[max_nodes]}
-            runs = (Run(tuple(key for key in run.keys if key in node.children), run.repeated) for run in node.runs)
+    def fullest_child(self) -> dict[str, "Wrapper"]:
+        """The child with the most text, by its key, among those that several pages have. There may be none."""
+        common = [(child.chars, key) for key, child in self.children.items() if child.pages > 1 and key == _key(key)]
+        return {key: self.children[key] for _, key in nlargest(1, common)}
+
+    def path_pages(self) -> Counter[int]:
+        """On how many pages each path of keys occurs, by its hash."""
+        pages, waiting = Counter(), [(0, self)]
+        while waiting:
+            path, node = waiting.pop()
+            pages[path] += node.pages
+            waiting += [(_path(path, key), child) for key, child in node.children.items() if key == _key(key)]
+        return pages
+
+    def pruned(self, lone: Container[int]) -> "Wrapper":
+        """Drop the paths that only one page of the whole site has. :meth:`slots` restores them from that page."""
+        waiting = [(0, self)] if lone else []
+        while waiting:
+            path, node = waiting.pop()
+            node.children = {key: child for key, child in node.children.items() if _path(path, key) not in lone}
+            runs = (Run(tuple(key for key in keys if _path(path, key) not in lone), again) for keys, again in node.runs)
             node.runs = [run for run in runs if run.keys]
+            waiting += [(_path(path, key), child) for key, child in node.children.items()]
         return self
 
     def expression(self) -> str:
@@ -277,6 +297,10 @@ def _by_token(elements: list[Element], streams: Iterable[tuple[str, ...]]) -> di
     return {token: (group, len(holders[token])) for token, group in children.items()}
 
 
+def _path(parent: int, token: str) -> int:
+    return xxh64_intdigest(_key(token).encode(), parent) >> 1
+
+
 def _hash(text: str) -> str:
     return xxh32_hexdigest(text.encode())
 

@@ -45,6 +45,10 @@ def wrapper_of(*sources):
     return reduce(Wrapper.absorb, (Wrapper.of(read_page(source)) for source in sources))
 
 
+def pruned(wrapper):
+    return wrapper.pruned({path for path, count in wrapper.path_pages().items() if count == 1})
+
+
 def made_up_site(layout, count):
     chance = random.Random(layout)
 
@@ -133,10 +137,18 @@ def test_siblings_that_vary_in_number_or_agree_by_chance_are_all_kept(sizes):
 
 def test_a_pruned_wrapper_loses_no_text():
     sources = [f"<article><p class={name}>Text {name}</p></article>" for name in "ghijklmnop"]
-    wrapper = wrapper_of(*sources).pruned(max_nodes=5)
+    wrapper = pruned(wrapper_of(*sources))
     assert wrapper.expression() == "<html><article></></>" and Site(wrapper).article(sources[0]) == "Text g"
 
 
+@settings(max_examples=200)
+@given(st.lists(st.lists(st.sampled_from([*TOKENS, "<div>x</div>", "<div>long text</div>"]), max_size=9), min_size=1))
+def test_neither_pruning_nor_the_order_of_pages_changes_an_article(sites):
+    sources = ["".join(tokens) for tokens in sites]
+    whole, other = Site(wrapper_of(*sources)), Site(pruned(wrapper_of(*reversed(sources))))
+    assert list(map(other.article, sources)) == list(map(whole.article, sources))
+
+
 def test_sites_of_every_layout_and_odd_rows(spark, long_text, as_if_large):
     cases = [(f"https://{name}.test/{i}", *page) for name in LAYOUTS for i, page in enumerate(made_up_site(name, 12))]
     cases += [("http://copies.test/", "<div><h1>Same</h1><p>on every page</p></div>", "Same\non every page")] * 5
@@ -148,6 +160,22 @@ def test_sites_of_every_layout_and_odd_rows(spark, long_text, as_if_large):
     assert in_any_order(found) == in_any_order((i, url, text) for i, url, _, text in rows)
 
 
+@pytest.mark.parametrize(("layouts", "width"), [(800, 0), (1, 2100)])
+def test_a_host_with_many_layouts_or_a_large_template_is_learned_whole(spark, layouts, width):
+    frame = "".join(f"<div class=c{i}></div>" for i in range(width))
+    layout = "<article class=l{0}><p>Story {1}</p><div>Subscribe today</div>{2}</article>"
+    rows = [(i, "http://large.test", layout.format(i // 3, i, frame)) for i in range(3 * layouts)]
+    table = pages(spark, [*rows, (-1, "http://small.test", "<p>Story -1")]).repartition(5)
+    found = extract_articles(table, infer_wrappers(table), keep=["page_id"]).collect()
+    assert sorted(found) == [(i, f"Story {i}") for i in range(-1, len(rows))]
+
+
+def test_only_paths_of_a_single_page_are_dropped(spark):
+    rows = [(i, "http://a.test", f"<p class=own{i}>Text {i}<p class=pair{i // 2}>More {i}") for i in range(6)]
+    wrapper = Wrapper.from_json(infer_wrappers(pages(spark, rows).repartition(6)).first().wrapper)
+    assert {key: child.pages for key, child in wrapper.children.items()} == {f"p.pair{i}": 2 for i in range(3)}
+
+
 def test_empty_tables(spark):
     nothing = infer_wrappers(pages(spark, []))
     assert extract_articles(pages(spark, []), nothing).collect() == []
