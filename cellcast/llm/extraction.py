@@ -5,9 +5,10 @@ is. So it finds the article of a page even where that article is short and the m
 """
 
 import math
+from collections import Counter
 from collections.abc import Iterable, Iterator, Sequence
 from functools import cache, lru_cache, reduce
-from itertools import batched, groupby
+from itertools import batched, chain, groupby, pairwise
 from operator import itemgetter
 
 import pyarrow as pa
@@ -45,6 +46,9 @@ _LONG_NOTICE = 500
 # A place continues the article if it usually has this share of the prose of the fullest place like it.
 _CONTINUATION_SHARE = 0.5
 
+# Prose of one kind before the inner part, on this many levels, is one text that nests, as unclosed tags make it.
+_NESTED_TEXT_LEVELS = 3
+
 
 class Site:
     """Extracts articles with one wrapper."""
@@ -71,20 +75,29 @@ class _MatchedPage:
             self._prose[element] = self._usual_prose(element)
 
     def article(self) -> str:
-        element, headline = self._root, []
-        while isinstance(inner := self._part_with_article(element), Element):
-            for sibling in element.children:
-                if sibling is inner:
-                    break
-                if "h1" in sibling.landmarks - inner.landmarks and sibling.hint is None:
+        path, headline = [self._root], []
+        while isinstance(inner := self._part_with_article(path[-1]), Element):
+            path.append(inner)
+        passed = [outer.children[: outer.children.index(part)] for outer, part in pairwise(path)]
+        level = self._start_of_nested_text(passed)
+        element, inner = path[level], path[level].children if level < len(passed) else inner
+        for siblings, part in zip(passed[:level], path[1 : level + 1], strict=True):
+            for sibling in siblings:
+                if "h1" in sibling.landmarks - part.landmarks and sibling.hint is None:
                     headline = list(self._blocks(sibling, only_headings=True))
-            element = inner
         is_whole_page = element.tag in ("html", "body")
         parts = [part for part in inner if not (is_whole_page and part.hint is Hint.HEADER)]
         while len(parts) > 1 and self._is_appendix(parts[-1], element):
             parts.pop()
         return "\n".join([*headline, *(block for part in parts for block in self._blocks(part))])
 
+    def _start_of_nested_text(self, passed: list[list[Element]]) -> int:
+        """The first level whose ``passed`` siblings hold a kind of prose that keeps recurring below, or the last."""
+        groups = ([group[0] for group in self._by_key(siblings) if self._group_prose(group)] for siblings in passed)
+        kinds = [{each.tag if each.tag in PROSE_TAGS else each.key for each in level} for level in groups]
+        recurring = {kind for kind, count in Counter(chain(*kinds)).items() if count >= _NESTED_TEXT_LEVELS}
+        return next((level for level, own in enumerate(kinds) if own & recurring), len(passed))
+
     def _is_furniture(self, element: Element) -> bool:
         """Class names mislead when they describe the frame of a whole page, so what it holds can outweigh them."""
         if element.hint is not Hint.SUSPECT:
@@ -172,16 +185,18 @@ class _MatchedPage:
         return any(self._template_chars(slot) and slot.always_has(element.text) for slot in slots)
 
     def _blocks(self, element: Element, only_headings: bool = False) -> Iterator[str]:
-        if element.tag == TEXT:
-            if not only_headings and not self._is_template(element):
-                yield element.text
-            return
-        wrapper, is_list = self._slots[element], element.tag not in PROSE_TAGS or element.tag in ("ul", "ol")
-        is_link_list = is_list and not element.landmarks and wrapper.link_chars > _LINK_LIST_SHARE * wrapper.chars
-        if not is_link_list and not self._is_furniture(element):
-            only_headings = (only_headings or element.hint is Hint.HEADER) and element.tag not in HEADINGS
-            for child in element.children:
-                yield from self._blocks(child, only_headings)
+        waiting = [(element, only_headings)]
+        while waiting:
+            element, only_headings = waiting.pop()
+            if element.tag == TEXT:
+                if not only_headings and not self._is_template(element):
+                    yield element.text
+                continue
+            wrapper, is_list = self._slots[element], element.tag not in PROSE_TAGS or element.tag in ("ul", "ol")
+            is_link_list = is_list and not element.landmarks and wrapper.link_chars > _LINK_LIST_SHARE * wrapper.chars
+            if not is_link_list and not self._is_furniture(element):
+                only_headings = (only_headings or element.hint is Hint.HEADER) and element.tag not in HEADINGS
+                waiting += [(child, only_headings) for child in reversed(element.children)]
 
 
 def _host(url_col: str) -> Column:

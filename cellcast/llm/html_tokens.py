@@ -36,9 +36,6 @@ _FURNITURE_NAMES = frozenset(
 # Tags that say nothing about their purpose. Without a name, they are told apart by what they begin with.
 _GENERIC_TAGS = frozenset("center div ol section table td tr ul".split())
 
-# Tags nested deeper still end a block of text, but open no element.
-_MAX_DEPTH = 60
-
 _MARKUP = re.compile(
     r"""<(?: !--.*?(?:-->|\Z)
       | [!?][^>]*+>?
@@ -136,8 +133,7 @@ class _Reader:
     def _start(self, tag: str, attributes: str) -> None:
         while (inner := self._open[-1][0]) == "p" or inner in HEADINGS or inner in _ENDS.get(tag, ()):
             self._close()
-        element = Element(tag, *_describe(tag, attributes)) if len(self._open) < _MAX_DEPTH else self._open[-1][1]
-        self._open.append((tag, element))
+        self._open.append((tag, Element(tag, *_describe(tag, attributes))))
         self._open_tags[tag] += 1
 
     def _end(self, tag: str) -> None:
@@ -148,8 +144,6 @@ class _Reader:
     def _close(self) -> None:
         tag, element = self._open.pop()
         self._open_tags[tag] -= 1
-        if element is self._open[-1][1]:
-            return
         if tag in ("h1", "article", "main"):
             element.landmarks |= {tag}
         if element.key in _GENERIC_TAGS and element.children:

@@ -14,6 +14,7 @@ from collections import Counter, defaultdict
 from collections.abc import Callable, Container, Iterable, Iterator
 from dataclasses import dataclass, field
 from heapq import nlargest
+from operator import attrgetter
 from typing import NamedTuple
 
 from xxhash import xxh32_hexdigest, xxh64_intdigest
@@ -151,6 +152,13 @@ class Wrapper:
 
     def absorb(self, other: "Wrapper") -> "Wrapper":
         """Generalise this wrapper until it also matches all that ``other`` does. The totals ignore the order."""
+        pairs = [(self, other)]
+        for known, new in pairs:
+            pairs += [(known.children[key], child) for key, child in new.children.items() if key in known.children]
+            known._absorb_node(new)
+        return self
+
+    def _absorb_node(self, other: "Wrapper") -> None:
         self.parents += other.parents
         self.matches += other.matches
         self.chars += other.chars
@@ -158,13 +166,11 @@ class Wrapper:
         self.pages += other.pages
         self.shared = {text: chars for text, chars in self.shared.items() if text in other.shared}
         self.witnesses = sorted({*self.witnesses, *other.witnesses})[:_WITNESSES]
-        for key, child in other.children.items():
-            self.children[key] = self.children[key].absorb(child) if key in self.children else child
+        self.children = other.children | self.children
         if self.runs != other.runs:
             self.runs = align(self.runs, other.runs)
             expected = self.expected()
             self.children = {key: child for key, child in self.children.items() if key in expected or key == _key(key)}
-        return self
 
     def slots(self, page: Element) -> dict[Element, "Wrapper"]:
         """The slot that each element of a page shares with all others of its key there. Parents come first.
@@ -214,9 +220,10 @@ class Wrapper:
         return _hash(text) in self.shared
 
     def _nodes(self) -> Iterator["Wrapper"]:
-        yield self
-        for child in self.children.values():
-            yield from child._nodes()
+        waiting = [self]
+        for node in waiting:
+            yield node
+            waiting += node.children.values()
 
     def fullest_child(self) -> dict[str, "Wrapper"]:
         """The child with the most text, by its key, among those that several pages have. There may be none."""
@@ -268,19 +275,19 @@ class Wrapper:
         return [f"<{key}>", *pieces, "</>"]
 
     def to_json(self) -> str:
-        """The form in which wrappers are stored and shuffled."""
-        return json.dumps(self, default=lambda node: [getattr(node, name) for name in node.__slots__], separators=",:")
+        """The form in which wrappers are stored and shuffled: a flat list of the nodes, level by level."""
+        totals = attrgetter(*self.__slots__[:-1])
+        return json.dumps([[*totals(node), list(node.children)] for node in self._nodes()], separators=",:")
 
     @classmethod
     def from_json(cls, stored: str) -> "Wrapper":
         """Read what :meth:`to_json` wrote."""
-
-        def build(fields: list) -> Wrapper:
-            *totals, runs, children = fields
-            runs = [Run(tuple(keys), repeated) for keys, repeated in runs]
-            return cls(*totals, runs, {key: build(child) for key, child in children.items()})
-
-        return build(json.loads(stored))
+        rows = json.loads(stored)
+        nodes = [cls(*totals, [Run(tuple(keys), repeated) for keys, repeated in runs]) for *totals, runs, _ in rows]
+        following = iter(nodes[1:])
+        for node, row in zip(nodes, rows, strict=True):
+            node.children = {key: next(following) for key in row[-1]}
+        return nodes[0]
 
 
 def _keys(element: Element) -> tuple[str, ...]:
@@ -305,5 +312,10 @@ def _hash(text: str) -> str:
     return xxh32_hexdigest(text.encode())
 
 
-def _texts(element: Element) -> list[str]:
-    return [element.text] if element.text else [text for child in element.children for text in _texts(child)]
+def _texts(element: Element) -> Iterator[str]:
+    waiting = [element]
+    while waiting:
+        element = waiting.pop()
+        waiting += reversed(element.children)
+        if element.text:
+            yield element.text

@@ -135,6 +135,17 @@ def test_siblings_that_vary_in_number_or_agree_by_chance_are_all_kept(sizes):
     assert [site.article(source).split("\n") for source in sources] == articles
 
 
+@pytest.mark.parametrize("depth", [70, 2000])
+@pytest.mark.parametrize("frame", ["<article>", "<body>"])
+@pytest.mark.parametrize("paragraph", ["<div><p>{}</p>", "<div><div><p>{}</p></div>"])
+def test_furniture_is_left_out_and_prose_is_kept_at_any_depth(depth, frame, paragraph):
+    lines = [f"Paragraph {i}" for i in range(depth)]
+    furniture = "<nav>menu</nav><aside>tip</aside><div class=ad>buy</div><p hidden>no</p><footer>small print</footer>"
+    page = f"{frame}{''.join(map(paragraph.format, lines))}{furniture}<p>The end"
+    wrapper = Wrapper.from_json(pruned(wrapper_of(page, page)).to_json())
+    assert Site(wrapper).article(page).split("\n") == [*lines, "The end"]
+
+
 def test_a_pruned_wrapper_loses_no_text():
     sources = [f"<article><p class={name}>Text {name}</p></article>" for name in "ghijklmnop"]
     wrapper = pruned(wrapper_of(*sources))
