@@ -7,8 +7,8 @@ is. So it finds the article of a page even where that article is short and the m
 import math
 from collections import Counter
 from collections.abc import Iterable, Iterator, Sequence
-from functools import cache, lru_cache, reduce
-from itertools import batched, chain, groupby, pairwise
+from functools import cache, cached_property, lru_cache, reduce
+from itertools import batched, chain, groupby, pairwise, product
 from operator import itemgetter
 
 import pyarrow as pa
@@ -17,12 +17,13 @@ from pyspark.sql import functions as F
 
 from cellcast.llm.execution import map_batches, map_texts, named, text_of, text_slices
 from cellcast.llm.html_tokens import HEADINGS, PROSE_TAGS, TEXT, Element, Hint, read_page
-from cellcast.llm.wrappers import Wrapper
+from cellcast.llm.wrappers import USUAL_SHARE, Wrapper
 from cellcast.operators.lookups import Lookup, attach, measure_bytes
 from cellcast.runtime import materialize, shuffle_partitions
 
 _WRAPPERS_SCHEMA = "host string, wrapper string"
-_PARTIALS_SCHEMA = f"{_WRAPPERS_SCHEMA}, path array<long>, pages array<long>"
+_LAYOUTS_TYPE = "array<struct<path long, layout long, pages long>>"
+_PARTIALS_SCHEMA = f"{_WRAPPERS_SCHEMA}, path array<long>, pages array<long>, layouts {_LAYOUTS_TYPE}"
 
 # The HTML that a task turns into partial wrappers at a time.
 _LEARNED_BYTES = 8 * 2**20
@@ -54,8 +55,9 @@ class Site:
     """Extracts articles with one wrapper."""
 
     def __init__(self, wrapper: Wrapper):
-        self.wrapper = wrapper
-        self.expected, self.fullest_child = cache(Wrapper.expected), cache(Wrapper.fullest_child)
+        repeating = wrapper.repeating()
+        self.wrapper, self.repeating, self.fullest_child = wrapper, repeating, cache(Wrapper.fullest_child)
+        self.expected = cache(lambda node: node.expected() | node.usual_places(repeating))
 
     def article(self, page: str) -> str:
         """The blocks of a page's article, one per line."""
@@ -70,7 +72,12 @@ class _MatchedPage:
         self._pooled, self._places = site.wrapper.slots(root), site.wrapper.places(root, site.expected)
         self._slots = self._pooled | self._places
         self._template_chars = cache(Wrapper.template_chars)
-        self._prose = {}
+        self._prose, self._copied, holds_copies = {}, set(), cache(Wrapper.holds_copies)
+        for element in reversed(self._places):
+            pooled = self._pooled[element]
+            is_copy = holds_copies(pooled) and pooled.always_has(element.text)
+            if is_copy or not self._copied.isdisjoint(element.children):
+                self._copied.add(element)
         for element in reversed(self._slots):
             self._prose[element] = self._usual_prose(element)
 
@@ -136,7 +143,7 @@ class _MatchedPage:
         if loose and sum(map(prose, loose)) > prose(best):
             return element.children
         if len(best) > 1:
-            best = [each for each in best if any(self._blocks(each))] or best
+            best = [each for each in best if (each, False) in self._with_blocks] or best
         margins = self._margins(best)
         best = [each for each in best if each not in margins]
         fullest = max(best, key=lambda each: each.chars)
@@ -148,12 +155,14 @@ class _MatchedPage:
     def _margins(self, siblings: list[Element]) -> set[Element]:
         """Of like siblings at fixed places, those before and after the places that usually hold the article."""
         fullest = max(siblings, key=self._prose.get)
-        if fullest not in self._places or self._places[fullest].may_be_paragraph():
+        place = self._places.get(fullest)
+        if place is None or fullest in self._copied or place.may_be_paragraph(self._site.repeating):
             return set()
 
         def belongs(element: Element) -> bool:
             is_marked = element.landmarks or all(child.tag in HEADINGS for child in element.children)
-            return bool(is_marked) or self._prose[element] >= _CONTINUATION_SHARE * self._prose[fullest]
+            is_full = self._prose[element] >= _CONTINUATION_SHARE * self._prose[fullest]
+            return bool(is_marked) or is_full or element in self._copied
 
         held = [position for position, each in enumerate(siblings) if belongs(each)]
         return {*siblings[: held[0]], *siblings[held[-1] + 1 :]}
@@ -174,29 +183,45 @@ class _MatchedPage:
         """This part's changing, unlinked text on an average page. Repeated records, such as comments, count less."""
         wrapper = self._slots[element]
         if element.tag == TEXT:
-            return max(wrapper.chars - wrapper.link_chars - self._template_chars(wrapper), 0) / wrapper.pages
+            fixed = 0 if element in self._copied else self._template_chars(wrapper)
+            return max(wrapper.chars - wrapper.link_chars - fixed, 0) / wrapper.pages
         if not element.children:
             return (wrapper.chars - wrapper.link_chars) / wrapper.pages
         total = sum(map(self._group_prose, self._by_key(element.children)))
         return total if element.tag in PROSE_TAGS else total / math.sqrt(wrapper.matches / wrapper.parents)
 
     def _is_template(self, element: Element) -> bool:
-        slots = {self._slots[element], self._pooled[element]}
+        slots = () if element in self._copied else {self._slots[element], self._pooled[element]}
         return any(self._template_chars(slot) and slot.always_has(element.text) for slot in slots)
 
+    def _is_block(self, element: Element, only_headings: bool) -> bool:
+        return element.tag == TEXT and not only_headings and not self._is_template(element)
+
+    def _children_to_read(self, element: Element, only_headings: bool) -> list[tuple[Element, bool]]:
+        wrapper, is_list = self._slots[element], element.tag not in PROSE_TAGS or element.tag in ("ul", "ol")
+        is_link_list = is_list and not element.landmarks and wrapper.link_chars > _LINK_LIST_SHARE * wrapper.chars
+        if is_link_list or self._is_furniture(element):
+            return []
+        only_headings = (only_headings or element.hint is Hint.HEADER) and element.tag not in HEADINGS
+        return [(child, only_headings) for child in element.children]
+
     def _blocks(self, element: Element, only_headings: bool = False) -> Iterator[str]:
         waiting = [(element, only_headings)]
         while waiting:
             element, only_headings = waiting.pop()
-            if element.tag == TEXT:
-                if not only_headings and not self._is_template(element):
-                    yield element.text
-                continue
-            wrapper, is_list = self._slots[element], element.tag not in PROSE_TAGS or element.tag in ("ul", "ol")
-            is_link_list = is_list and not element.landmarks and wrapper.link_chars > _LINK_LIST_SHARE * wrapper.chars
-            if not is_link_list and not self._is_furniture(element):
-                only_headings = (only_headings or element.hint is Hint.HEADER) and element.tag not in HEADINGS
-                waiting += [(child, only_headings) for child in reversed(element.children)]
+            if element.children:
+                waiting += reversed(self._children_to_read(element, only_headings))
+            elif self._is_block(element, only_headings):
+                yield element.text
+
+    @cached_property
+    def _with_blocks(self) -> set[tuple[Element, bool]]:
+        """The arguments for which :meth:`_blocks` gives anything, found in one walk however deep the page is."""
+        found = set()
+        for state in product(reversed(self._slots), (False, True)):
+            if self._is_block(*state) or not found.isdisjoint(self._children_to_read(*state)):
+                found.add(state)
+        return found
 
 
 def _host(url_col: str) -> Column:
@@ -222,26 +247,31 @@ def _wrap_pages(pages: pa.RecordBatch) -> Iterator[list]:
         for host, own in by_host.items():
             wrapper = _merged(Wrapper.of(read_page(page.as_py())) for page in own)
             counts = wrapper.path_pages()
-            rows.append((host, wrapper.to_json(), list(counts), list(counts.values())))
+            rows.append((host, wrapper.to_json(), list(counts), list(counts.values()), wrapper.layout_pages()))
         yield list(zip(*rows, strict=True))
 
 
 def _merge_sorted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     def read(row: dict) -> Wrapper:
-        return Wrapper.from_json(row["wrapper"]).pruned(set(row.get("lone") or ()))
+        return Wrapper.from_json(row["wrapper"]).pruned(set(row.get("unused") or ()))
 
     hosts = groupby((row for batch in batches for row in batch.to_pylist()), itemgetter("host"))
     merged = ({"host": host, "wrapper": _merged(map(read, rows)).to_json()} for host, rows in hosts)
     return (pa.RecordBatch.from_pylist(some) for some in batched(merged, 256))
 
 
-def _with_lone_paths(partials: DataFrame) -> DataFrame:
-    """Give each partial wrapper the list of its paths that occur on just one of all the pages of its host."""
+def _with_unused_paths(partials: DataFrame) -> DataFrame:
+    """Count over all pages of each host, and tell each partial wrapper its single-page paths and unusual layouts."""
     stored = materialize(partials.withColumn("part", F.monotonically_increasing_id()))
     paths = stored.select("host", "part", F.inline(F.arrays_zip("path", "pages")))
-    totals = paths.groupBy("host", "path").agg(F.sum("pages").alias("pages"), F.min("part").alias("part"))
-    lone = totals.where("pages = 1").groupBy("part").agg(F.collect_list("path").alias("lone"))
-    return stored.join(lone.hint("merge"), "part", "left").select("host", "wrapper", "lone")
+    totals = paths.groupBy("host", "path").agg(F.sum("pages").alias("total"), F.min("part").alias("part"))
+    lone = totals.where("total = 1").select("part", "path")
+    layouts = stored.select("host", "part", F.inline("layouts"))
+    counts = layouts.groupBy("host", "path", "layout").agg(F.sum("pages").alias("pages"))
+    rare = counts.join(totals.hint("merge"), ["host", "path"]).where(F.col("pages") < USUAL_SHARE * F.col("total"))
+    unusual = layouts.join(rare.hint("merge"), ["host", "layout"], "left_semi").selectExpr("part", "layout AS path")
+    unused = lone.unionByName(unusual).groupBy("part").agg(F.collect_list("path").alias("unused"))
+    return stored.join(unused.hint("merge"), "part", "left").select("host", "wrapper", "unused")
 
 
 def infer_wrappers(pages: DataFrame, url_col: str = "url", html_col: str = "html") -> DataFrame:
@@ -251,7 +281,7 @@ def infer_wrappers(pages: DataFrame, url_col: str = "url", html_col: str = "html
     hostless URL share the empty host.
     """
     by_host = pages.select(_host(url_col).alias("host"), text_of(html_col).alias("html"))
-    wrappers = _with_lone_paths(map_batches(by_host, _wrap_pages, _PARTIALS_SCHEMA))
+    wrappers = _with_unused_paths(map_batches(by_host, _wrap_pages, _PARTIALS_SCHEMA))
     for keys in (["host", F.pmod(F.xxhash64("wrapper"), F.lit(_MERGE_GROUPS))], ["host"]):
         wrappers = wrappers.repartition(*keys).sortWithinPartitions("host").mapInArrow(_merge_sorted, _WRAPPERS_SCHEMA)
     return wrappers

@@ -6,11 +6,12 @@ wrappers align in the same way, so the pages of a site can be learned in any num
 
 Like containers side by side start as separate tokens, such as ``div 2/3`` for the second of three. Each keeps a slot of
 its own, a place, until a page with another number of them turns them into a repeated group. Their totals are also
-pooled under the plain key, so that nothing has to be learned again when that happens.
+pooled under the plain key, so that nothing has to be learned again when that happens. Places that nearly all pages
+have, and that hold paragraphs, go on serving those pages.
 """
 
 import json
-from collections import Counter, defaultdict
+from collections import defaultdict
 from collections.abc import Callable, Container, Iterable, Iterator
 from dataclasses import dataclass, field
 from heapq import nlargest
@@ -31,6 +32,9 @@ _PAGES_FOR_PARAGRAPHS = 10
 # The tags that divide a page. Sections, rows and paragraphs continue one another, however many there are.
 _PLACED_TAGS = frozenset("center div table td".split())
 
+# A number of like containers is a site's usual layout if this share of the pages with such a container have it.
+USUAL_SHARE = 0.8
+
 
 class Run(NamedTuple):
     """One element, or a repeated group of elements, by their keys."""
@@ -56,6 +60,12 @@ def _key(token: str) -> str:
     return token.partition(" ")[0]
 
 
+def _layout(token: str) -> str:
+    """What the places side by side have in common: ``div /3`` for ``div 2/3``. A plain key stays as it is."""
+    key, _, place = token.partition(" ")
+    return f"{key} /{place.partition('/')[2]}" if place else key
+
+
 def _tokens(element: Element, in_place: bool) -> tuple[str, ...]:
     """The stream of an element's children. Within a place, a container is numbered even if it has no like sibling."""
     counts, seen, tokens = {}, {}, []
@@ -70,11 +80,10 @@ def _tokens(element: Element, in_place: bool) -> tuple[str, ...]:
 
 def _without_disputed_places(runs: list[Run], other: list[Run]) -> list[Run]:
     """Make a repeated group of the like containers that ``other`` has in a different number."""
-    counts = {_key(token): token.partition(" ")[2].partition("/")[2] for run in other for token in run.keys}
+    layouts = {_key(token): _layout(token) for run in other for token in run.keys}
 
     def agreed(token: str) -> str:
-        key, _, place = token.partition(" ")
-        return key if key in counts and counts[key] != place.partition("/")[2] else token
+        return token if layouts.get(_key(token)) in (None, _layout(token)) else _key(token)
 
     return fold([Run(tuple(map(agreed, run.keys)), run.repeated) for run in runs])
 
@@ -169,8 +178,8 @@ class Wrapper:
         self.children = other.children | self.children
         if self.runs != other.runs:
             self.runs = align(self.runs, other.runs)
-            expected = self.expected()
-            self.children = {key: child for key, child in self.children.items() if key in expected or key == _key(key)}
+            expected, children = self.expected(), self.children
+            self.children = {key: child for key, child in children.items() if key in expected or _key(key) in children}
 
     def slots(self, page: Element) -> dict[Element, "Wrapper"]:
         """The slot that each element of a page shares with all others of its key there. Parents come first.
@@ -188,7 +197,7 @@ class Wrapper:
     def places(self, page: Element, expected: Callable[["Wrapper"], set[str]]) -> dict[Element, "Wrapper"]:
         """Match a page against the expression: the slots at or within fixed places that differing pages attest.
 
-        ``expected`` is :meth:`expected`, which the caller may cache from page to page.
+        ``expected`` gives the tokens that a node allows, so that the caller can remember them from page to page.
         """
         places, waiting = {}, [(page, self)]
         while waiting:
@@ -205,15 +214,41 @@ class Wrapper:
                     waiting.append((child, node.children[token]))
         return places
 
-    def may_be_paragraph(self) -> bool:
+    def repeating(self) -> set["Wrapper"]:
+        """The nodes with something at or below them that repeats, as the paragraphs of an article do."""
+        found = set()
+        for node in reversed(list(self._nodes())):
+            if node.matches > node.pages > 1 or not found.isdisjoint(node.children.values()):
+                found.add(node)
+        return found
+
+    def _outer_places(self) -> Iterator[tuple[str, "Wrapper", "Wrapper"]]:
+        """The places among the children that have their pooled slot beside them, each with its token and that slot."""
+        for token, child in self.children.items():
+            if token != _key(token) and _key(token) in self.children:
+                yield token, child, self.children[_key(token)]
+
+    def usual_places(self, repeating: Container["Wrapper"]) -> set[str]:
+        """The places of the usual layout, if one of them is ``repeating``. A few other pages do not refute those."""
+        usual = [token for token, own, pooled in self._outer_places() if own.pages >= USUAL_SHARE * pooled.pages]
+        layouts = {_layout(token) for token in usual if self.children[token] in repeating}
+        return {token for token in usual if _layout(token) in layouts}
+
+    def may_be_paragraph(self, repeating: Container["Wrapper"]) -> bool:
         """Whether this place may be one paragraph of a few articles that have equally many by chance."""
-        return self.pages < _PAGES_FOR_PARAGRAPHS and not any(node.matches > node.pages > 1 for node in self._nodes())
+        return self.pages < _PAGES_FOR_PARAGRAPHS and self not in repeating
+
+    def _fixed_chars(self) -> int:
+        return self.pages * sum(self.shared.values()) if len(self.witnesses) == _WITNESSES else 0
+
+    def holds_copies(self) -> bool:
+        """Whether a slot is mostly but not wholly fixed, as it is if it holds copies of one article."""
+        return self.chars / 2 < self._fixed_chars() < self.chars
 
     def template_chars(self) -> int:
-        """How much of a slot's text is fixed. A repeated slot that is mostly fixed holds copies of one article."""
-        fixed = self.pages * sum(self.shared.values()) if len(self.witnesses) == _WITNESSES else 0
-        is_doubtful = fixed < self.chars and (fixed > self.chars / 2 or self.pages < _PAGES_FOR_PARAGRAPHS)
-        return 0 if is_doubtful else fixed
+        """How much of a slot's text is fixed by the template."""
+        fixed = self._fixed_chars()
+        return 0 if self.holds_copies() or (fixed < self.chars and self.pages < _PAGES_FOR_PARAGRAPHS) else fixed
 
     def always_has(self, text: str) -> bool:
         """Whether the site prints this text in this slot on every page."""
@@ -230,24 +265,36 @@ class Wrapper:
         common = [(child.chars, key) for key, child in self.children.items() if child.pages > 1 and key == _key(key)]
         return {key: self.children[key] for _, key in nlargest(1, common)}
 
-    def path_pages(self) -> Counter[int]:
-        """On how many pages each path of keys occurs, by its hash."""
-        pages, waiting = Counter(), [(0, self)]
-        while waiting:
-            path, node = waiting.pop()
-            pages[path] += node.pages
+    def _paths(self) -> Iterator[tuple[int, "Wrapper"]]:
+        waiting = [(0, self)]
+        for path, node in waiting:
+            yield path, node
             waiting += [(_path(path, key), child) for key, child in node.children.items() if key == _key(key)]
-        return pages
 
-    def pruned(self, lone: Container[int]) -> "Wrapper":
-        """Drop the paths that only one page of the whole site has. :meth:`slots` restores them from that page."""
-        waiting = [(0, self)] if lone else []
+    def path_pages(self) -> dict[int, int]:
+        """On how many pages each path of keys occurs, by its hash."""
+        return {path: node.pages for path, node in self._paths()}
+
+    def layout_pages(self) -> list[tuple[int, int, int]]:
+        """For each number of like containers on a path: the hashes of the path and of that layout, and its pages."""
+        places = ((path, token, own.pages) for path, node in self._paths() for token, own, _ in node._outer_places())
+        return sorted({(_path(path, _key(token)), _path(path, _layout(token)), pages) for path, token, pages in places})
+
+    def pruned(self, unused: Container[int]) -> "Wrapper":
+        """Drop the paths that only one page of the whole site has, and the layouts that are not its usual ones.
+
+        No article changes: :meth:`slots` restores such a path from its page, and such a layout is a repeated group.
+        """
+        waiting = [(0, self)] if unused else []
         while waiting:
             path, node = waiting.pop()
-            node.children = {key: child for key, child in node.children.items() if _path(path, key) not in lone}
-            runs = (Run(tuple(key for key in keys if _path(path, key) not in lone), again) for keys, again in node.runs)
-            node.runs = [run for run in runs if run.keys]
-            waiting += [(_path(path, key), child) for key, child in node.children.items()]
+            lone = {token for token in {*node.children, *node.expected()} if _path(path, _key(token)) in unused}
+            rare = {token for token, _, _ in node._outer_places() if _path(path, _layout(token)) in unused}
+            node.children = {key: child for key, child in node.children.items() if key not in lone and key not in rare}
+            kept = ([_key(key) if key in rare else key for key in run.keys if key not in lone] for run in node.runs)
+            runs = (Run(tuple(keys), run.repeated) for keys, run in zip(kept, node.runs, strict=True))
+            node.runs = fold([run for run in runs if run.keys])
+            waiting += [(_path(path, _key(token)), child) for token, child in node.children.items()]
         return self
 
     def expression(self) -> str:
@@ -304,8 +351,8 @@ def _by_token(elements: list[Element], streams: Iterable[tuple[str, ...]]) -> di
     return {token: (group, len(holders[token])) for token, group in children.items()}
 
 
-def _path(parent: int, token: str) -> int:
-    return xxh64_intdigest(_key(token).encode(), parent) >> 1
+def _path(parent: int, step: str) -> int:
+    return xxh64_intdigest(step.encode(), parent) >> 1
 
 
 def _hash(text: str) -> str:

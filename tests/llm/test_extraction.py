@@ -119,6 +119,22 @@ def test_like_siblings_at_fixed_places_are_separate_slots(layout):
         assert tuple(map(Site(wrapper_of(*order)).article, sources)) == articles
 
 
+def test_a_few_other_pages_do_not_cost_a_site_its_places(spark):
+    cases = [*made_up_site("alike", 12), *[("<body><div><p>About us</div><div><p>Write</div>", "About us\nWrite")] * 2]
+    table = pages(spark, [(i, "http://a.test", page) for i, (page, _) in enumerate(cases)]).repartition(5)
+    wrappers = infer_wrappers(table)
+    assert [row.text for row in sorted(extract_articles(table, wrappers).collect())] == [text for _, text in cases]
+    body = Wrapper.from_json(wrappers.first().wrapper).children["body"]
+    assert set(body.children) == {"div:p", "div:p 1/3", "div:p 2/3", "div:p 3/3"}
+
+
+def test_near_copies_of_an_article_keep_the_paragraphs_that_they_share():
+    articles = [["The same start.", f"Version {i} of a text.", "The same middle.", "The same end."] for i in range(12)]
+    sources = ["".join(f"<div><p>{line}</div>" for line in lines) for lines in articles]
+    site = Site(wrapper_of(*sources))
+    assert [site.article(source).split("\n") for source in sources] == articles
+
+
 def test_an_article_may_fill_several_places():
     articles = [[f"Part {part} of story {story} goes on for quite a while." for part in "ab"] for story in range(12)]
     printed = [[f"Note {i}", *lines, f"Tip {i}"] for i, lines in enumerate(articles)]
