@@ -61,10 +61,13 @@ class Span(NamedTuple):
     end: int
 
 
-def pattern_spans(text: str) -> list[Span]:
-    """The leftmost matches of each pattern that do not overlap one another, less those that are too short."""
+def pattern_spans(text: str, whole_matches: bool = False) -> list[Span]:
+    """The leftmost matches of each pattern that do not overlap one another, less those whose secret is too short.
+
+    A span covers the secret alone, or with ``whole_matches`` also the name that it is assigned to.
+    """
     return [
-        Span(kind, *match.span(1))
+        Span(kind, *match.span(0 if whole_matches else 1))
         for kind, (pattern, shortest) in PATTERNS.items()
         for match in re.finditer(pattern, text, re.ASCII)
         if len(match[1]) >= shortest
@@ -200,26 +203,29 @@ class SecretScanner:
         chance = random.Random(seed)
         return cls.from_examples([plant(excerpts[i % len(excerpts)], chance) for i in range(sample_texts)], seed)
 
-    def find(self, texts: pa.Array) -> list[list[Span]]:
-        """The spans of each text, by start and then by kind."""
+    def find(self, texts: pa.Array, whole_matches: bool = False) -> list[list[Span]]:
+        """The spans of each text, by start and then by kind. For ``whole_matches`` see :func:`pattern_spans`."""
         found = [[] for _ in range(len(texts))]
         any_pattern = "|".join(pattern for pattern, _ in PATTERNS.values())
         for number in np.flatnonzero(pc.match_substring_regex(texts, any_pattern)):
-            found[number] += pattern_spans(texts[number].as_py())
+            found[number] += pattern_spans(texts[number].as_py(), whole_matches)
         tokens = Tokens(texts)
         tags = self.field.decode(self.field.scores(tokens.features(self.vocabulary)), tokens.lengths)
         for number, span in tokens.spans(tags):
             found[number].append(span)
         return [sorted(spans, key=lambda span: (span.start, _KINDS.index(span.kind))) for spans in found]
 
-    def scan(self, docs: DataFrame, text_col: str = "text", keep: Sequence[str] = ("doc_id",)) -> DataFrame:
+    def scan(
+        self, docs: DataFrame, text_col: str = "text", keep: Sequence[str] = ("doc_id",), whole_matches: bool = False
+    ) -> DataFrame:
         """The ``keep`` columns and the ``spans`` of each whole text, without a shuffle. Kinds may overlap.
 
         Null and empty texts have no spans. Every row gives one row, also repeated ones and those with a null id, and
         ``spans`` replaces a kept column of that name. An empty table gives no rows.
         """
         schema = "spans array<struct<kind string, start long, end long>>"
-        return map_texts(docs, text_of(text_col), keep, lambda texts: [self.find(texts)], schema, _SLICE_BYTES)
+        text = text_of(text_col)
+        return map_texts(docs, text, keep, lambda texts: [self.find(texts, whole_matches)], schema, _SLICE_BYTES)
 
     def redact(
         self, docs: DataFrame, mark: str = "[SECRET]", text_col: str = "text", length_col: str | None = None

@@ -118,7 +118,15 @@ def test_the_job_keeps_pattern_spans_and_leaves_clean_documents_alone(spark, med
     rows = queries.secret_spans(spark, medium_dir).collect()
     assert len(rows) == len(texts) and any(TAGGED in row.spans for row in rows)
     for row in rows:
-        spans = sorted(pattern_spans(texts[row.doc_id]), key=lambda span: span.start)
+        spans = sorted(pattern_spans(texts[row.doc_id], whole_matches=True), key=lambda span: span.start)
         listed = ",".join(f"{kind}:{start}:{end}" for kind, start, end in spans)
         assert row[1:5] == (*map(listed.count, ("assign", "access", "hex")), sha256(listed.encode()).hexdigest())
         assert re.sub(rf",{TAGGED}:\d+:\d+", "", row.spans) == listed
+
+
+def test_the_job_reports_an_assignment_from_its_name_to_the_end_of_its_value(spark, tmp_path):
+    rows = [(1, f'é🙂 Token = "{HEX}" passwd=short AKIA{"Z" * 16}'), (2, None)]
+    documents(spark, rows).write.parquet(str(tmp_path / "documents.parquet"))
+    found = sorted(row[:5] for row in queries.secret_spans(spark, str(tmp_path)).collect())
+    digest = sha256(b"assign:3:36,hex:12:36,access:51:71").hexdigest()
+    assert found == [(1, 1, 1, 1, digest), (2, 0, 0, 0, sha256(b"").hexdigest())]
