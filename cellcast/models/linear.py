@@ -1,22 +1,26 @@
 """A ridge regression on standardised numbers and one indicator per category level.
 
-It is one least-squares objective at every size, which MLlib minimises to a tolerance. The rows stay distributed; the
+It is one least-squares objective at every size. Spark reduces the rows once to the sums that the objective depends on,
+and conjugate gradients then minimise it to a tolerance without reading a row again. The sums stay distributed; the
 coefficients, one number per level, are a single vector.
 """
 
 import logging
-from collections.abc import Sequence
+import math
+import pickle
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.feature import OneHotEncoder, StandardScaler, VectorAssembler
-from pyspark.ml.regression import LinearRegression, LinearRegressionModel
-from pyspark.sql import DataFrame
+import numpy as np
+import pyarrow as pa
+from pyspark import RDD
+from pyspark.ml.feature import StandardScaler
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cellcast.functions.numbers import clip
 from cellcast.models.training import VECTOR, fitting_partitions, with_vector
-from cellcast.runtime import checkpoint
+from cellcast.operators.lookups import Lookup, attach
 
 logger = logging.getLogger(__name__)
 
@@ -24,17 +28,22 @@ logger = logging.getLogger(__name__)
 PENALTY = 1.0
 MAX_STEPS = 5000
 
-_DESIGN = "design_vector"
+# The fit has converged when this many steps together lower the objective by less than this share of its first value.
+_STEPS_COMPARED = 20
 _TOLERANCE = 1e-8
 
+# Every step starts a task per block of sums, so a block stands for no fewer rows than this.
+_BLOCK_ROWS = 500_000
+
 
 @dataclass(frozen=True)
 class LinearModel:
-    """The fitted scaling and indicators, and the regression on them."""
+    """An ``intercept``, the ``means`` and ``slopes`` of the numbers, and the ``effects`` of each category by code."""
 
-    preparation: PipelineModel
-    regression: LinearRegressionModel
-    numbers: Sequence[str]
+    intercept: float
+    means: Mapping[str, float]
+    slopes: Mapping[str, float]
+    effects: Mapping[str, np.ndarray]
 
     @classmethod
     def fit(
@@ -46,32 +55,147 @@ class LinearModel:
         max_steps: int = MAX_STEPS,
     ) -> "LinearModel":
         """Fit demand on labelled rows whose ``categories`` are label codes. Not converging in time is an error."""
-        row_count = stored_rows.count()
-        partitions = fitting_partitions(row_count)
-        rows = with_vector(stored_rows, numbers).select(VECTOR, "demand", *categories)
-        preparation = _preparation(categories).fit(rows)
-        design = checkpoint(preparation.transform(rows).select(_DESIGN, "demand").repartition(partitions))
-        solver = LinearRegression(featuresCol=_DESIGN, labelCol="demand", regParam=penalty / row_count)
-        regression = solver.setParams(solver="l-bfgs", maxIter=max_steps, tol=_TOLERANCE).fit(design)
-        if regression.summary.totalIterations >= max_steps:
-            raise RuntimeError(f"The linear model has not converged after {max_steps} steps.")
-        logger.info("The linear model converged after %d steps", regression.summary.totalIterations)
-        return cls(preparation, regression, numbers)
+        row_count, *sizes = stored_rows.select(F.count("*"), *(F.max(name) + 1 for name in categories)).first()
+        partitions = min(fitting_partitions(row_count), math.ceil(row_count / _BLOCK_ROWS))
+        measured = ["demand", *numbers]
+        scaler = StandardScaler(inputCol=VECTOR).fit(with_vector(stored_rows, measured))
+        means = dict(zip(measured, scaler.mean.tolist(), strict=True))
+        spreads = {name: std for name, std in zip(measured, scaler.std.tolist(), strict=True) if 0 < std < math.inf}
+        if "demand" not in spreads:
+            return cls(means["demand"], means, {}, {})
+
+        starts = np.cumsum([0, *sizes]).tolist()
+        levels = [F.col(name).cast("long") + start for name, start in zip(categories, starts, strict=False)]
+        values = [_centred(name, means[name]) / spread for name, spread in spreads.items()]
+        unit = spreads.pop("demand")
+        blocks = _level_blocks(stored_rows, levels, values, partitions).cache()
+        try:
+            products = _value_products(stored_rows, values)
+            offset, slopes, effects = _solve(products, blocks, starts[-1], row_count, penalty / unit, max_steps)
+        finally:
+            blocks.unpersist()
+        return cls(
+            means["demand"] + unit * offset,
+            means,
+            {name: unit * slope / spreads[name] for name, slope in zip(spreads, slopes.tolist(), strict=True)},
+            dict(zip(categories, np.split(unit * effects, starts[1:])[:-1], strict=True)),
+        )
 
     def predict(self, matrix: DataFrame) -> DataFrame:
         """Add ``prediction``, clipped to the valid range of demand. Levels that fitting never saw add nothing."""
-        design = self.preparation.transform(with_vector(matrix, self.numbers))
-        return self.regression.transform(design).select(*matrix.columns, clip(F.col("prediction")).alias("prediction"))
-
-
-def _preparation(categories: Sequence[str]) -> Pipeline:
-    indicators = [f"{name}_indicators" for name in categories]
-    # With both options, a code beyond the fitted ones sets no indicator.
-    encoder = OneHotEncoder(inputCols=list(categories), outputCols=indicators, handleInvalid="keep", dropLast=True)
-    return Pipeline(
-        stages=[
-            StandardScaler(inputCol=VECTOR, outputCol="standardised", withMean=True),
-            *([encoder] if categories else []),
-            VectorAssembler(inputCols=["standardised", *indicators], outputCol=_DESIGN),
-        ]
-    )
+        terms, lookups = [slope * _centred(name, self.means[name]) for name, slope in self.slopes.items()], []
+        for name, effects in self.effects.items():
+            table = pa.table({name: np.arange(len(effects), dtype=np.int32), f"_{name}_effect": effects})
+            lookups.append(Lookup.compute(matrix.sparkSession.createDataFrame(table), [name]))
+            terms.append(F.expr(f"coalesce(_{name}_effect, 0)"))
+        prediction = clip(sum(terms, F.lit(self.intercept)))
+        return attach(matrix, *lookups).select(*matrix.columns, prediction.alias("prediction"))
+
+
+def _centred(name: str, mean: float) -> Column:
+    return F.expr(f"coalesce(double({name}), 0)") - mean
+
+
+def _value_products(rows: DataFrame, values: Sequence[Column]) -> np.ndarray:
+    """The sum over all rows of the product of every two values."""
+    width = len(values)
+
+    def multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        products = np.zeros((width, width))
+        for batch in batches:
+            columns = np.array([column.to_numpy() for column in batch.columns])
+            products += columns @ columns.T
+        yield pa.record_batch({"position": np.arange(products.size), "product": products.ravel()})
+
+    named = rows.select(*(value.alias(f"value_{position}") for position, value in enumerate(values)))
+    totals = named.mapInArrow(multiply, "position long, product double").groupBy("position").sum("product")
+    return np.array([total for _, total in sorted(totals.collect())]).reshape(width, width)
+
+
+def _level_blocks(rows: DataFrame, levels: Sequence[Column], values: Sequence[Column], partitions: int) -> RDD:
+    """The distinct combinations of levels, in blocks of neighbours, so that each block has few of all levels.
+
+    A block holds its levels, each combination as positions among those, the rows of each combination, and the totals
+    of each level: its rows, followed by the sum of each value.
+    """
+    if not levels:
+        return rows.sparkSession.sparkContext.emptyRDD()
+    keys = [f"level_{position}" for position in range(len(levels))]
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if batches := list(batches):
+            columns = [column.to_numpy() for column in pa.Table.from_batches(batches).columns]
+            own, positions = np.unique(np.concatenate(columns[: len(keys)]), return_inverse=True)
+            amounts = columns[len(keys) :]
+            totals = np.array([np.bincount(positions, np.tile(amount, len(keys))) for amount in amounts])
+            combinations = positions.reshape(len(keys), -1).astype(np.min_scalar_type(len(own)))
+            yield pa.record_batch({"block": [pickle.dumps((own, combinations, amounts[0], totals))]})
+
+    sums = [F.sum(value).alias(f"sum_{position}") for position, value in enumerate(values)]
+    grouped = rows.groupBy(*(level.alias(key) for level, key in zip(levels, keys, strict=True)))
+    packed = grouped.agg(F.count("*"), *sums).repartitionByRange(partitions, *keys).mapInArrow(pack, "block binary")
+    return packed.rdd.map(lambda row: pickle.loads(row.block))
+
+
+def _level_products(blocks: RDD, slopes: np.ndarray, effects: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Multiply coefficients by the entries of the normal matrix that involve a level: the numbers' and levels' part."""
+    shared = blocks.context.broadcast(effects)
+
+    def multiply(block: tuple[np.ndarray, ...]) -> tuple[np.ndarray, ...]:
+        own, combinations, counts, totals = block
+        own_effects, number_sums = shared.value[own], totals[2:]
+        fitted = counts * sum(own_effects[positions] for positions in combinations)
+        from_levels = sum(np.bincount(positions, fitted, len(own)) for positions in combinations)
+        return own, number_sums @ own_effects, slopes @ number_sums + from_levels
+
+    by_number, by_level = np.zeros_like(slopes), np.zeros_like(effects)
+    for own, number_part, level_part in blocks.map(multiply).collect():
+        by_number += number_part
+        by_level[own] += level_part
+    shared.destroy()
+    return by_number, by_level
+
+
+def _solve(
+    products: np.ndarray, blocks: RDD, level_count: int, row_count: int, penalty: float, max_steps: int
+) -> tuple[float, np.ndarray, np.ndarray]:
+    """The intercept, slopes and level effects that predict the first standardised value from the others and levels."""
+    level_totals, number_count = np.zeros((2, level_count)), len(products) - 1
+    for own, totals in blocks.map(lambda block: (block[0], block[-1][:2])).collect():
+        level_totals[:, own] += totals
+    counts, label_sums = level_totals
+    shares = counts / row_count
+    variances = np.concatenate([np.ones(number_count), counts * (1 - shares) / (row_count - 1)])
+
+    def times_normal_matrix(coefficients: np.ndarray) -> np.ndarray:
+        slopes, effects = np.split(coefficients, [number_count])
+        by_number, by_level = _level_products(blocks, slopes, effects)
+        centred = [by_number + products[1:, 1:] @ slopes, by_level - counts * (shares @ effects)]
+        return np.concatenate(centred) + penalty * variances * coefficients
+
+    target = np.concatenate([products[0, 1:], label_sums])
+    solution = _conjugate_gradients(times_normal_matrix, target, variances * row_count, products[0, 0], max_steps)
+    slopes, effects = np.split(solution, [number_count])
+    return -float(shares @ effects), slopes, effects
+
+
+def _conjugate_gradients(
+    multiply: Callable[[np.ndarray], np.ndarray], target: np.ndarray, diagonal: np.ndarray, loss: float, max_steps: int
+) -> np.ndarray:
+    """Solve ``multiply(x) = target``, starting from zero, where the objective is ``loss``. Constant columns stay 0."""
+    scale = np.divide(1, diagonal, out=np.zeros_like(diagonal), where=diagonal > 0)
+    solution, residual, direction, gains = np.zeros_like(target), target, scale * target, []
+    steepness = residual @ direction
+    while steepness > _TOLERANCE**2 * loss:
+        if len(gains) >= _STEPS_COMPARED and sum(gains[-_STEPS_COMPARED:]) <= _TOLERANCE * loss:
+            break
+        if len(gains) >= max_steps:
+            raise RuntimeError(f"The linear model has not converged after {max_steps} steps.")
+        change = multiply(direction)
+        length = steepness / (direction @ change)
+        gains.append(length * steepness)
+        solution, residual = solution + length * direction, residual - length * change
+        earlier, steepness = steepness, residual @ (scale * residual)
+        direction = scale * residual + steepness / earlier * direction
+    logger.info("The linear model converged after %d steps", len(gains))
+    return solution

@@ -272,3 +272,21 @@ def test_the_linear_model_learns_an_effect_per_level(spark):
 
     unseen = model.predict(rows.selectExpr("* EXCEPT (cell)", "cell + 30 AS cell")).toPandas()
     assert rmse(unseen.prediction, 0.4 + 0.1 * unseen.x + 0.2 * (unseen.road == 3)) < 0.02
+
+
+def test_the_linear_model_needs_few_steps_for_nested_levels_and_numbers_that_follow_from_them(spark):
+    rows = spark.range(4000).selectExpr(
+        "sin(id) AS x",
+        "x + 0.01 * cos(3 * id) AS twin",
+        "int(id % 200) AS cell",
+        "int(cell DIV 10) AS area",
+        "cos(cell) + 0.01 * sin(7 * id) AS cell_mean",
+        "0.5 + 5 * (twin - x) + 0.1 * cell_mean + 0.1 * sin(area) + hash(id) / 3e10 AS demand",
+    )
+    numbers = ["x", "twin", "cell_mean"]
+    scored = LinearModel.fit(rows, numbers, ["cell", "area"], max_steps=25).predict(rows).toPandas()
+    design = np.column_stack([scored[numbers], np.eye(200)[scored.cell], np.eye(20)[scored.area]])
+    design = (design - design.mean(axis=0)) / design.std(axis=0, ddof=1)
+    ridge = np.eye(design.shape[1]) / scored.demand.std()
+    expected = scored.demand.mean() + design @ np.linalg.solve(design.T @ design + ridge, design.T @ scored.demand)
+    assert np.abs(expected - scored.prediction).max() < 1e-6
