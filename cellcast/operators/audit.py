@@ -11,6 +11,7 @@ from cellcast.functions.numbers import finite, nan_to_null, outside_unit_range,
 from cellcast.operators.quantiles import SUMMARY_PERCENTILES, exact_quantiles
 from cellcast.operators.ranking import top_per_group
 from cellcast.operators.reshape import stack_values, union_all, union_named
+from cellcast.operators.skew import count_copies, rows_in_memory
 from cellcast.runtime import small_table
 
 PREVIEW_ROWS = 5
@@ -48,14 +49,12 @@ def table_shapes(tables: Mapping[str, DataFrame], name_column: str) -> DataFrame
 def table_measures(table: DataFrame, **faults: Column) -> DataFrame:
     """(``measure``, ``amount``) for ``rows``, ``columns``, ``duplicate_rows``, ``missing_values`` and ``faults``.
 
-    A duplicate is each copy after the first of a row that is equal in all columns. Copies are counted before the
-    shuffle, so a row that is repeated very often costs no more than any other.
+    A duplicate is each copy after the first of a row that is equal in all columns. No task holds more than a bounded
+    number of rows, however large the table is and however often a row is repeated.
     """
     gaps = " + ".join(f"int({column} IS NULL)" for column in table.columns)
     totals = (
-        without_nan(table)
-        .groupBy(*table.columns)
-        .agg(F.expr("count(*) AS _copies"))
+        count_copies(without_nan(table), "_copies")
         .select("*", *(found.alias(f"_{name}") for name, found in faults.items()))
         .selectExpr(
             "coalesce(sum(_copies), 0) AS rows",
@@ -98,12 +97,21 @@ class CountedLevels(NamedTuple):
     counts: DataFrame
 
 
+def _many_valued(table: DataFrame) -> list[str]:
+    """The columns with more distinct values than a task may hold. The estimate only decides how they are counted."""
+    limit = rows_in_memory(table.sparkSession)
+    if not table.columns or table.count() <= limit:
+        return []
+    estimates = table.select(*map(F.approx_count_distinct, table.columns)).first()
+    return [column for column, estimate in zip(table.columns, estimates, strict=True) if estimate > limit]
+
+
 def _column_counts(table: DataFrame, counted: CountedLevels | None) -> DataFrame:
-    """Rows, nulls and distinct values of each column. Columns of one type share an aggregate over their values."""
-    by_type, known = defaultdict(list), []
-    for column, data_type in table.dtypes:
-        is_known = counted and column in counted.columns and data_type == "string"
-        (known if is_known else by_type[data_type]).append(column)
+    """Rows, nulls and distinct values of each column. Columns of one type with few values share an aggregate."""
+    known = [name for name, data_type in table.dtypes if counted and name in counted.columns and data_type == "string"]
+    many_valued, by_type = _many_valued(table.drop(*known)), defaultdict(list)
+    for column, data_type in table.drop(*known, *many_valued).dtypes:
+        by_type[data_type].append(column)
     per_value = [
         without_nan(table)
         .unpivot([], columns, "column_name", "value")
@@ -112,6 +120,9 @@ def _column_counts(table: DataFrame, counted: CountedLevels | None) -> DataFrame
         .selectExpr("column_name", "count", "value IS NULL AS missing")
         for columns in by_type.values()
     ]
+    for column in many_valued:
+        values = count_copies(without_nan(table).select(F.col(column).alias("value")))
+        per_value.append(values.select(F.lit(column).alias("column_name"), "count", F.isnull("value").alias("missing")))
     if known:
         levels = counted.counts.where(F.col("column_name").isin(known)).where("count > 0")
         per_value.append(levels.selectExpr("column_name", "count", "level IS NULL AS missing"))
