@@ -26,3 +26,12 @@ def test_the_profile_does_not_read_columns_that_are_counted_already(spark, small
     plan = plan_of(audit.column_profile({"train": train}, {"train": counted}))
     scans = [line for line in plan.splitlines() if "FileScan" in line]
     assert scans and not any(column in scan for scan in scans for column in drift.RAW_SHARE_COLUMNS)
+
+
+def test_a_column_of_many_values_is_profiled_in_as_many_partitions_as_it_needs(spark, as_if_large):
+    odd_values = "WHEN 0 THEN 0D WHEN 1 THEN double('-0') WHEN 2 THEN double('nan') WHEN 3 THEN NULL"
+    table = spark.range(5000).selectExpr(f"CASE id % 1000 {odd_values} ELSE id END AS demand", "id % 2 AS side")
+    profile = audit.column_profile({"train": table})
+    assert ", 40), REPARTITION_BY_NUM" in plan_of(profile)
+    found = {row.column_name: (row.missing_count, row.unique_count) for row in profile.collect()}
+    assert found == {"demand": (10, 4981), "side": (0, 2)}
