@@ -236,3 +236,15 @@ def test_corrected_values_leave_no_residue_in_the_totals(spark, tmp_path):
         rows = small_table(spark, ([row[name] for name in FEED_SCHEMA.names] for row in messages), FEED_SCHEMA)
         totals.take_in(delivered_versions(rows))
     assert sorted(map(tuple, totals.read().collect())) == [(48, 1, 1, 0.0), (49, 3, 3, 1.5)]
+
+
+def test_a_batch_is_rid_of_repeats_once_however_often_it_is_read(spark, tmp_path):
+    data_dir = write_tables(tmp_path, reading_feed=[message(1, 0), message(1, 0), message(2, 1)])
+    kept_in_memory = []
+
+    def ids_of(messages):
+        kept_in_memory.append(messages.storageLevel.useMemory)
+        return messages.select("message_id")
+
+    rows = enrichment._append_each_message(spark, data_dir, f"{tmp_path}/output", Pace(), ids_of)
+    assert kept_in_memory == [True] and sorted(row.message_id for row in rows.collect()) == [1, 2]
